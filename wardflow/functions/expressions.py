@@ -18,7 +18,7 @@ def col_of(c: str | Column) -> Column:
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end`` (truncated toward zero)."""
-    return F.timestampdiff("SECOND", col_of(start), col_of(end))
+    return F.timestamp_diff("SECOND", col_of(start), col_of(end))
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:
