@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow import presets
+from wardflow.functions.expressions import seeded_uniform
 from wardflow.operators.codes import MAX_VOCABULARY
 from wardflow.operators.folds import DEFAULT_SEED, seeded_rank
 from wardflow.operators.metrics import roc_auc
@@ -188,3 +189,35 @@ def held_out_auc(model, test: DataFrame) -> float | None:
         F.lit(1).alias("g"), "probability", "label")
     row = roc_auc(scored, by=["g"]).collect()
     return row[0]["auc"] if row else None
+
+
+def split_category_fill(
+    splits: DataFrame, rows: DataFrame, col: str, by: Sequence[str] = ("outcome",), fold: str = "fold",
+    split_fold: str = "split_fold", id_col: str = "icustay_id", seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Fill nulls of ``col`` in every split by a seeded draw from that split's training rows.
+
+    Training counts of split ``k`` are the counts over all folds minus fold ``k``
+    (from ``rows``, one row per stay and group); their running totals form one
+    small lookup array per (group, split), so train and test rows of a split
+    draw from the same fitted distribution.
+    """
+    by = list(by)
+    counts = rows.where(F.col(col).isNotNull()).groupBy(*by, fold, col).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*by, col)
+    comp = counts.withColumn("_c", F.sum("_c").over(w) - F.col("_c")).where(F.col("_c") > 0)
+    order = Window.partitionBy(*by, fold).orderBy(col)
+    comp = comp.withColumn("_end", F.sum("_c").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    lookup = comp.groupBy(*by, F.col(fold).alias(split_fold)).agg(
+        F.array_sort(F.collect_list(F.struct("_end", F.col(col).alias("value")))).alias("_lookup"),
+        F.max("_end").alias("_total"))
+    j = splits.join(lookup, [*by, split_fold], "left")
+    target = seeded_uniform(seed, id_col, F.lit(col)) * F.col("_total")
+    pick = F.element_at(F.filter("_lookup", lambda e: e["_end"] > target), 1)["value"]
+    return j.withColumn(col, F.coalesce(F.col(col), F.when(F.col("_total") > 0, pick))).drop("_lookup", "_total")
+
+
+def append_indicators(df: DataFrame, levels: dict[str, list[str]], x: str = "x") -> DataFrame:
+    """Append one-hot indicators of the categorical columns to ``x``."""
+    flags = [F.coalesce((F.col(c) == F.lit(v)).cast("double"), F.lit(0.0)) for c, lv in levels.items() for v in lv]
+    return df.withColumn(x, F.concat(F.col(x), F.array(*flags))) if flags else df

@@ -1,0 +1,408 @@
+"""Model selection: grid and staged searches, weighted lasso, nested cross-validation and comparison.
+
+Preparation is fitted per outer split (numeric means, categorical draws) and
+shared by every inner fit, as in the published workflow.  Each boosted-tree
+setting of one depth and rate is fitted once, at the largest tree count, and
+its prefixes are scored: Spark's boosting without subsampling is
+deterministic, so the first ``m`` trees of a long fit are the model fitted
+with ``m`` trees.  A prefix margin is the weighted sum of the first ``m`` tree
+outputs, and its probability ``1 / (1 + exp(-2 margin))``.
+
+All fits are distributed Spark ML jobs; independent fits run concurrently from
+a driver thread pool.  The full published grids are expensive (hundreds of
+fits of up to 1,500 trees per outcome); the defaults below are those grids,
+and callers choose smaller ones where time matters.
+"""
+
+from __future__ import annotations
+
+import itertools
+import json
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardflow import presets
+from wardflow.operators import categorical as cat
+from wardflow.operators import models as md
+from wardflow.operators import ranking as rk
+from wardflow.operators.folds import DEFAULT_SEED
+from wardflow.operators.metrics import roc_auc
+from wardflow.sources.store import write_table
+
+CHUNK = 25
+
+
+def prepare_outer(
+    master: DataFrame,
+    outcomes: dict[str, str],
+    k: int = 5,
+    seed: int = DEFAULT_SEED,
+    folds: str = "stratified",
+    excluded: Sequence[str] = (),
+    factor_cols: Sequence[str] = (),
+    impute_categories: bool = True,
+) -> tuple[DataFrame, list[str]]:
+    """Outer splits for every outcome: numeric nulls filled with training means, categorical nulls drawn
+    from the training distribution, categoricals one-hot over the vocabulary of all stays."""
+    names = md.feature_names(master)
+    cats = [c for c in presets.CATEGORICALS if c not in excluded and c not in factor_cols]
+    levels = cat.vocabulary_levels(cat.category_vocabulary(master, cats)) if cats else {}
+    factors = {}
+    if factor_cols:
+        fv = cat.vocabulary_levels(cat.category_vocabulary(master, list(factor_cols)))
+        factors = {c: fv.get(c, []) for c in factor_cols}
+    base, cols = md.encode(master, names, {}, factors)
+    rows = md.by_outcome(base, outcomes, keep=["icustay_id", "x", *cats])
+    rows = (md.stratified if folds == "stratified" else md.quota)(rows, k, seed).cache()
+    splits = md.prepared_splits(rows, k)
+    if impute_categories:
+        for c in cats:
+            splits = md.split_category_fill(splits, rows, c, seed=seed)
+    splits = md.append_indicators(splits, levels)
+    cols = cols + [f"{c}_{v}" for c, lv in levels.items() for v in lv]
+    keep = ["outcome", "split_fold", "split", "fold", "icustay_id", "x", "label"]
+    return splits.select(*keep).checkpoint(eager=True), cols
+
+
+def inner_folds(splits: DataFrame, k_inner: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Stratified inner folds over each outer split's training rows."""
+    train = splits.where(F.col("split") == "train")
+    return md.stratified(train, k_inner, seed + 1, by=("outcome", "split_fold"), out="inner_fold")
+
+
+def prefix_probabilities(model: GBTClassificationModel, df: DataFrame, counts: Sequence[int],
+                         keep: Sequence[str] = ("icustay_id", "label")) -> DataFrame:
+    """Probability of each tree prefix in ``counts`` for the rows of ``df`` (columns ``p_<m>``).
+
+    Trees are applied in chunks; the running margin is checkpointed between
+    chunks so the plan stays short however many trees there are.
+    """
+    counts = sorted(set(counts))
+    cur = md.as_training(df).select(*keep, "features").withColumn("_margin", F.lit(0.0))
+    trees, weights = model.trees, model.treeWeights
+    for start in range(0, max(counts), CHUNK):
+        for i in range(start, min(start + CHUNK, max(counts))):
+            t = trees[i].copy().setFeaturesCol("features").setPredictionCol("_t")
+            cur = t.transform(cur).withColumn("_margin", F.col("_margin") + F.lit(weights[i]) * F.col("_t")).drop("_t")
+            if i + 1 in counts:
+                cur = cur.withColumn(f"p_{i + 1}", F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.col("_margin"))))
+        cur = cur.checkpoint(eager=True)
+    return cur.drop("_margin", "features")
+
+
+def _auc(df: DataFrame, score: str) -> float | None:
+    r = roc_auc(df.select(F.lit(1).alias("g"), F.col(score).alias("probability"), "label"), by=["g"]).collect()
+    return r[0]["auc"] if r else None
+
+
+def _mean_sd(vals: list[float | None]) -> tuple[float | None, float | None]:
+    v = [x for x in vals if x is not None]
+    if not v:
+        return None, None
+    m = sum(v) / len(v)
+    sd = math.sqrt(sum((x - m) ** 2 for x in v) / (len(v) - 1)) if len(v) > 1 else None
+    return m, sd
+
+
+def tree_search(
+    splits: DataFrame,
+    depths: Sequence[int],
+    counts: Sequence[int],
+    rates: Sequence[float],
+    k_inner: int,
+    seed: int = DEFAULT_SEED,
+    workers: int = 4,
+) -> list[dict]:
+    """Mean and sample deviation of inner AUC for every outcome, outer fold, depth, count and rate."""
+    inner = inner_folds(splits, k_inner, seed).checkpoint(eager=True)
+    groups = [(r["outcome"], r["split_fold"]) for r in inner.select("outcome", "split_fold").distinct().collect()]
+    top = max(counts)
+
+    def task(outcome, outer, depth, rate, fold):
+        def run():
+            part = inner.where((F.col("outcome") == outcome) & (F.col("split_fold") == outer))
+            train = part.where(F.col("inner_fold") != fold)
+            test = part.where(F.col("inner_fold") == fold)
+            model = md.boosted_trees(depth, top, rate, seed).fit(md.as_training(train))
+            probs = prefix_probabilities(model, test, counts)
+            return (outcome, outer, depth, rate, fold), {m: _auc(probs, f"p_{m}") for m in counts}
+        return run
+
+    tasks = [task(o, s, d, r, f) for (o, s), d, r, f in itertools.product(
+        sorted(groups), depths, rates, range(1, k_inner + 1))]
+    results = dict(md.run_parallel(tasks, workers))
+    out = []
+    for (o, s) in sorted(groups):
+        for d, r, m in itertools.product(depths, rates, counts):
+            mean, sd = _mean_sd([results[(o, s, d, r, f)][m] for f in range(1, k_inner + 1)])
+            out.append({"outcome": o, "outer_fold": s, "depth": d, "count": m, "rate": float(r),
+                        "mean_auc": mean, "sd_auc": sd})
+    return mark_best(out)
+
+
+def mark_best(rows: list[dict]) -> list[dict]:
+    """``is_best`` on the first row (grid order) with the highest mean AUC per outcome and outer fold."""
+    best: dict = {}
+    for r in rows:
+        key = (r["outcome"], r["outer_fold"])
+        if r["mean_auc"] is not None and (key not in best or r["mean_auc"] > best[key]["mean_auc"]):
+            best[key] = r
+    for r in rows:
+        r["is_best"] = best.get((r["outcome"], r["outer_fold"])) is r
+    return rows
+
+
+def grid_search_boosted_trees(
+    spark: SparkSession, splits: DataFrame, depths: Sequence[int] = presets.TREE_GRID["depths"],
+    trees: Sequence[int] = presets.TREE_GRID["trees"], rates: Sequence[float] = presets.TREE_GRID["rates"],
+    k_inner: int = 2, seed: int = DEFAULT_SEED, workers: int = 4,
+) -> DataFrame:
+    """Cross-validated AUC of every tree setting on two inner folds, with the best per outcome and outer fold."""
+    rows = tree_search(splits, depths, trees, rates, k_inner, seed, workers)
+    data = [(r["outcome"], r["outer_fold"], r["depth"], r["count"], r["rate"], r["mean_auc"], r["is_best"]) for r in rows]
+    return spark.createDataFrame(
+        data, "outcome string, outer_fold int, depth int, trees int, rate double, mean_auc double, is_best boolean")
+
+
+def staged_round_search(
+    spark: SparkSession, splits: DataFrame, depths: Sequence[int] = presets.ROUND_GRID["depths"],
+    rounds: Sequence[int] = presets.ROUND_GRID["rounds"], rates: Sequence[float] = presets.ROUND_GRID["rates"],
+    k_inner: int = 5, seed: int = DEFAULT_SEED, workers: int = 4,
+) -> DataFrame:
+    """Depth and round count chosen by scoring prefixes of one long fit per depth and inner fold."""
+    rows = tree_search(splits, depths, rounds, rates, k_inner, seed, workers)
+    data = [(r["outcome"], r["outer_fold"], r["depth"], r["count"], r["mean_auc"], r["sd_auc"], r["is_best"])
+            for r in rows]
+    return spark.createDataFrame(
+        data, "outcome string, outer_fold int, depth int, rounds int, mean_auc double, sd_auc double, is_best boolean")
+
+
+def refit_trees(splits: DataFrame, best: DataFrame, seed: int = DEFAULT_SEED, workers: int = 4) -> list:
+    """Refit the chosen setting on each outer training split and score its held-out rows."""
+    picks = best.where("is_best").collect()
+
+    def task(p):
+        def run():
+            count = p["trees"] if "trees" in p.asDict() else p["rounds"]
+            part = splits.where((F.col("outcome") == p["outcome"]) & (F.col("split_fold") == p["outer_fold"]))
+            model = md.boosted_trees(p["depth"], count, p["rate"] if "rate" in p.asDict() else 0.1, seed).fit(
+                md.as_training(part.where(F.col("split") == "train")))
+            scored = md.positive_probability(model, md.as_training(part.where(F.col("split") == "test"))).select(
+                F.lit(p["outcome"]).alias("outcome"), "icustay_id", F.col("split_fold").alias("fold"), "probability",
+                "label")
+            return p["outcome"], p["outer_fold"], model, scored, {"depth": p["depth"], "count": count}
+        return run
+
+    return md.run_parallel([task(p) for p in picks], workers)
+
+
+def feature_importance_rows(fits: list, cols: list[str]) -> list[tuple]:
+    """``(outcome, fold, feature, importance)`` for every feature a fitted tree model uses."""
+    out = []
+    for outcome, fold, model, *_ in fits:
+        imp = model.featureImportances
+        for i, v in zip(imp.indices, imp.values):
+            if v > 0:
+                out.append((outcome, int(fold), cols[int(i)], float(v)))
+    return out
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def nested_cv_boosted_trees(
+    spark: SparkSession, master: DataFrame, out_path: str, outcomes: dict[str, str] | None = None,
+    depths: Sequence[int] = presets.TREE_GRID["depths"], trees: Sequence[int] = presets.TREE_GRID["trees"],
+    rates: Sequence[float] = presets.TREE_GRID["rates"], k: int = 5, k_inner: int = 2,
+    seed: int = DEFAULT_SEED, workers: int = 4,
+) -> DataFrame:
+    """Per outcome: prepare on outer training rows, tune on inner folds, refit, score held-out stays.
+
+    Writes predictions by outcome and fold, fold AUCs and their summary, the
+    chosen settings, mean importance ranks and the fitted models.
+    """
+    outcomes = presets.OUTCOME_LABELS if outcomes is None else outcomes
+    splits, cols = prepare_outer(master, outcomes, k, seed)
+    grid = grid_search_boosted_trees(spark, splits, depths, trees, rates, k_inner, seed, workers)
+    write_table(grid, f"{out_path}/tuning")
+    fits = refit_trees(splits, grid, seed, workers)
+    preds = union_all([f[3] for f in fits])
+    write_table(preds, f"{out_path}/predictions", partition_by=["outcome", "fold"])
+    preds = spark.read.parquet(f"{out_path}/predictions")
+    fold_auc = roc_auc(preds, by=["outcome", "fold"])
+    write_table(fold_auc, f"{out_path}/fold_auc")
+    write_table(fold_auc.groupBy("outcome").agg(F.avg("auc").alias("mean_auc"), F.min("auc").alias("min_auc"),
+                                                F.max("auc").alias("max_auc")), f"{out_path}/auc_summary")
+    imp = spark.createDataFrame(feature_importance_rows(fits, cols),
+                                "outcome string, fold int, feature string, importance double")
+    write_table(imp, f"{out_path}/importances")
+    write_table(rk.mean_importance(imp.withColumn("run_id", F.lit(0)).withColumn("model", F.lit("boosted_trees")), k),
+                f"{out_path}/mean_importance_ranks")
+    for outcome, fold, model, _, setting in fits:
+        model.write().overwrite().save(f"{out_path}/models/{outcome}/fold={fold}")
+    spark.createDataFrame([(o, int(f), json.dumps(s)) for o, f, _, _, s in fits],
+                          "outcome string, fold int, setting string").write.mode("overwrite").parquet(
+        f"{out_path}/settings")
+    return preds.select("outcome", "icustay_id", "fold", "probability", "label")
+
+
+def penalty_path(train: DataFrame, n: int = 100, ratio: float = 1e-4) -> list[float]:
+    """Decreasing L1 penalties from the smallest that zeroes every coefficient, log-spaced down by ``ratio``."""
+    long = train.select("label", F.posexplode("x").alias("_i", "_v"))
+    r = long.groupBy("_i").agg(F.try_divide(F.abs(F.covar_pop("_v", "label")), F.stddev_pop("_v")).alias("_g")).agg(
+        F.max("_g")).collect()[0][0]
+    top = float(r) if r and r > 0 else 1.0
+    if n == 1:
+        return [top]
+    return [top * ratio ** (i / (n - 1)) for i in range(n)]
+
+
+def with_class_weight(df: DataFrame, weight: float) -> DataFrame:
+    return df.withColumn("weight", F.when(F.col("label") == 1, F.lit(float(weight))).otherwise(F.lit(1.0)))
+
+
+def lasso_cv(
+    spark: SparkSession, splits: DataFrame, n_penalties: int = 100, k_inner: int = 10, seed: int = DEFAULT_SEED,
+    workers: int = 4,
+) -> tuple[DataFrame, list]:
+    """Weighted L1 logistic regression per outcome and outer fold, penalty by the one-standard-error rule.
+
+    Positives weigh round-half-even(training negatives / positives).  The
+    chosen penalty is the largest whose mean inner AUC is within one standard
+    error of the best.
+    """
+    inner = inner_folds(splits, k_inner, seed).checkpoint(eager=True)
+    groups = sorted((r["outcome"], r["split_fold"]) for r in inner.select("outcome", "split_fold").distinct().collect())
+    picks, fits = [], []
+    for outcome, outer in groups:
+        part = inner.where((F.col("outcome") == outcome) & (F.col("split_fold") == outer))
+        neg, pos = [part.where(F.col("label") == v).count() for v in (0, 1)]
+        weight = float(round(neg / pos)) if pos else 1.0
+        path = penalty_path(part, n_penalties)
+
+        def task(lam, fold, part=part, weight=weight):
+            def run():
+                train = with_class_weight(part.where(F.col("inner_fold") != fold), weight)
+                test = part.where(F.col("inner_fold") == fold)
+                model = md.lasso(lam, "weight").fit(md.as_training(train))
+                scored = md.positive_probability(model, md.as_training(test))
+                return (lam, fold), _auc(scored, "probability")
+            return run
+
+        res = dict(md.run_parallel([task(lam, f) for lam in path for f in range(1, k_inner + 1)], workers))
+        stats = [(lam, *_mean_sd([res[(lam, f)] for f in range(1, k_inner + 1)])) for lam in path]
+        scored_stats = [s for s in stats if s[1] is not None]
+        if scored_stats:
+            best = max(scored_stats, key=lambda s: s[1])
+            se = (best[2] or 0.0) / math.sqrt(k_inner)
+            chosen = max(lam for lam, m, _ in scored_stats if m >= best[1] - se)
+        else:
+            chosen = path[-1]
+        picks.append((outcome, outer, chosen, weight))
+    for outcome, outer, chosen, weight in picks:
+        part = splits.where((F.col("outcome") == outcome) & (F.col("split_fold") == outer))
+        model = md.lasso(chosen, "weight").fit(md.as_training(with_class_weight(part.where("split = 'train'"), weight)))
+        scored = md.positive_probability(model, md.as_training(part.where("split = 'test'"))).select(
+            F.lit(outcome).alias("outcome"), "icustay_id", F.col("split_fold").alias("fold"), "probability", "label",
+            F.lit(float(chosen)).alias("penalty"))
+        fits.append((outcome, outer, model, scored, {"penalty": chosen, "pos_weight": weight}))
+    return union_all([f[3] for f in fits]), fits
+
+
+def compare_models(
+    spark: SparkSession, master: DataFrame, out_path: str, outcomes: dict[str, str] | None = None,
+    k: int = 5, n_penalties: int = 100, k_lasso: int = 10,
+    depths: Sequence[int] = presets.ROUND_GRID["depths"], rounds: Sequence[int] = presets.ROUND_GRID["rounds"],
+    k_inner: int = 5, seed: int = DEFAULT_SEED, workers: int = 4,
+) -> DataFrame:
+    """Weighted lasso and tuned boosted trees on the same quota folds; both prediction sets kept.
+
+    Insurance, religion, language, marital status and ethnicity are left out;
+    gender is a factor coded from 1.  Writes both prediction sets, the fitted
+    models and the chosen settings per fold.
+    """
+    outcomes = presets.OUTCOME_LABELS if outcomes is None else outcomes
+    splits, _ = prepare_outer(master, outcomes, k, seed, folds="quota", excluded=presets.COMPARISON_EXCLUDED,
+                              factor_cols=("gender",), impute_categories=False)
+    lasso_preds, lasso_fits = lasso_cv(spark, splits, n_penalties, k_lasso, seed, workers)
+    search = staged_round_search(spark, splits, depths, rounds, [0.1], k_inner, seed, workers)
+    tree_fits = refit_trees(splits, search, seed, workers)
+    preds = lasso_preds.drop("penalty").withColumn("model", F.lit("lasso")).unionByName(
+        union_all([f[3] for f in tree_fits]).withColumn("model", F.lit("boosted_trees")))
+    write_table(preds, f"{out_path}/predictions", partition_by=["outcome", "model"])
+    settings = [(o, "lasso", int(f), json.dumps(s)) for o, f, _, _, s in lasso_fits]
+    settings += [(o, "boosted_trees", int(f), json.dumps(s)) for o, f, _, _, s in tree_fits]
+    spark.createDataFrame(settings, "outcome string, model string, fold int, setting string").write.mode(
+        "overwrite").parquet(f"{out_path}/settings")
+    for name, fits in (("lasso", lasso_fits), ("boosted_trees", tree_fits)):
+        for o, f, model, _, _ in fits:
+            model.write().overwrite().save(f"{out_path}/models/{name}/{o}/fold={f}")
+    return spark.read.parquet(f"{out_path}/predictions").select(
+        "outcome", "model", "icustay_id", "fold", "probability", "label")
+
+
+def load_lasso(path: str) -> LogisticRegressionModel:
+    return LogisticRegressionModel.load(path)
+
+
+# ------------------------------------------------------------ jobs with the published grids
+#
+# These run the full published settings over the whole master table.  With
+# Spark's boosted trees they take hours even on small tables (see the module
+# docstring), so they are meant for scheduled runs on a cluster.
+
+def _master(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wardflow.plans.modeling import master_rows
+
+    return master_rows(spark, data_dir)
+
+
+def grid_search_boosted_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree grid (depth 1-6; 50, 100, 200, 1000, 1500 trees; rate 0.1) on two inner folds per outer fold."""
+    splits, _ = prepare_outer(_master(spark, data_dir), presets.OUTCOME_LABELS, 5)
+    return grid_search_boosted_trees(spark, splits)
+
+
+def staged_round_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth 1-6 with 50-200 rounds by prefix scoring on five inner folds per outer fold."""
+    splits, _ = prepare_outer(_master(spark, data_dir), presets.OUTCOME_LABELS, 5)
+    return staged_round_search(spark, splits)
+
+
+def lasso_cv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted lasso per outcome and outer quota fold, 100 penalties, 10 inner folds, one-SE rule."""
+    splits, _ = prepare_outer(_master(spark, data_dir), presets.OUTCOME_LABELS, 5, folds="quota",
+                              excluded=presets.COMPARISON_EXCLUDED, factor_cols=("gender",), impute_categories=False)
+    preds, _ = lasso_cv(spark, splits)
+    return preds
+
+
+def nested_cv_boosted_trees_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested cross-validation of boosted trees for all seven outcomes with the full tree grid."""
+    from wardflow.config import fresh_path
+
+    return nested_cv_boosted_trees(spark, _master(spark, data_dir), fresh_path(spark, "runs", "nested_cv"))
+
+
+def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted lasso against tuned boosted trees on the same quota folds for all seven outcomes."""
+    from wardflow.config import fresh_path
+
+    return compare_models(spark, _master(spark, data_dir), fresh_path(spark, "runs", "compare_models"))
+
+
+def model_feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each used feature in the refitted nested cross-validation models."""
+    from wardflow.config import fresh_path
+
+    out = fresh_path(spark, "runs", "nested_cv")
+    nested_cv_boosted_trees(spark, _master(spark, data_dir), out)
+    return spark.read.parquet(f"{out}/importances")
