@@ -88,6 +88,8 @@ def threshold_sweep(
     counts by a suffix sum.
     """
     by = list(by)
+    # Both uses below read the same columns, so Spark computes the input once and reuses its exchange.
+    df = df.select(*by, score, label)
     grid = threshold_grid(df, points, score, by)
     s = F.col(score)
     passes = (lambda t: t <= s) if inclusive else (lambda t: t < s)
@@ -129,18 +131,30 @@ def best_threshold(sweep: DataFrame, metric: str = "f1", by: Sequence[str] = GRO
     return best.select(*by, *[F.col(f"_b.{c}").alias(c) for c in cols])
 
 
-def roc_auc(df: DataFrame, score: str = "probability", label: str = "label", by: Sequence[str] = GROUP) -> DataFrame:
+def roc_auc(
+    df: DataFrame, score: str = "probability", label: str = "label", by: Sequence[str] = GROUP,
+    buckets: int = 1024,
+) -> DataFrame:
     """Exact area under the ROC curve per group; tied scores count one half.
 
-    Rows collapse to a histogram per distinct score, and a running sum of
-    negatives below each score gives the Mann-Whitney count.  Null when a
-    group lacks either class.  Higher scores always mean positive.
+    Rows collapse to a histogram per distinct score; the negatives below each
+    score give the Mann-Whitney count.  That running sum is built in two
+    levels so no group is ordered in one task: scores fall into ``buckets``
+    ranges of [0, 1] (outside values go to the end buckets), bucket totals give
+    offsets, and only one bucket's distinct scores are ordered together.  Null
+    when a group lacks either class.  Higher scores always mean positive.
     """
     by = list(by)
     hist = df.groupBy(*by, score).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg"))
-    w = Window.partitionBy(*by).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
+    bucket = F.least(F.greatest(F.floor(F.col(score) * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
+    hist = hist.withColumn("_b", bucket)
+    totals = hist.groupBy(*by, "_b").agg(F.sum("_neg").alias("_bneg"))
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_bneg").over(before), F.lit(0))).drop("_bneg")
+    inside = Window.partitionBy(*by, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.join(offsets, [*by, "_b"], "inner").withColumn(
+        "_neg_below", F.col("_off") + F.coalesce(F.sum("_neg").over(inside), F.lit(0)))
     agg = hist.groupBy(*by).agg(
         F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
         F.sum(F.col("_pos") * (F.col("_neg_below") + F.lit(0.5) * F.col("_neg"))).alias("_wins"))

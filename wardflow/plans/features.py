@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardflow import presets
 from wardflow.operators import concepts as cn
 from wardflow.operators import features as fb
+from wardflow.operators.measurements import latest_values, measurement_stats
 from wardflow.plans import events
 from wardflow.sources.tables import Tables
 
@@ -15,8 +16,10 @@ from wardflow.sources.tables import Tables
 # ------------------------------------------------------------------- labs
 
 def lab_blocks(t: Tables) -> tuple[DataFrame, DataFrame]:
-    stats = events.lab_interval_stats_frame(t.labevents, t.icustays)
-    latest = events.lab_latest_in_stay_frame(t.labevents, t.icustays)
+    """Long lab statistics and last values, both from one computation of the in-stay readings."""
+    readings = events.lab_readings_in_stay_frame(t.labevents, t.icustays)
+    stats = measurement_stats(readings, ["hadm_id", "icustay_id", "itemid"])
+    latest = latest_values(readings, ["icustay_id", "itemid"], value_name="lastmsrmt")
     return fb.stats_long(stats), fb.latest_long(latest)
 
 
