@@ -76,3 +76,7 @@ def test_ingest_lab_events(spark, data_dir, duck):
     assert_same(ingest.ingest_lab_events(spark, data_dir), duck, ingest.INGEST_LAB_EVENTS_SQL)
     reasons = {r[0] for r in ingest.quarantine(spark, "labevents").select("reason").distinct().collect()}
     assert reasons <= {"outpatient", "missing_item", "missing_time", "text_only"}
+
+
+def test_quarantine_summary(spark, data_dir, duck):
+    assert_same(ingest.quarantine_summary(spark, data_dir), duck, ingest.QUARANTINE_SUMMARY_SQL)

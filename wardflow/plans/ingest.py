@@ -79,3 +79,35 @@ INGEST_LAB_EVENTS_SQL = """
 SELECT DISTINCT row_id, subject_id, hadm_id, itemid, charttime, valuenum FROM labevents
 WHERE hadm_id IS NOT NULL AND itemid IS NOT NULL AND charttime IS NOT NULL AND valuenum IS NOT NULL
 """
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per event table, status and reason after screening: the data-quality view of ingestion.
+
+    Computed from the raw tables with the same screens as the ingestion jobs,
+    so it can run before them; accepted rows appear with a null reason.
+    """
+    t = Tables(spark, data_dir)
+    parts = [
+        chart_screen(t.chartevents).groupBy("status", "reason").agg(F.count(F.lit(1)).alias("n_rows")).withColumn(
+            "source", F.lit("chartevents")),
+        lab_screen(t.labevents).groupBy("status", "reason").agg(F.count(F.lit(1)).alias("n_rows")).withColumn(
+            "source", F.lit("labevents")),
+    ]
+    return parts[0].unionByName(parts[1]).select("source", "status", "reason", "n_rows")
+
+
+QUARANTINE_SUMMARY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM chartevents), l AS (SELECT DISTINCT * FROM labevents),
+cs AS (SELECT CASE WHEN icustay_id IS NULL THEN 'missing_stay' WHEN itemid IS NULL THEN 'missing_item'
+                   WHEN charttime IS NULL THEN 'missing_time' WHEN valuenum IS NULL OR isnan(valuenum) THEN 'text_only' END AS reason
+       FROM c),
+ls AS (SELECT CASE WHEN hadm_id IS NULL THEN 'outpatient' WHEN itemid IS NULL THEN 'missing_item'
+                   WHEN charttime IS NULL THEN 'missing_time' WHEN valuenum IS NULL OR isnan(valuenum) THEN 'text_only' END AS reason
+       FROM l)
+SELECT 'chartevents' AS source, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'quarantined' END AS status, reason,
+  count(*) AS n_rows FROM cs GROUP BY ALL
+UNION ALL
+SELECT 'labevents' AS source, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'quarantined' END AS status, reason,
+  count(*) AS n_rows FROM ls GROUP BY ALL
+"""
