@@ -63,14 +63,20 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, allow_missing: bool = False) -> DataFrame:
     """Select the declared columns by name and cast them to their declared types.
 
     Float ids become integers, text times become timestamps and NaN doubles
-    become null, so that missing values have a single representation.
+    become null, so that missing values have a single representation.  With
+    ``allow_missing`` a declared column absent from the input becomes a typed
+    null column instead of an error.
     """
+    present = set(df.columns)
     cols = []
     for field in schema.fields:
+        if field.name not in present and allow_missing:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
         c = F.col(field.name)
         if isinstance(field.dataType, T.TimestampNTZType):
             c = c.cast(T.TimestampNTZType())
