@@ -127,3 +127,23 @@ def test_bounceback_needs_same_admission(spark):
                                   "icustay_id bigint, subject_id bigint, hadm_id bigint, intime timestamp_ntz, outtime timestamp_ntz")
     r = {x.icustay_id: x for x in st.readmission_labels(stays).collect()}[1]
     assert r.r30days == 1 and r.bounceback == 0
+
+
+def test_pooled_synonyms(spark):
+    readings = _item_stats(spark, [(1, 211, 60.0), (1, 211, 80.0), (1, 211, 100.0), (1, 220045, 120.0),
+                                   (1, 676, 36.0), (1, 223761, 100.0)])
+    stats = ms.measurement_stats(readings, ["icustay_id", "itemid"])
+    got = {r.concept: r for r in cn.merge_synonyms(stats, cn.concept_table(spark), pooled=True).collect()}
+    hr = got["Heart_Rate"]
+    assert (hr.mean_val, hr.max_val, hr.min_val, hr.count_val) == (90.0, 120.0, 60.0, 4)
+    assert hr.stddev_val == pytest.approx(25.819889, abs=1e-6)
+    temp = got["Temperature"]
+    assert temp.mean_val == pytest.approx((96.8 + 100.0) / 2) and temp.count_val == 2
+
+
+def test_median_short_stay_cutoff(spark):
+    stays = spark.createDataFrame(
+        [(i, 1, 1, T0, T0 + dt.timedelta(hours=h)) for i, h in enumerate([24, 48, 72])],
+        "icustay_id bigint, subject_id bigint, hadm_id bigint, intime timestamp_ntz, outtime timestamp_ntz")
+    flags = {r.icustay_id: r.is_short_los for r in st.length_of_stay(stays, "median").collect()}
+    assert flags == {0: 1, 1: 0, 2: 0}

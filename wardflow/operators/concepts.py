@@ -41,12 +41,18 @@ def convert_units(df: DataFrame, table: DataFrame, cols: list[str], scale_offset
     return joined.withColumns(new)
 
 
-def merge_synonyms(stats: DataFrame, table: DataFrame, key: str = "icustay_id") -> DataFrame:
+def merge_synonyms(stats: DataFrame, table: DataFrame, key: str = "icustay_id", pooled: bool = False) -> DataFrame:
     """Fold item statistics into concepts for every key with any statistics row.
 
-    Mean, max, min and deviation are the unweighted mean of the present item
-    values; the count is the largest item count, 0 when no item is present.
+    By default mean, max, min and deviation are the unweighted mean of the
+    present item values and the count is the largest item count, 0 when no
+    item is present, as the published features define them.  ``pooled=True``
+    gives the statistics of all the concept's readings together instead:
+    count-weighted mean, overall max and min, pooled sample deviation and the
+    total count (unit offsets do not shift a deviation there).
     """
+    if pooled:
+        return _pooled_synonyms(stats, table, key)
     conv = convert_units(stats, table, CONVERTED_STATS)
     folded = conv.groupBy(key, "concept").agg(
         *[F.avg(c).alias(c) for c in CONVERTED_STATS],
@@ -60,6 +66,27 @@ def merge_synonyms(stats: DataFrame, table: DataFrame, key: str = "icustay_id")
     )
 
 
+def _pooled_synonyms(stats: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    conv = convert_units(stats, table, ["mean_val", "max_val", "min_val"]).withColumn(
+        "stddev_val", F.col("stddev_val") * F.abs(F.col("scale")))
+    n = F.col("count_val").cast("double")
+    m2 = F.coalesce(F.col("stddev_val") * F.col("stddev_val") * (n - 1), F.lit(0.0))
+    parts = conv.groupBy(key, "concept").agg(
+        F.sum("count_val").alias("count_val"), F.sum(n * F.col("mean_val")).alias("_s"),
+        F.sum(m2 + n * F.col("mean_val") * F.col("mean_val")).alias("_q"),
+        F.max("max_val").alias("max_val"), F.min("min_val").alias("min_val"))
+    total = F.col("count_val").cast("double")
+    mean = F.col("_s") / total
+    sd = F.when(total > 1, F.sqrt(F.greatest((F.col("_q") - total * mean * mean) / (total - 1), F.lit(0.0))))
+    folded = parts.select(key, "concept", mean.alias("mean_val"), "max_val", "min_val", sd.alias("stddev_val"),
+                          "count_val")
+    concepts = sorted(presets.CONCEPT_ITEMS)
+    keys = stats.select(key).distinct().select(key, F.explode(F.array(*[F.lit(c) for c in concepts])).alias("concept"))
+    out = keys.join(folded, [key, "concept"], "left")
+    return out.select(
+        key, "concept", *CONVERTED_STATS, F.coalesce(F.col("count_val"), F.lit(0)).cast("long").alias("count_val"))
+
+
 def merge_latest_synonyms(
     latest: DataFrame, table: DataFrame, key: str = "icustay_id", value: str = "lastmsmt",
     concepts: list[str] | None = None,

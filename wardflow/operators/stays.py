@@ -30,12 +30,16 @@ def adult_cohort(stays_with_age: DataFrame, min_age: float = presets.ADULT_AGE)
     return stays_with_age.where(F.col("age") >= F.lit(min_age))
 
 
-def length_of_stay(stays: DataFrame, short_days: float = presets.SHORT_STAY_DAYS) -> DataFrame:
+def length_of_stay(stays: DataFrame, short_days: float | str = presets.SHORT_STAY_DAYS) -> DataFrame:
     """Recompute the stay length in days; add its natural log and a short-stay flag.
 
-    The log is null for zero or negative lengths.
+    The log is null for zero or negative lengths.  ``short_days`` is the
+    cut-off in days (strictly shorter is short), or ``'median'`` to use the
+    median stay length of these stays, found by one exact percentile job.
     """
     days = days_between("intime", "outtime")
+    if short_days == "median":
+        short_days = float(stays.agg(F.percentile(days, F.lit(0.5))).collect()[0][0])
     return stays.withColumns({
         "log_los": F.when(days > 0, F.log(days)).cast("double"),
         "is_short_los": (days < F.lit(short_days)).cast("int"),

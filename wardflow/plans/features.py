@@ -183,10 +183,18 @@ CHART_FEATURE_NAMES = [f"{c}_{s}" for c in presets.CONCEPT_ITEMS for s in preset
     f"{c}_{presets.LATEST_SUFFIX}" for c in presets.LATEST_CONCEPTS]
 
 
-def event_features_frame(spark: SparkSession, t: Tables) -> DataFrame:
+def event_features_frame(spark: SparkSession, t: Tables, how: str = "left") -> DataFrame:
+    """Lab features with the vital-sign features attached.
+
+    ``how='left'`` keeps stays with lab features only (a stay with vital signs
+    but no labs loses them, as in the published features); ``how='full'`` also
+    keeps stays that only have vital signs.
+    """
     labs = lab_features_frame(t)
     charts = chart_concept_features_frame(spark, t.chartevents)
     stays = labs.select("icustay_id").distinct()
+    if how == "full":
+        stays = stays.unionByName(charts.select("icustay_id").distinct()).distinct()
     chart_rows = fb.dense_rows(stays, CHART_FEATURE_NAMES, charts)
     return labs.unionByName(chart_rows)
 
