@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardflow.config import store_path
 from wardflow.operators.measurements import once_per_key
-from wardflow.sources.store import write_table
+from wardflow.sources.store import SnapshotTable
 from wardflow.sources.tables import Tables
 
 CHART_COLUMNS = ["row_id", "subject_id", "hadm_id", "icustay_id", "itemid", "charttime", "storetime", "valuenum"]
@@ -30,9 +30,9 @@ def screen(df: DataFrame, rules: list[tuple[str, F.Column]]) -> DataFrame:
 
 
 def _publish(spark: SparkSession, screened: DataFrame, name: str, cols: list[str]) -> DataFrame:
-    path = store_path(spark, "ingest", name)
-    write_table(screened, path, partition_by=["status"])
-    return spark.read.parquet(path).where(F.col("status") == "accepted").select(*cols)
+    table = SnapshotTable(spark, store_path(spark, "ingest", name))
+    version = table.commit(screened, partition_by=["status"])
+    return table.read(version).where(F.col("status") == "accepted").select(*cols)
 
 
 def chart_screen(chartevents: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def ingest_lab_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine(spark: SparkSession, name: str) -> DataFrame:
     """The rejected rows of an ingested table, with their reasons."""
-    return spark.read.parquet(store_path(spark, "ingest", name)).where(F.col("status") == "quarantined")
+    return SnapshotTable(spark, store_path(spark, "ingest", name)).read().where(F.col("status") == "quarantined")
 
 
 INGEST_CHART_EVENTS_SQL = """

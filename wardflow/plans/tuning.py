@@ -247,9 +247,9 @@ def nested_cv_boosted_trees(
     write_table(rk.mean_importance(imp.withColumn("run_id", F.lit(0)).withColumn("model", F.lit("boosted_trees")), k),
                 f"{out_path}/mean_importance_ranks")
     for outcome, fold, model, _, setting in fits:
-        model.write().overwrite().save(f"{out_path}/models/{outcome}/fold={fold}")
+        model.write().save(f"{out_path}/models/{outcome}/fold={fold}")
     spark.createDataFrame([(o, int(f), json.dumps(s)) for o, f, _, _, s in fits],
-                          "outcome string, fold int, setting string").write.mode("overwrite").parquet(
+                          "outcome string, fold int, setting string").write.parquet(
         f"{out_path}/settings")
     return preds.select("outcome", "icustay_id", "fold", "probability", "label")
 
@@ -340,11 +340,11 @@ def compare_models(
     write_table(preds, f"{out_path}/predictions", partition_by=["outcome", "model"])
     settings = [(o, "lasso", int(f), json.dumps(s)) for o, f, _, _, s in lasso_fits]
     settings += [(o, "boosted_trees", int(f), json.dumps(s)) for o, f, _, _, s in tree_fits]
-    spark.createDataFrame(settings, "outcome string, model string, fold int, setting string").write.mode(
-        "overwrite").parquet(f"{out_path}/settings")
+    spark.createDataFrame(settings, "outcome string, model string, fold int, setting string").write.parquet(
+        f"{out_path}/settings")
     for name, fits in (("lasso", lasso_fits), ("boosted_trees", tree_fits)):
         for o, f, model, _, _ in fits:
-            model.write().overwrite().save(f"{out_path}/models/{name}/{o}/fold={f}")
+            model.write().save(f"{out_path}/models/{name}/{o}/fold={f}")
     return spark.read.parquet(f"{out_path}/predictions").select(
         "outcome", "model", "icustay_id", "fold", "probability", "label")
 

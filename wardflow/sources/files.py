@@ -37,15 +37,18 @@ def read_csv_table(
     return df.drop(*gone)
 
 
-def write_csv_table(df: DataFrame, path: str, order_by: Sequence[str] = (), single_file: bool = False) -> None:
+def write_csv_table(
+    df: DataFrame, path: str, order_by: Sequence[str] = (), single_file: bool = False, mode: str = "errorifexists"
+) -> None:
     """Write a table as CSV with a header, optionally sorted at the sink.
 
+    An existing ``path`` is an error unless the caller passes another ``mode``.
     ``single_file`` is for small reports only: it gathers the rows into one task.
     """
     out = ordered_output(df, order_by) if order_by else df
     if single_file:
         out = out.coalesce(1)
-    (out.write.mode("overwrite").option("header", True)
+    (out.write.mode(mode).option("header", True)
      .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 

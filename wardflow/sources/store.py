@@ -1,7 +1,9 @@
 """Stored tables: replace-in-full writes and versioned snapshots.
 
-``replace_table`` materialises a result as Parquet and reads it back, which is
-how the summary and report jobs publish tables that later jobs read.
+``replace_table`` publishes a result as the newest version of a stored table
+and reads it back, which is how the summary and report jobs publish tables
+that later jobs read.  Nothing is overwritten or deleted: each publication is
+a new complete folder, and readers take the newest complete one.
 
 ``SnapshotTable`` keeps numbered, complete Parquet snapshots of a table in one
 folder.  A writer produces version ``n + 1`` next to version ``n`` and the
@@ -44,8 +46,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(
-    df: DataFrame, path: str, partition_by: Sequence[str] | None = None, mode: str = "overwrite"
+    df: DataFrame, path: str, partition_by: Sequence[str] | None = None, mode: str = "errorifexists"
 ) -> None:
+    """Write Parquet to a new path; an existing path is an error unless the caller chooses a mode."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -55,10 +58,10 @@ def write_table(
 def replace_table(
     spark: SparkSession, df: DataFrame, name: str, partition_by: Sequence[str] | None = None
 ) -> DataFrame:
-    """Overwrite the stored table ``name`` with ``df`` and return the stored rows."""
-    path = store_path(spark, name)
-    write_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    """Publish ``df`` as the newest version of the stored table ``name`` and return the stored rows."""
+    table = SnapshotTable(spark, store_path(spark, name))
+    version = table.commit(df, partition_by=partition_by)
+    return table.read(version)
 
 
 class SnapshotTable:
@@ -68,6 +71,10 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def all_folders(self) -> list[int]:
+        """Numbers of every version folder, complete or not."""
+        return sorted(int(m.group(1)) for n in list_children(self.spark, self.path) if (m := _VERSION.match(n)))
+
     def versions(self) -> list[int]:
         found = []
         for name in list_children(self.spark, self.path):
@@ -89,8 +96,13 @@ class SnapshotTable:
             return None
         return self.spark.read.parquet(self.version_path(v))
 
-    def commit(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as the next version (or the given one) and return its number."""
-        v = self.latest_version() + 1 if version is None else version
-        df.write.mode("overwrite").parquet(self.version_path(v))
+    def next_version(self) -> int:
+        """A version number above every folder present, so no earlier folder is ever written again."""
+        folders = self.all_folders()
+        return (folders[-1] if folders else 0) + 1
+
+    def commit(self, df: DataFrame, version: int | None = None, partition_by: Sequence[str] | None = None) -> int:
+        """Write ``df`` as a new version folder and return its number."""
+        v = self.next_version() if version is None else version
+        write_table(df, self.version_path(v), partition_by)
         return v
