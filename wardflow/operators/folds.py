@@ -30,8 +30,10 @@ def seeded_rank(
     u = seeded_uniform(seed, id_col)
     rows = df.withColumns({"_u": u, "_bucket": F.least(F.floor(u * buckets), F.lit(buckets - 1)).cast("int")})
     sizes = rows.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    w = Window.partitionBy(*by).orderBy("_bucket") if by else Window.orderBy("_bucket")
-    whole = Window.partitionBy(*by) if by else Window.partitionBy()
+    if not by:
+        return _ranked_single_class(rows, sizes, id_col, buckets)
+    w = Window.partitionBy(*by).orderBy("_bucket")
+    whole = Window.partitionBy(*by)
     offsets = sizes.withColumns({
         "_offset": F.coalesce(F.sum("_size").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
         "_n": F.sum("_size").over(whole),
@@ -41,6 +43,21 @@ def seeded_rank(
     return joined.withColumn("_rank", F.col("_offset") + F.row_number().over(inner)).drop("_u", "_bucket", "_offset")
 
 
+def _ranked_single_class(rows: DataFrame, sizes: DataFrame, id_col: str, buckets: int) -> DataFrame:
+    """Without classes, the bucket sizes (at most ``buckets`` numbers) become constant offsets."""
+    counts = [0] * buckets
+    for r in sizes.collect():
+        counts[r["_bucket"]] = r["_size"]
+    offsets, total = [], 0
+    for c in counts:
+        offsets.append(total)
+        total += c
+    off = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_bucket") + 1)
+    inner = Window.partitionBy("_bucket").orderBy("_u", id_col)
+    return rows.withColumn("_rank", off + F.row_number().over(inner)).withColumn(
+        "_n", F.lit(total).cast("long")).drop("_u", "_bucket")
+
+
 def stratified_folds(df: DataFrame, id_col: str, label: str, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fold ``1..k`` per row; within each class fold sizes differ by at most one."""
     ranked = seeded_rank(df, id_col, [label], seed)

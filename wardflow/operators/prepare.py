@@ -81,25 +81,29 @@ def impute_categorical_by_fold(
 ) -> DataFrame:
     """Fill nulls with a seeded draw from the training folds' value distribution (not the mode).
 
-    Training counts per fold and value come from per-fold counts; their running
-    totals form a small lookup array per fold (vocabulary size), and each null
-    row takes the value whose range holds its seeded draw times the training
-    total.  Draws depend only on the seed and the row id.
+    Training counts of fold ``k`` and value ``v`` are the value's total minus
+    its count in fold ``k``, over a (fold, value) grid built by expanding the
+    vocabulary per fold.  Running totals per fold form a small lookup array
+    (vocabulary size), and each null row takes the value whose range holds its
+    seeded draw times the training total.  Draws depend only on the seed and
+    the row id.
     """
     vocab = distinct_values(df, value)
-    names = [f"_v{i}" for i in range(len(vocab))]
-    per = df.groupBy(fold).agg(*[F.count_if(F.col(value) == F.lit(v)).alias(n) for v, n in zip(vocab, names)])
-    w = Window.partitionBy(F.lit(1))
-    train = per.select(fold, *[(F.sum(n).over(w) - F.col(n)).alias(n) for n in names])
-    running, entries = None, []
-    for v, n in zip(vocab, names):
-        running = F.col(n) if running is None else running + F.col(n)
-        entries.append(F.struct(F.lit(v).alias("value"), running.alias("end")))
-    total = running if running is not None else F.lit(0)
-    lookup = train.select(fold, F.array(*entries).alias("_lookup") if entries else F.array().alias("_lookup"),
-                          total.alias("_total"))
+    if not vocab:
+        return df
+    folds = df.select(fold).distinct()
+    grid = folds.select(fold, F.explode(F.array(*[F.lit(v) for v in vocab])).alias(value))
+    counts = df.where(F.col(value).isNotNull()).groupBy(fold, value).agg(F.count(F.lit(1)).alias("_c"))
+    totals = counts.groupBy(value).agg(F.sum("_c").alias("_t"))
+    train = (grid.join(counts, [fold, value], "left").join(totals, value, "inner")
+             .withColumn("_n", F.col("_t") - F.coalesce(F.col("_c"), F.lit(0))).where(F.col("_n") > 0))
+    running = Window.partitionBy(fold).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    train = train.withColumn("_end", F.sum("_n").over(running))
+    lookup = train.groupBy(fold).agg(
+        F.array_sort(F.collect_list(F.struct("_end", F.col(value).alias("value")))).alias("_lookup"),
+        F.max("_end").alias("_total"))
     joined = df.join(lookup, fold, "left")
     target = seeded_uniform(seed, id_col, F.lit(value)) * F.col("_total")
-    pick = F.element_at(F.filter("_lookup", lambda e: e["end"] > target), 1)["value"]
+    pick = F.element_at(F.filter("_lookup", lambda e: e["_end"] > target), 1)["value"]
     drawn = F.when(F.col("_total") > 0, pick)
     return joined.withColumn(value, F.coalesce(F.col(value), drawn)).drop("_lookup", "_total")
