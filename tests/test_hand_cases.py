@@ -147,3 +147,29 @@ def test_median_short_stay_cutoff(spark):
         "icustay_id bigint, subject_id bigint, hadm_id bigint, intime timestamp_ntz, outtime timestamp_ntz")
     flags = {r.icustay_id: r.is_short_los for r in st.length_of_stay(stays, "median").collect()}
     assert flags == {0: 1, 1: 0, 2: 0}
+
+
+def test_hot_key_and_repartitioning_change_nothing(spark):
+    from compare import rows_of_spark
+    from wardflow.operators import metrics as mt
+
+    # One stay holds a third of all readings; results must not depend on partitioning.
+    rows = [(i, 1 if i % 3 == 0 else 2 + i % 50, 211, T0 + dt.timedelta(minutes=i % 97), float(i % 13))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "row_id bigint, icustay_id bigint, itemid bigint, charttime timestamp_ntz, valuenum double")
+    keys = ["icustay_id", "itemid"]
+    for op in (lambda d: ms.measurement_stats(d, keys), lambda d: ms.latest_values(d, keys)):
+        a, b = op(df), op(df.repartition(7, "row_id"))
+        assert rows_of_spark(a, a.columns) == rows_of_spark(b.select(*a.columns), a.columns)
+    preds = spark.createDataFrame(
+        [(1, i, "o", "m", 1, (i * 37 % 1000) / 1000.0, int(i % 7 == 0)) for i in range(2000)],
+        "run_id bigint, icustay_id bigint, outcome string, model string, fold int, probability double, label int")
+    for op in (lambda d: mt.roc_auc(d), lambda d: mt.threshold_sweep(d, 100)):
+        a, b = op(preds), op(preds.repartition(5))
+        assert rows_of_spark(a, a.columns) == rows_of_spark(b.select(*a.columns), a.columns)
+    # The exact AUC equals the brute-force pair count.
+    ps = [((i * 37 % 1000) / 1000.0, int(i % 7 == 0)) for i in range(2000)]
+    pos = [p for p, y in ps if y == 1]
+    neg = [p for p, y in ps if y == 0]
+    wins = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg)
+    assert mt.roc_auc(preds).collect()[0].auc == pytest.approx(wins / (len(pos) * len(neg)))
