@@ -80,3 +80,12 @@ def test_ingest_lab_events(spark, data_dir, duck):
 
 def test_quarantine_summary(spark, data_dir, duck):
     assert_same(ingest.quarantine_summary(spark, data_dir), duck, ingest.QUARANTINE_SUMMARY_SQL)
+
+
+def test_empty_state_reads_as_empty_table(spark):
+    state = sj.chart_stats_state(spark, store_path(spark, "test-empty", uuid.uuid4().hex))
+    empty = spark.createDataFrame([], SCHEMA)
+    assert state.merge(empty) == 0
+    out = sj.chart_stats_of(state)
+    assert out.count() == 0 and out.columns[:2] == ["icustay_id", "itemid"]
+    assert sj.latest_vitals_of(sj.latest_vitals_state(spark, store_path(spark, "test-empty2", uuid.uuid4().hex))).count() == 0
