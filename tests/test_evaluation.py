@@ -24,6 +24,7 @@ SQL_CASES = [
     ("calibration_quartiles", ev.CALIBRATION_QUARTILES_SQL),
     ("calibration_at_cutpoints", ev.CALIBRATION_AT_CUTPOINTS_SQL),
     ("brier_decomposition", ev.BRIER_DECOMPOSITION_SQL),
+    ("pooled_calibration_deciles", ev.POOLED_CALIBRATION_DECILES_SQL),
     ("class_weights", ev.CLASS_WEIGHTS_SQL),
 ]
 

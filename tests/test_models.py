@@ -90,3 +90,17 @@ def test_compare_models_small(spark, master):
     assert counts == {"lasso": master.count(), "boosted_trees": master.count()}
     folds = preds.groupBy("icustay_id").agg(F.count_distinct("fold").alias("n")).where("n != 1").count()
     assert folds == 0
+
+
+def test_feature_coverage(spark, master):
+    from wardflow.plans.master import feature_coverage_frame
+
+    got = {r.feature: (r.n_stays, r.share) for r in feature_coverage_frame(master).collect()}
+    rows = master.select("icustay_id", "features").collect()
+    expect = {}
+    for r in rows:
+        for k, v in r.features.items():
+            if v is not None:
+                expect[k] = expect.get(k, 0) + 1
+    assert {k: v[0] for k, v in got.items()} == expect
+    assert all(abs(share - n / len(rows)) < 1e-12 for n, share in got.values())

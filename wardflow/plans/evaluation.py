@@ -106,6 +106,12 @@ def calibration_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
         *CALIBRATION_COLUMNS, "sd", "lower", "upper")
 
 
+def pooled_calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decile calibration over all folds together per run, outcome and model: one calibration plot per model."""
+    return cal.calibration_table(predictions(spark, data_dir), bins=10, by=RUN_GROUP).select(
+        *RUN_GROUP, "bin", "n", "predicted", "observed")
+
+
 def brier_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brier score split into reliability, resolution and uncertainty per fold and pooled."""
     return cal.brier_decomposition(predictions(spark, data_dir))
@@ -241,6 +247,20 @@ LEFT JOIN b ON b.run_id = g.run_id AND b.outcome = g.outcome AND b.model = g.mod
 
 
 CALIBRATION_DECILES_SQL = _calibration_sql(10, "run_id, outcome, model, fold")
+
+POOLED_CALIBRATION_DECILES_SQL = f"""
+WITH p AS ({PREDICTIONS_SQL}), q AS ({_quantiles_sql(10, 'run_id, outcome, model')}),
+b AS (
+  SELECT run_id, outcome, model, bin, count(*) AS n, 100 * avg(probability) AS predicted, 100 * avg(label) AS observed
+  FROM (SELECT p.*, CAST(1 + len(list_filter(q.cuts[2:10], lambda c: c <= p.probability)) AS INT) AS bin
+        FROM p JOIN q ON p.run_id = q.run_id AND p.outcome = q.outcome AND p.model = q.model) x
+  GROUP BY run_id, outcome, model, bin
+),
+g AS (SELECT DISTINCT run_id, outcome, model FROM p)
+SELECT g.run_id, g.outcome, g.model, CAST(r.bin AS INT) AS bin, coalesce(b.n, 0) AS n, b.predicted, b.observed
+FROM g CROSS JOIN range(1, 11) r(bin)
+LEFT JOIN b ON b.run_id = g.run_id AND b.outcome = g.outcome AND b.model = g.model AND b.bin = r.bin
+"""
 CALIBRATION_QUARTILES_SQL = _calibration_sql(4, "run_id, outcome, model, fold")
 CALIBRATION_AT_CUTPOINTS_SQL = _calibration_sql(10, "run_id, outcome, model")
 CALIBRATION_INTERVAL_PARTS_SQL = _calibration_sql(10, "run_id, outcome, model", intervals=True)

@@ -30,9 +30,6 @@ from wardflow.plans.static import static_stay_features_frame
 from wardflow.sources.store import replace_table
 from wardflow.sources.tables import Tables
 
-ZERO_FILLED_PREFIXES = ["PROCEDURE_", "ICD9_"]
-ZERO_FILLED_SUFFIXES = ["_score", "_prob"]
-
 MASTER_COLUMNS = [
     "icustay_id", "hadm_id", "subject_id", "intime", "outtime", *presets.CATEGORICALS, "age",
     "log_los", "is_short_los", "time_to_readmission", *st.LABEL_COLUMNS, "features",
@@ -83,3 +80,17 @@ def master_table_frame(spark: SparkSession, t: Tables) -> DataFrame:
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored: one labelled feature row per adult unit stay, built from the raw tables."""
     return replace_table(spark, master_table_frame(spark, Tables(spark, data_dir)), "master_table")
+
+
+def feature_coverage_frame(master: DataFrame) -> DataFrame:
+    """Per feature of the master table: adult stays carrying a non-null value and their share of all stays."""
+    n = master.count()
+    present = master.select("icustay_id", F.explode("features").alias("feature", "value")).where(
+        F.col("value").isNotNull()).groupBy("feature").agg(F.count_distinct("icustay_id").alias("n_stays"))
+    share = F.col("n_stays") / F.lit(float(n)) if n else F.lit(None).cast("double")
+    return present.select("feature", "n_stays", share.alias("share"))
+
+
+def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of adult stays with a value for each master-table feature, the input to feature screening."""
+    return feature_coverage_frame(master_table_frame(spark, Tables(spark, data_dir)))
