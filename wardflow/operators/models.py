@@ -178,6 +178,24 @@ def as_training(df: DataFrame) -> DataFrame:
     return with_vector(df).withColumn("label_d", F.col("label").cast("double"))
 
 
+# Rows of a design matrix per partition when fitting.  Boosting runs several jobs
+# per tree, so a handful of tiny partitions costs more in task overhead than it
+# gains in parallelism; large tables still spread over many partitions.
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def for_fitting(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
+    """Training rows in partitions sized to the data: fewer by coalescing, more by repartitioning."""
+    n = df.count()
+    target = max(1, -(-n // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    if target < current:
+        return df.coalesce(target)
+    if target > current:
+        return df.repartition(target)
+    return df
+
+
 def run_parallel(tasks: Sequence[Callable[[], object]], workers: int = 4) -> list:
     """Run independent fits concurrently; each is a distributed job of its own."""
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:

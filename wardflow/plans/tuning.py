@@ -127,7 +127,7 @@ def tree_search(
             part = inner.where((F.col("outcome") == outcome) & (F.col("split_fold") == outer))
             train = part.where(F.col("inner_fold") != fold)
             test = part.where(F.col("inner_fold") == fold)
-            model = md.boosted_trees(depth, top, rate, seed).fit(md.as_training(train))
+            model = md.boosted_trees(depth, top, rate, seed).fit(md.for_fitting(md.as_training(train)))
             probs = prefix_probabilities(model, test, counts)
             return (outcome, outer, depth, rate, fold), {m: _auc(probs, f"p_{m}") for m in counts}
         return run
@@ -190,7 +190,7 @@ def refit_trees(splits: DataFrame, best: DataFrame, seed: int = DEFAULT_SEED, wo
             count = p["trees"] if "trees" in p.asDict() else p["rounds"]
             part = splits.where((F.col("outcome") == p["outcome"]) & (F.col("split_fold") == p["outer_fold"]))
             model = md.boosted_trees(p["depth"], count, p["rate"] if "rate" in p.asDict() else 0.1, seed).fit(
-                md.as_training(part.where(F.col("split") == "train")))
+                md.for_fitting(md.as_training(part.where(F.col("split") == "train"))))
             scored = md.positive_probability(model, md.as_training(part.where(F.col("split") == "test"))).select(
                 F.lit(p["outcome"]).alias("outcome"), "icustay_id", F.col("split_fold").alias("fold"), "probability",
                 "label")
@@ -292,7 +292,7 @@ def lasso_cv(
             def run():
                 train = with_class_weight(part.where(F.col("inner_fold") != fold), weight)
                 test = part.where(F.col("inner_fold") == fold)
-                model = md.lasso(lam, "weight").fit(md.as_training(train))
+                model = md.lasso(lam, "weight").fit(md.for_fitting(md.as_training(train)))
                 scored = md.positive_probability(model, md.as_training(test))
                 return (lam, fold), _auc(scored, "probability")
             return run
@@ -309,7 +309,8 @@ def lasso_cv(
         picks.append((outcome, outer, chosen, weight))
     for outcome, outer, chosen, weight in picks:
         part = splits.where((F.col("outcome") == outcome) & (F.col("split_fold") == outer))
-        model = md.lasso(chosen, "weight").fit(md.as_training(with_class_weight(part.where("split = 'train'"), weight)))
+        model = md.lasso(chosen, "weight").fit(
+            md.for_fitting(md.as_training(with_class_weight(part.where("split = 'train'"), weight))))
         scored = md.positive_probability(model, md.as_training(part.where("split = 'test'"))).select(
             F.lit(outcome).alias("outcome"), "icustay_id", F.col("split_fold").alias("fold"), "probability", "label",
             F.lit(float(chosen)).alias("penalty"))
