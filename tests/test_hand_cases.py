@@ -129,6 +129,28 @@ def test_bounceback_needs_same_admission(spark):
     assert r.r30days == 1 and r.bounceback == 0
 
 
+def test_successor_across_days_and_subjects(spark):
+    """A hot subject with many stays per day, ties in entry time and empty days between."""
+    rows, sid = [], 0
+    for subject, days, per_day in [(10, [0, 1, 5, 40], 7), (11, [0], 1), (12, [3, 3, 9], 2)]:
+        for d in days:
+            for j in range(per_day):
+                sid += 1
+                start = T0 + dt.timedelta(days=d, hours=(j * 5) % 17)
+                rows.append((sid, subject, 100 + d, start, start + dt.timedelta(hours=1 + (sid % 4))))
+    schema = "icustay_id bigint, subject_id bigint, hadm_id bigint, intime timestamp_ntz, outtime timestamp_ntz"
+    got = {r.icustay_id: (r.time_to_readmission, r.bounceback)
+           for r in st.readmission_labels(spark.createDataFrame(rows, schema)).collect()}
+    ordered = sorted(rows, key=lambda r: (r[1], r[3], r[4], r[0]))
+    for a, b in zip(ordered, ordered[1:] + [None]):
+        if b is None or b[1] != a[1]:
+            assert got[a[0]] == (None, 0)
+            continue
+        gap = (b[3] - a[4]).total_seconds() / 86400.0
+        assert got[a[0]][0] == pytest.approx(gap, abs=1e-9)
+        assert got[a[0]][1] == int(gap // 1 <= 30 and b[2] == a[2])
+
+
 def test_pooled_synonyms(spark):
     readings = _item_stats(spark, [(1, 211, 60.0), (1, 211, 80.0), (1, 211, 100.0), (1, 220045, 120.0),
                                    (1, 676, 36.0), (1, 223761, 100.0)])
