@@ -131,3 +131,30 @@ def test_class_weight_example(spark):
     got = {r.fold: r for r in mt.class_weights(df).collect()}
     assert got[2].pos_weight == 2.0 and got[2].negatives == 5 and got[2].positives == 2
     assert got[1].pos_weight is None
+
+
+def test_exact_quantiles_brute_force(spark):
+    """Ties, one- and two-row groups, scores at the ends and outside [0, 1], against sorted lists."""
+    import random
+
+    rng = random.Random(7)
+    groups = {
+        "ties": [0.3] * 5 + [0.7] * 3 + [0.5],
+        "one": [0.42],
+        "two": [0.0, 1.0],
+        "outside": [-0.5, 1.5, 0.2, 0.2, 2.0],
+        "dense": [round(rng.random(), 3) for _ in range(500)] + [0.5] * 200,
+    }
+    rows = [(g, float(v)) for g, vals in groups.items() for v in vals] + [("one", None)]
+    df = spark.createDataFrame(rows, "g string, probability double")
+    probs = [j / 10 for j in range(11)] + [0.25, 0.75, 0.333]
+    got = {(r.g, r.j): r.cut for r in cal.exact_quantiles(df, probs, by=["g"], score="probability").collect()}
+    for g, vals in groups.items():
+        xs = sorted(vals)
+        for j, p in enumerate(probs):
+            pos = (len(xs) - 1) * p
+            lo = int(pos // 1)
+            hi = min(lo + 1, len(xs) - 1)
+            want = xs[lo] + (pos - lo) * (xs[hi] - xs[lo])
+            assert got[(g, j)] == pytest.approx(want, abs=1e-12), (g, p)
+    assert len(got) == len(groups) * len(probs)

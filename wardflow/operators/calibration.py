@@ -8,28 +8,59 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.tdist import t_quantile_column
-from wardflow.operators.metrics import GROUP
+from wardflow.operators.metrics import GROUP, running_totals
+
+
+def exact_quantiles(
+    df: DataFrame, probs: Sequence[float], score: str = "probability", by: Sequence[str] = GROUP
+) -> DataFrame:
+    """Exact quantiles per group: one row per group and position ``j`` of ``probs``, with ``cut``.
+
+    Quantiles interpolate linearly between order statistics: with the group's
+    ``n`` sorted values, ``pos = (n - 1) p``, the cut is ``x[floor(pos)]`` plus
+    the fraction of ``pos`` times the step to the next value (0-based).  Rows
+    collapse to counts per distinct score, a two-level running count gives
+    each distinct score its range of ranks, and each score row emits only the
+    wanted ranks it covers (two per quantile), so no group is held or sorted
+    whole in one task and the result needs no per-value state.
+    """
+    by = list(by)
+    hist = df.where(F.col(score).isNotNull()).groupBy(*by, score).agg(F.count(F.lit(1)).alias("_c"))
+    hist = running_totals(hist, by, score, ["_c"])
+    last = F.col("_c_all") - F.lit(1)
+    wanted = []
+    for j, p in enumerate(probs):
+        pos = last.cast("double") * F.lit(float(p))
+        lo = F.floor(pos).cast("long")
+        frac = pos - lo.cast("double")
+        for side, rank in ((0, lo), (1, F.least(lo + 1, last))):
+            wanted.append(F.struct(F.lit(j).alias("j"), F.lit(side).alias("side"), rank.alias("rank"),
+                                   frac.alias("frac")))
+    covered = F.filter(F.array(*wanted), lambda t: (t["rank"] >= F.col("_c_below"))
+                       & (t["rank"] < F.col("_c_below") + F.col("_c")))
+    hits = hist.select(*by, score, F.explode(covered).alias("_t"))
+    pairs = hits.groupBy(*by, F.col("_t.j").alias("j")).agg(
+        F.min(F.when(F.col("_t.side") == 0, F.col(score))).alias("_lo"),
+        F.min(F.when(F.col("_t.side") == 1, F.col(score))).alias("_hi"),
+        F.first("_t.frac").alias("_f"))
+    cut = F.col("_lo") + F.col("_f") * (F.col("_hi") - F.col("_lo"))
+    return pairs.select(*by, F.col("j").cast("int").alias("j"), cut.alias("cut"))
 
 
 def quantile_cutpoints(
     df: DataFrame, bins: int, score: str = "probability", by: Sequence[str] = GROUP
 ) -> DataFrame:
-    """``bins + 1`` cut points per group at ``j / bins``, ends included.
-
-    ``percentile`` interpolates linearly between order statistics at
-    ``h = (n - 1) p + 1``; it keeps one counter per distinct score, which stays
-    small for rounded probabilities.  ``approx_cutpoints`` is the bounded-memory
-    alternative.
-    """
-    ps = F.array(*[F.lit(j / bins) for j in range(bins + 1)])
-    cuts = df.groupBy(*by).agg(F.percentile(F.col(score), ps).alias("_cuts"))
-    return cuts.select(*by, F.lit(bins).alias("bins"), F.posexplode("_cuts").alias("j", "cut")).withColumn(
-        "j", F.col("j").cast("int"))
+    """``bins + 1`` cut points per group at ``j / bins``, ends included (see ``exact_quantiles``)."""
+    cuts = exact_quantiles(df, [j / bins for j in range(bins + 1)], score, by)
+    return cuts.select(*by, F.lit(bins).alias("bins"), "j", "cut")
 
 
 def cut_arrays(df: DataFrame, bins: int, score: str = "probability", by: Sequence[str] = GROUP) -> DataFrame:
-    ps = F.array(*[F.lit(j / bins) for j in range(bins + 1)])
-    return df.groupBy(*by).agg(F.percentile(F.col(score), ps).alias("_cuts"))
+    """The ``bins + 1`` exact cut points of each group as one array ``_cuts`` in order."""
+    by = list(by)
+    cuts = exact_quantiles(df, [j / bins for j in range(bins + 1)], score, by)
+    ordered = F.array_sort(F.collect_list(F.struct("j", "cut")))
+    return cuts.groupBy(*by).agg(F.transform(ordered, lambda e: e["cut"]).alias("_cuts"))
 
 
 def approx_cutpoints(

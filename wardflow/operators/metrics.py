@@ -131,30 +131,51 @@ def best_threshold(sweep: DataFrame, metric: str = "f1", by: Sequence[str] = GRO
     return best.select(*by, *[F.col(f"_b.{c}").alias(c) for c in cols])
 
 
+RUNNING_BUCKETS = 1 << 16
+
+
+def running_totals(
+    hist: DataFrame, by: Sequence[str], order: str, cols: Sequence[str], buckets: int = RUNNING_BUCKETS
+) -> DataFrame:
+    """Add ``<c>_below`` (sum of ``c`` over rows with a smaller ``order`` in the group) and ``<c>_all``.
+
+    ``hist`` holds one row per group and distinct ``order`` value.  The running
+    sum is built in two levels so no group is ordered in one task: values fall
+    into ``buckets`` equal ranges of [0, 1] (outside values go to the end
+    buckets), bucket totals give offsets (at most ``buckets`` rows per group),
+    and only the distinct values of one (group, bucket) are ordered together.
+    """
+    by = list(by)
+    bucket = F.least(F.greatest(F.floor(F.col(order) * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
+    hist = hist.withColumn("_b", bucket)
+    totals = hist.groupBy(*by, "_b").agg(*[F.sum(c).alias(f"_bt_{c}") for c in cols])
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*by)
+    offsets = totals.select(
+        *by, "_b",
+        *[F.coalesce(F.sum(f"_bt_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in cols],
+        *[F.sum(f"_bt_{c}").over(whole).alias(f"{c}_all") for c in cols])
+    inside = Window.partitionBy(*by, "_b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    out = hist.join(offsets, [*by, "_b"], "inner").withColumns({
+        f"{c}_below": F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(inside), F.lit(0)) for c in cols})
+    return out.drop("_b", *[f"_off_{c}" for c in cols])
+
+
 def roc_auc(
     df: DataFrame, score: str = "probability", label: str = "label", by: Sequence[str] = GROUP,
-    buckets: int = 1024,
+    buckets: int = RUNNING_BUCKETS,
 ) -> DataFrame:
     """Exact area under the ROC curve per group; tied scores count one half.
 
     Rows collapse to a histogram per distinct score; the negatives below each
-    score give the Mann-Whitney count.  That running sum is built in two
-    levels so no group is ordered in one task: scores fall into ``buckets``
-    ranges of [0, 1] (outside values go to the end buckets), bucket totals give
-    offsets, and only one bucket's distinct scores are ordered together.  Null
-    when a group lacks either class.  Higher scores always mean positive.
+    score give the Mann-Whitney count, from a two-level running sum
+    (``running_totals``).  Null when a group lacks either class.  Higher
+    scores always mean positive.
     """
     by = list(by)
     hist = df.groupBy(*by, score).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg"))
-    bucket = F.least(F.greatest(F.floor(F.col(score) * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    hist = hist.withColumn("_b", bucket)
-    totals = hist.groupBy(*by, "_b").agg(F.sum("_neg").alias("_bneg"))
-    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_bneg").over(before), F.lit(0))).drop("_bneg")
-    inside = Window.partitionBy(*by, "_b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.join(offsets, [*by, "_b"], "inner").withColumn(
-        "_neg_below", F.col("_off") + F.coalesce(F.sum("_neg").over(inside), F.lit(0)))
+    hist = running_totals(hist, by, score, ["_neg"], buckets)
     agg = hist.groupBy(*by).agg(
         F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
         F.sum(F.col("_pos") * (F.col("_neg_below") + F.lit(0.5) * F.col("_neg"))).alias("_wins"))
