@@ -12,7 +12,8 @@ from wardflow.operators.metrics import GROUP, running_totals
 
 
 def exact_quantiles(
-    df: DataFrame, probs: Sequence[float], score: str = "probability", by: Sequence[str] = GROUP
+    df: DataFrame, probs: Sequence[float], score: str = "probability", by: Sequence[str] = GROUP,
+    low: float = 0.0, high: float = 1.0,
 ) -> DataFrame:
     """Exact quantiles per group: one row per group and position ``j`` of ``probs``, with ``cut``.
 
@@ -22,11 +23,13 @@ def exact_quantiles(
     collapse to counts per distinct score, a two-level running count gives
     each distinct score its range of ranks, and each score row emits only the
     wanted ranks it covers (two per quantile), so no group is held or sorted
-    whole in one task and the result needs no per-value state.
+    whole in one task and the result needs no per-value state.  ``low`` and
+    ``high`` give the usual range of the scores, which spreads the work; values
+    outside it are still counted exactly.
     """
     by = list(by)
     hist = df.where(F.col(score).isNotNull()).groupBy(*by, score).agg(F.count(F.lit(1)).alias("_c"))
-    hist = running_totals(hist, by, score, ["_c"])
+    hist = running_totals(hist, by, score, ["_c"], low=low, high=high)
     last = F.col("_c_all") - F.lit(1)
     wanted = []
     for j, p in enumerate(probs):

@@ -135,18 +135,20 @@ RUNNING_BUCKETS = 1 << 16
 
 
 def running_totals(
-    hist: DataFrame, by: Sequence[str], order: str, cols: Sequence[str], buckets: int = RUNNING_BUCKETS
+    hist: DataFrame, by: Sequence[str], order: str, cols: Sequence[str], buckets: int = RUNNING_BUCKETS,
+    low: float = 0.0, high: float = 1.0,
 ) -> DataFrame:
     """Add ``<c>_below`` (sum of ``c`` over rows with a smaller ``order`` in the group) and ``<c>_all``.
 
     ``hist`` holds one row per group and distinct ``order`` value.  The running
     sum is built in two levels so no group is ordered in one task: values fall
-    into ``buckets`` equal ranges of [0, 1] (outside values go to the end
+    into ``buckets`` equal ranges of [low, high] (outside values go to the end
     buckets), bucket totals give offsets (at most ``buckets`` rows per group),
     and only the distinct values of one (group, bucket) are ordered together.
     """
     by = list(by)
-    bucket = F.least(F.greatest(F.floor(F.col(order) * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
+    scaled = (F.col(order) - F.lit(low)) / F.lit(high - low) * F.lit(buckets)
+    bucket = F.least(F.greatest(F.floor(scaled), F.lit(0)), F.lit(buckets - 1)).cast("int")
     hist = hist.withColumn("_b", bucket)
     totals = hist.groupBy(*by, "_b").agg(*[F.sum(c).alias(f"_bt_{c}") for c in cols])
     before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

@@ -30,16 +30,25 @@ def adult_cohort(stays_with_age: DataFrame, min_age: float = presets.ADULT_AGE)
     return stays_with_age.where(F.col("age") >= F.lit(min_age))
 
 
+# Usual range of stay lengths in days; it only spreads the median job's work.
+MEDIAN_RANGE_DAYS = 60.0
+
+
 def length_of_stay(stays: DataFrame, short_days: float | str = presets.SHORT_STAY_DAYS) -> DataFrame:
     """Recompute the stay length in days; add its natural log and a short-stay flag.
 
     The log is null for zero or negative lengths.  ``short_days`` is the
     cut-off in days (strictly shorter is short), or ``'median'`` to use the
-    median stay length of these stays, found by one exact percentile job.
+    median stay length of these stays, found by one exact quantile job whose
+    only result on the driver is that number.
     """
     days = days_between("intime", "outtime")
     if short_days == "median":
-        short_days = float(stays.agg(F.percentile(days, F.lit(0.5))).collect()[0][0])
+        from wardflow.operators.calibration import exact_quantiles
+
+        lengths = stays.select(F.lit(1).alias("_g"), days.alias("_days"))
+        median = exact_quantiles(lengths, [0.5], "_days", by=["_g"], low=0.0, high=MEDIAN_RANGE_DAYS)
+        short_days = float(median.select("cut").collect()[0][0])
     return stays.withColumns({
         "log_los": F.when(days > 0, F.log(days)).cast("double"),
         "is_short_los": (days < F.lit(short_days)).cast("int"),
