@@ -73,9 +73,9 @@ def readmission_labels(
 
     The successor is found in two levels so no subject's stays are sorted in
     one task: stays are ordered within (subject, entry day), which gives every
-    stay but the day's last its successor; the first stay of each
-    (subject, day) is an aggregate, and the day's last stay takes the first
-    stay of the subject's next day with stays.  The larger of the two sorted
+    stay but the day's last its successor and marks each day's first stay;
+    the day's last stay takes the first stay of the subject's next day with
+    stays.  The larger of the two sorted
     groups is a subject's stays on one day or a subject's days with a stay,
     both bounded however many stays one subject holds.
     """
@@ -85,17 +85,13 @@ def readmission_labels(
     dated = stays.withColumn("_day", day)
     within = Window.partitionBy(subject, "_day").orderBy(*key)
     step = F.struct(F.col("intime").alias("i"), F.col("hadm_id").alias("h"))
-    dated = dated.withColumn("_succ", F.lead(step).over(within))
-    heads = dated.groupBy(subject, "_day").agg(
-        F.min(F.struct(*key, F.col("hadm_id").alias("h"))).alias("_head"))
+    dated = dated.withColumns({"_succ": F.lead(step).over(within), "_first": F.lag(step).over(within).isNull()})
     over_days = Window.partitionBy(subject).orderBy("_day")
-    heads = heads.select(
-        subject, "_day",
-        F.lead(F.struct(F.col("_head.intime").alias("i"), F.col("_head.h").alias("h"))).over(over_days)
-        .alias("_next_day"))
+    heads = dated.where("_first").select(subject, "_day", F.lead(step).over(over_days).alias("_next_day"))
     nxt = dated.join(heads, [subject, "_day"], "left")
     succ = F.coalesce(F.col("_succ"), F.col("_next_day"))
-    nxt = nxt.withColumns({"_next_in": succ["i"], "_next_hadm": succ["h"]}).drop("_day", "_succ", "_next_day")
+    nxt = nxt.withColumns({"_next_in": succ["i"], "_next_hadm": succ["h"]}).drop(
+        "_day", "_succ", "_first", "_next_day")
     gap = days_between("outtime", "_next_in")
     nxt = nxt.withColumn("time_to_readmission", gap)
     measure = F.col("time_to_readmission") if exact else F.floor(F.col("time_to_readmission"))
