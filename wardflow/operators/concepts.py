@@ -41,9 +41,13 @@ def convert_units(df: DataFrame, table: DataFrame, cols: list[str], scale_offset
     return joined.withColumns(new)
 
 
-def merge_synonyms(stats: DataFrame, table: DataFrame, key: str = "icustay_id", pooled: bool = False) -> DataFrame:
+def merge_synonyms(stats: DataFrame, table: DataFrame, key: str = "icustay_id", pooled: bool = False,
+                   keys: DataFrame | None = None) -> DataFrame:
     """Fold item statistics into concepts for every key with any statistics row.
 
+    ``keys`` (one column ``key``) names the keys to cover when ``stats`` holds
+    only the concept items; by default they are the keys of ``stats``.
+
     By default mean, max, min and deviation are the unweighted mean of the
     present item values and the count is the largest item count, 0 when no
     item is present, as the published features define them.  ``pooled=True``
@@ -52,21 +56,22 @@ def merge_synonyms(stats: DataFrame, table: DataFrame, key: str = "icustay_id",
     total count (unit offsets do not shift a deviation there).
     """
     if pooled:
-        return _pooled_synonyms(stats, table, key)
+        return _pooled_synonyms(stats, table, key, keys)
     conv = convert_units(stats, table, CONVERTED_STATS)
     folded = conv.groupBy(key, "concept").agg(
         *[F.avg(c).alias(c) for c in CONVERTED_STATS],
         F.max("count_val").alias("count_val"),
     )
     concepts = sorted({r for r in presets.CONCEPT_ITEMS})
-    keys = stats.select(key).distinct().select(key, F.explode(F.array(*[F.lit(c) for c in concepts])).alias("concept"))
-    out = keys.join(folded, [key, "concept"], "left")
+    keys = stats.select(key).distinct() if keys is None else keys.select(key)
+    grid = keys.select(key, F.explode(F.array(*[F.lit(c) for c in concepts])).alias("concept"))
+    out = grid.join(folded, [key, "concept"], "left")
     return out.select(
         key, "concept", *CONVERTED_STATS, F.coalesce(F.col("count_val"), F.lit(0)).cast("long").alias("count_val")
     )
 
 
-def _pooled_synonyms(stats: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def _pooled_synonyms(stats: DataFrame, table: DataFrame, key: str, keys: DataFrame | None) -> DataFrame:
     conv = convert_units(stats, table, ["mean_val", "max_val", "min_val"]).withColumn(
         "stddev_val", F.col("stddev_val") * F.abs(F.col("scale")))
     n = F.col("count_val").cast("double")
@@ -81,8 +86,9 @@ def _pooled_synonyms(stats: DataFrame, table: DataFrame, key: str) -> DataFrame:
     folded = parts.select(key, "concept", mean.alias("mean_val"), "max_val", "min_val", sd.alias("stddev_val"),
                           "count_val")
     concepts = sorted(presets.CONCEPT_ITEMS)
-    keys = stats.select(key).distinct().select(key, F.explode(F.array(*[F.lit(c) for c in concepts])).alias("concept"))
-    out = keys.join(folded, [key, "concept"], "left")
+    keys = stats.select(key).distinct() if keys is None else keys.select(key)
+    grid = keys.select(key, F.explode(F.array(*[F.lit(c) for c in concepts])).alias("concept"))
+    out = grid.join(folded, [key, "concept"], "left")
     return out.select(
         key, "concept", *CONVERTED_STATS, F.coalesce(F.col("count_val"), F.lit(0)).cast("long").alias("count_val"))
 
@@ -109,17 +115,19 @@ def range_rule(concept: Column, value: Column, ranges: dict[str, tuple[float, fl
     return value if rule is None else rule.otherwise(value)
 
 
-def concept_feature_rows(folded: DataFrame, latest: DataFrame, key: str = "icustay_id") -> DataFrame:
+def concept_feature_rows(folded: DataFrame, latest: DataFrame, key: str = "icustay_id",
+                         keys: DataFrame | None = None) -> DataFrame:
     """Long rows ``(key, '<Concept>_<stat>', value)``: five statistics per concept and the last values.
 
-    Every key of ``folded`` gets each last-value feature, null when absent.
-    Non-count values outside their concept's range become null.
+    Every key of ``folded`` (or of ``keys`` when given) gets each last-value
+    feature, null when absent.  Non-count values outside their concept's
+    range become null.
     """
     stat_names = dict(zip(["mean_val", "max_val", "min_val", "stddev_val", "count_val"], presets.STATS))
     stats = folded.select(key, "concept", *[F.col(c).cast("double").alias(s) for c, s in stat_names.items()])
     stats_long = stats.unpivot([key, "concept"], list(stat_names.values()), "stat", "value")
-    keys = folded.select(key).distinct().select(
-        key, F.explode(F.array(*[F.lit(c) for c in presets.LATEST_CONCEPTS])).alias("concept"))
+    keys = folded.select(key).distinct() if keys is None else keys.select(key)
+    keys = keys.select(key, F.explode(F.array(*[F.lit(c) for c in presets.LATEST_CONCEPTS])).alias("concept"))
     last = keys.join(latest.select(key, "concept", F.col("lastmsrmt").alias("value")), [key, "concept"], "left")
     last = last.withColumn("stat", F.lit(presets.LATEST_SUFFIX)).select(key, "concept", "stat", "value")
     rows = stats_long.unionByName(last)

@@ -139,8 +139,8 @@ WHERE itemid IN ({", ".join(str(i) for i in presets.VITAL_SIGN_ITEMS)})
 """
 
 
-def chart_latest_measurement_frame(chartevents: DataFrame) -> DataFrame:
-    return latest_values(vital_sign_readings_frame(chartevents), ["icustay_id", "itemid"], value_name="lastmsmt")
+def chart_latest_measurement_frame(chartevents: DataFrame, items: list[int] | None = None) -> DataFrame:
+    return latest_values(vital_sign_readings_frame(chartevents, items), ["icustay_id", "itemid"], value_name="lastmsmt")
 
 
 def chart_latest_measurement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardflow import presets
 from wardflow.operators import concepts as cn
 from wardflow.operators import features as fb
-from wardflow.operators.measurements import latest_values, measurement_stats
+from wardflow.operators.measurements import drop_incomplete, latest_values, measurement_stats
 from wardflow.plans import events
 from wardflow.sources.tables import Tables
 
@@ -91,9 +91,30 @@ SELECT s.icustay_id, kb.feature, b.value FROM s CROSS JOIN kb
 
 # ------------------------------------------------------------ vital signs
 
+def chart_stays(chartevents: DataFrame) -> DataFrame:
+    """Stays with any usable bedside reading (a row of the chart summary).
+
+    Copies of a reading share its stay, so the distinct stays need no
+    de-duplication by ``row_id``: one small aggregation with a map-side step.
+    """
+    charts = drop_incomplete(chartevents.select("icustay_id", "itemid", "valuenum"), ["icustay_id", "itemid", "valuenum"])
+    return charts.select("icustay_id").distinct()
+
+
+# Chart items that feed the concept statistics and the concept last values.
+CONCEPT_ITEM_IDS = sorted({i for items in presets.CONCEPT_ITEMS.values() for i in items})
+LATEST_CONCEPT_ITEM_IDS = [
+    i for i in presets.VITAL_SIGN_ITEMS if any(i in presets.CONCEPT_ITEMS[c] for c in presets.LATEST_CONCEPTS)]
+
+
 def chart_concept_stats_frame(spark: SparkSession, chartevents: DataFrame) -> DataFrame:
-    stats = events.chart_measurement_stats_frame(chartevents)
-    return cn.merge_synonyms(stats, cn.concept_table(spark))
+    """Concept statistics from the concept items' readings only, for every stay with any bedside reading.
+
+    Filtering to the concept items before the summary keeps the other chart
+    items (most of the table) out of the de-duplication and aggregation.
+    """
+    stats = events.chart_measurement_stats_frame(chartevents.where(F.col("itemid").isin(CONCEPT_ITEM_IDS)))
+    return cn.merge_synonyms(stats, cn.concept_table(spark), keys=chart_stays(chartevents))
 
 
 def chart_concept_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +123,8 @@ def chart_concept_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chart_concept_latest_frame(spark: SparkSession, chartevents: DataFrame) -> DataFrame:
-    latest = events.chart_latest_measurement_frame(chartevents)
+    """Concept last values from the latest readings of the last-value concepts' items only."""
+    latest = events.chart_latest_measurement_frame(chartevents, LATEST_CONCEPT_ITEM_IDS)
     return cn.merge_latest_synonyms(latest, cn.concept_table(spark))
 
 
@@ -113,7 +135,8 @@ def chart_concept_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_concept_features_frame(spark: SparkSession, chartevents: DataFrame) -> DataFrame:
     return cn.concept_feature_rows(
-        chart_concept_stats_frame(spark, chartevents), chart_concept_latest_frame(spark, chartevents))
+        chart_concept_stats_frame(spark, chartevents), chart_concept_latest_frame(spark, chartevents),
+        keys=chart_stays(chartevents))
 
 
 def chart_concept_features(spark: SparkSession, data_dir: str) -> DataFrame:
