@@ -129,6 +129,23 @@ def test_bounceback_needs_same_admission(spark):
     assert r.r30days == 1 and r.bounceback == 0
 
 
+@pytest.mark.parametrize("salts", [1, 4, 16])
+def test_interval_join_hot_admission_brute_force(spark, salts):
+    """One admission holds most events; stays overlap and one has no exit time."""
+    hour = dt.timedelta(hours=1)
+    stays = [(1, 100, T0, T0 + 30 * hour), (2, 100, T0 + 20 * hour, T0 + 60 * hour), (3, 100, T0 + 70 * hour, None),
+             (4, 200, T0, T0 + 5 * hour)]
+    events = [(i, 100 if i % 10 else 200, 50 + i % 3, T0 + (i % 80) * hour, float(i)) for i in range(400)]
+    got = ms.events_in_stay(
+        spark.createDataFrame(events, "row_id bigint, hadm_id bigint, itemid bigint, charttime timestamp_ntz, valuenum double"),
+        spark.createDataFrame(stays, "icustay_id bigint, hadm_id bigint, intime timestamp_ntz, outtime timestamp_ntz"),
+        salts=salts)
+    pairs = sorted((r.row_id, r.icustay_id) for r in got.select("row_id", "icustay_id").collect())
+    want = sorted((e[0], s[0]) for e in events for s in stays
+                  if s[1] == e[1] and s[3] is not None and s[2] <= e[3] <= s[3])
+    assert pairs == want
+
+
 def test_successor_across_days_and_subjects(spark):
     """A hot subject with many stays per day, ties in entry time and empty days between."""
     rows, sid = [], 0

@@ -43,6 +43,11 @@ def measurement_stats(events: DataFrame, keys: Sequence[str], value: str = "valu
     )
 
 
+# Ways each key of an interval join is split.  Stays are copied once per way;
+# events go to one way by a hash of the whole row.
+JOIN_SALTS = 16
+
+
 def events_in_stay(
     events: DataFrame,
     stays: DataFrame,
@@ -51,23 +56,31 @@ def events_in_stay(
     start: str = "intime",
     end: str = "outtime",
     stay_id: str = "icustay_id",
+    salts: int = JOIN_SALTS,
 ) -> DataFrame:
     """Attach each event to every stay of the same ``key`` whose closed interval holds its time.
 
-    Planned as an equi-join on ``key`` with the interval as a residual
-    condition; an event inside two overlapping stays appears once per stay.
-    Stays with an open interval match nothing.  Adaptive execution chooses a
-    broadcast when the stay side is measured small and splits skewed keys.
+    Planned as an equi-join on ``key`` and a salt with the interval as a
+    residual condition; an event inside two overlapping stays appears once per
+    stay.  Stays with an open interval match nothing.  The salt splits every
+    key ``salts`` ways: events take one way by a hash of the row, stays are
+    copied to all, so an admission holding a large share of the events is
+    joined by ``salts`` tasks, and the join's output is not partitioned by
+    ``key`` alone, so aggregations above it pre-aggregate before their own
+    shuffle instead of inheriting a skewed partition.
     """
     s = stays.select(
         F.col(key).alias("_stay_key"), F.col(stay_id), F.col(start).alias("_start"), F.col(end).alias("_end")
     ).where(F.col("_start").isNotNull() & F.col("_end").isNotNull() & F.col("_stay_key").isNotNull())
-    joined = events.join(
+    s = s.withColumn("_stay_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    e = events.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(salts)).cast("int"))
+    joined = e.join(
         s,
-        (events[key] == s["_stay_key"]) & (events[time] >= s["_start"]) & (events[time] <= s["_end"]),
+        (e[key] == s["_stay_key"]) & (e["_salt"] == s["_stay_salt"])
+        & (e[time] >= s["_start"]) & (e[time] <= s["_end"]),
         "inner",
     )
-    return joined.drop("_stay_key", "_start", "_end")
+    return joined.drop("_stay_key", "_start", "_end", "_salt", "_stay_salt")
 
 
 def latest_values(
