@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.tdist import t_quantile_column
+from wardflow.operators.joins import salted_join
 from wardflow.operators.metrics import GROUP, running_totals
 
 
@@ -89,7 +90,7 @@ def assign_bins(df: DataFrame, cuts: DataFrame, cut_by: Sequence[str], score: st
     Bins are ``[low, high)`` with open outer ends, repeated cuts leave empty
     bins, and tied scores always share a bin.
     """
-    joined = df.join(cuts, list(cut_by), "inner")
+    joined = salted_join(df, cuts, list(cut_by))
     interior = F.slice("_cuts", 2, F.size("_cuts") - 2)
     s = F.col(score)
     return joined.withColumn("bin", (F.lit(1) + F.size(F.filter(interior, lambda c: c <= s))).cast("int")).drop("_cuts")

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.joins import JOIN_SALTS, every_salt, row_salt
+
 STAT_COLUMNS = ["mean_val", "max_val", "min_val", "stddev_val", "count_val"]
 
 
@@ -43,11 +45,6 @@ def measurement_stats(events: DataFrame, keys: Sequence[str], value: str = "valu
     )
 
 
-# Ways each key of an interval join is split.  Stays are copied once per way;
-# events go to one way by a hash of the whole row.
-JOIN_SALTS = 16
-
-
 def events_in_stay(
     events: DataFrame,
     stays: DataFrame,
@@ -72,8 +69,8 @@ def events_in_stay(
     s = stays.select(
         F.col(key).alias("_stay_key"), F.col(stay_id), F.col(start).alias("_start"), F.col(end).alias("_end")
     ).where(F.col("_start").isNotNull() & F.col("_end").isNotNull() & F.col("_stay_key").isNotNull())
-    s = s.withColumn("_stay_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    e = events.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(salts)).cast("int"))
+    s = s.withColumn("_stay_salt", every_salt(salts))
+    e = events.withColumn("_salt", row_salt(events, salts))
     joined = e.join(
         s,
         (e[key] == s["_stay_key"]) & (e["_salt"] == s["_stay_salt"])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.expressions import f1_score, safe_ratio
+from wardflow.operators.joins import salted_join
 
 GROUP = ["run_id", "outcome", "model", "fold"]
 PREDICTION_KEY = ["run_id", "icustay_id", "outcome", "model"]
@@ -93,7 +94,7 @@ def threshold_sweep(
     grid = threshold_grid(df, points, score, by)
     s = F.col(score)
     passes = (lambda t: t <= s) if inclusive else (lambda t: t < s)
-    rows = df.select(*by, score, label).join(grid, by, "inner")
+    rows = salted_join(df.select(*by, score, label), grid, by)
     rows = rows.select(*by, label, F.size(F.filter("_thresholds", passes)).alias("_k"))
     hist = rows.groupBy(*by, "_k").agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg"))

@@ -30,6 +30,7 @@ from wardflow import presets
 from wardflow.functions.expressions import seeded_uniform
 from wardflow.operators.codes import MAX_VOCABULARY
 from wardflow.operators.folds import DEFAULT_SEED, seeded_rank
+from wardflow.operators.joins import salted_join
 from wardflow.operators.metrics import roc_auc
 
 ZERO_FILLED_PREFIXES = ("PROCEDURE_", "ICD9_")
@@ -128,7 +129,7 @@ def training_means(rows: DataFrame, by: Sequence[str] = ("outcome",), fold: str
 
 def fill_missing(rows: DataFrame, means: DataFrame, by: Sequence[str], fold: str, x: str = "x") -> DataFrame:
     """Replace nulls in ``x`` by the fold's training means; a feature never seen in training becomes 0."""
-    j = rows.join(means, [*by, fold], "left")
+    j = salted_join(rows, means, [*by, fold], "left")
     filled = F.transform(x, lambda v, i: F.coalesce(v, F.element_at(F.col("_means"), i + 1), F.lit(0.0)))
     return j.withColumn(x, filled).drop("_means")
 
@@ -229,7 +230,7 @@ def split_category_fill(
     lookup = comp.groupBy(*by, F.col(fold).alias(split_fold)).agg(
         F.array_sort(F.collect_list(F.struct("_end", F.col(col).alias("value")))).alias("_lookup"),
         F.max("_end").alias("_total"))
-    j = splits.join(lookup, [*by, split_fold], "left")
+    j = salted_join(splits, lookup, [*by, split_fold], "left")
     target = seeded_uniform(seed, id_col, F.lit(col)) * F.col("_total")
     pick = F.element_at(F.filter("_lookup", lambda e: e["_end"] > target), 1)["value"]
     return j.withColumn(col, F.coalesce(F.col(col), F.when(F.col("_total") > 0, pick))).drop("_lookup", "_total")

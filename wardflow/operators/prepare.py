@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.expressions import seeded_uniform
 from wardflow.operators.codes import distinct_values
+from wardflow.operators.joins import salted_join
 
 
 def _groups(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str], bool]:
@@ -35,7 +36,7 @@ def training_moments(df: DataFrame, value: str, fold: str = "fold", by: Sequence
     df, by, synthetic = _groups(df, by)
     centre = df.groupBy(*by).agg(F.avg(value).alias("_c"))
     d = F.col(value) - F.col("_c")
-    per = df.join(centre, by, "inner").groupBy(*by, fold, "_c").agg(
+    per = salted_join(df, centre, by).groupBy(*by, fold, "_c").agg(
         F.count(F.lit(1)).alias("_rows"), F.count(value).alias("_vals"),
         F.sum(d).alias("_s1"), F.sum(d * d).alias("_s2"))
     w = Window.partitionBy(*by)
@@ -52,7 +53,7 @@ def training_moments(df: DataFrame, value: str, fold: str = "fold", by: Sequence
 def impute_mean_by_fold(df: DataFrame, value: str, fold: str = "fold", by: Sequence[str] = ()) -> DataFrame:
     """Fill nulls of ``value`` with the mean of the training folds of the row's own fold."""
     m = training_moments(df, value, fold, by).select(*by, fold, "train_mean")
-    return df.join(m, [*by, fold], "left").withColumn(
+    return salted_join(df, m, [*by, fold], "left").withColumn(
         value, F.coalesce(F.col(value), F.col("train_mean"))).drop("train_mean")
 
 
@@ -68,7 +69,7 @@ def scale_by_fold(
     ``divisor='stddev'`` divides by the deviation instead.
     """
     m = training_moments(df, value, fold, by)
-    filled = df.join(m, [*by, fold], "left")
+    filled = salted_join(df, m, [*by, fold], "left")
     v = F.col("train_var") if divisor == "variance" else F.sqrt(F.col("train_var"))
     v = F.when(v == 0, F.lit(1.0)).otherwise(v)
     x = F.coalesce(F.col(value), F.col("train_mean"))
@@ -102,7 +103,7 @@ def impute_categorical_by_fold(
     lookup = train.groupBy(fold).agg(
         F.array_sort(F.collect_list(F.struct("_end", F.col(value).alias("value")))).alias("_lookup"),
         F.max("_end").alias("_total"))
-    joined = df.join(lookup, fold, "left")
+    joined = salted_join(df, lookup, [fold], "left")
     target = seeded_uniform(seed, id_col, F.lit(value)) * F.col("_total")
     pick = F.element_at(F.filter("_lookup", lambda e: e["_end"] > target), 1)["value"]
     drawn = F.when(F.col("_total") > 0, pick)
