@@ -212,3 +212,21 @@ def test_hot_key_and_repartitioning_change_nothing(spark):
     neg = [p for p, y in ps if y == 0]
     wins = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg)
     assert mt.roc_auc(preds).collect()[0].auc == pytest.approx(wins / (len(pos) * len(neg)))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_equals_plain_join(spark, how):
+    """A hot key, a key without a per-key row, null keys and repeated rows."""
+    from wardflow.operators.joins import salted_join
+
+    rows = [(1 if i % 3 else 2, i % 7, float(i)) for i in range(300)] + [(None, 1, 5.0), (3, 1, 1.0), (3, 1, 1.0)]
+    per_key = [(1, 10.0), (2, 20.0), (None, 99.0)]
+    left = spark.createDataFrame(rows, "k int, f int, v double")
+    right = spark.createDataFrame(per_key, "k int, w double")
+    def order(t):
+        return tuple((x is None, 0 if x is None else x) for x in t)
+
+    got = sorted((tuple(r) for r in salted_join(left, right, ["k"], how, salts=5).select("k", "f", "v", "w").collect()),
+                 key=order)
+    want = sorted((tuple(r) for r in left.join(right, ["k"], how).select("k", "f", "v", "w").collect()), key=order)
+    assert got == want and len(got) == (303 if how == "left" else 300)
