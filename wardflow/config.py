@@ -22,11 +22,14 @@ from pyspark.sql import SparkSession
 STORE_CONF = "spark.wardflow.storeDir"
 
 # Settings that suit these jobs at any scale: adaptive execution re-plans joins
-# from measured sizes, coalesces small shuffle partitions and splits skewed ones.
+# from measured sizes, coalesces small shuffle partitions and splits skewed ones,
+# also where the split costs an extra shuffle above the join (joins that feed an
+# aggregation on the same key).
 _RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 
