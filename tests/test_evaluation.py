@@ -158,3 +158,21 @@ def test_exact_quantiles_brute_force(spark):
             want = xs[lo] + (pos - lo) * (xs[hi] - xs[lo])
             assert got[(g, j)] == pytest.approx(want, abs=1e-12), (g, p)
     assert len(got) == len(groups) * len(probs)
+
+
+@pytest.mark.parametrize("inclusive", [False, True])
+def test_thresholds_passed_brute_force(spark, inclusive):
+    """Scores on, between and at the ends of the grid, and a grid of one repeated value."""
+    from pyspark.sql import functions as F
+
+    points = 100
+    groups = {"spread": (0.013, 0.987), "flat": (0.4, 0.4), "tiny": (0.1, 0.1 + 1e-12)}
+    rows = []
+    for g, (lo, hi) in groups.items():
+        grid = [hi if i == points - 1 else lo + (i * (hi - lo)) / (points - 1) for i in range(points)]
+        scores = grid + [lo + (hi - lo) * f for f in (0.0, 0.5, 0.333333, 1.0)] + [(a + b) / 2 for a, b in zip(grid, grid[1:])]
+        rows += [(g, s_, grid) for s_ in scores]
+    df = spark.createDataFrame(rows, "g string, s double, t array<double>")
+    got = [r.k for r in df.select(mt.thresholds_passed(F.col("s"), F.col("t"), points, inclusive).alias("k")).collect()]
+    want = [sum(1 for t in grid if (t <= s_ if inclusive else t < s_)) for _, s_, grid in rows]
+    assert got == want

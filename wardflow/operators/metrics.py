@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.expressions import f1_score, safe_ratio
@@ -72,6 +72,35 @@ def threshold_grid(df: DataFrame, points: int, score: str = "probability", by: S
         *by, ts.alias("_thresholds"))
 
 
+def thresholds_passed(s: Column, thresholds: Column, points: int, inclusive: bool = False) -> Column:
+    """How many of the ascending, evenly spaced ``thresholds`` lie below ``s`` (at or below with ``inclusive``).
+
+    The spacing gives a guess ``g`` in constant time; the grid's own values
+    at ``g - 2 .. g + 1`` are then compared, which makes the count exact
+    whenever the guess is off by at most two (rounding moves it by one at
+    most).  A grid of one repeated value is all passed or none.
+    """
+    def passes(t: Column) -> Column:
+        return t <= s if inclusive else t < s
+
+    lo = F.element_at(thresholds, 1)
+    hi = F.element_at(thresholds, points)
+    step = (hi - lo) / F.lit(float(points - 1))
+    guess = F.least(F.greatest(F.floor(F.try_divide(s - lo, step)) + 1, F.lit(0)), F.lit(points)).cast("int")
+    base = F.greatest(guess - 2, F.lit(0))
+
+    def at(j: Column) -> Column:
+        return F.element_at(thresholds, F.least(F.greatest(j, F.lit(0)), F.lit(points - 1)) + 1)
+
+    near = [guess + d for d in (-2, -1, 0, 1)]
+    hits = [F.when((j >= base) & (j < points) & passes(at(j)), 1).otherwise(0) for j in near]
+    counted = base
+    for h in hits:
+        counted = counted + h
+    flat = F.when(passes(lo), F.lit(points)).otherwise(F.lit(0))
+    return F.when(hi > lo, counted).otherwise(flat).cast("int")
+
+
 def threshold_sweep(
     df: DataFrame,
     points: int = 100,
@@ -92,10 +121,9 @@ def threshold_sweep(
     # Both uses below read the same columns, so Spark computes the input once and reuses its exchange.
     df = df.select(*by, score, label)
     grid = threshold_grid(df, points, score, by)
-    s = F.col(score)
-    passes = (lambda t: t <= s) if inclusive else (lambda t: t < s)
     rows = salted_join(df.select(*by, score, label), grid, by)
-    rows = rows.select(*by, label, F.size(F.filter("_thresholds", passes)).alias("_k"))
+    k = thresholds_passed(F.col(score), F.col("_thresholds"), points, inclusive)
+    rows = rows.select(*by, label, k.alias("_k"))
     hist = rows.groupBy(*by, "_k").agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) != 1).alias("_neg"))
     per_group = hist.groupBy(*by).agg(
