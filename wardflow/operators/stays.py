@@ -75,9 +75,9 @@ def readmission_labels(
     one task: stays are ordered within (subject, entry day), which gives every
     stay but the day's last its successor and marks each day's first stay;
     the day's last stay takes the first stay of the subject's next day with
-    stays.  The larger of the two sorted
-    groups is a subject's stays on one day or a subject's days with a stay,
-    both bounded however many stays one subject holds.
+    stays.  The larger of the two sorted groups is a subject's stays on one
+    day or a subject's days with a stay, both bounded however many stays one
+    subject holds.
     """
     horizons = presets.HORIZONS if horizons is None else horizons
     key = ["intime", "outtime", "icustay_id"]
