@@ -52,11 +52,19 @@ def exact_quantiles(
 
 
 def quantile_cutpoints(
-    df: DataFrame, bins: int, score: str = "probability", by: Sequence[str] = GROUP
+    df: DataFrame, bins: int | Sequence[int], score: str = "probability", by: Sequence[str] = GROUP
 ) -> DataFrame:
-    """``bins + 1`` cut points per group at ``j / bins``, ends included (see ``exact_quantiles``)."""
-    cuts = exact_quantiles(df, [j / bins for j in range(bins + 1)], score, by)
-    return cuts.select(*by, F.lit(bins).alias("bins"), "j", "cut")
+    """``b + 1`` cut points per group at ``j / b``, ends included, for each bin count ``b`` in ``bins``.
+
+    Several bin counts share one pass of ``exact_quantiles``.
+    """
+    counts = [bins] if isinstance(bins, int) else list(bins)
+    wanted = [(b, j) for b in counts for j in range(b + 1)]
+    cuts = exact_quantiles(df, [j / b for b, j in wanted], score, by)
+    pos = F.col("j") + 1
+    return cuts.select(
+        *by, F.element_at(F.array(*[F.lit(b) for b, _ in wanted]), pos).alias("bins"),
+        F.element_at(F.array(*[F.lit(j) for _, j in wanted]), pos).cast("int").alias("j"), "cut")
 
 
 def cut_arrays(df: DataFrame, bins: int, score: str = "probability", by: Sequence[str] = GROUP) -> DataFrame:

@@ -76,8 +76,7 @@ def fold_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantile_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eleven decile and five quartile cut points of predicted probability per group."""
     p = predictions(spark, data_dir)
-    return cal.quantile_cutpoints(p, 10).unionByName(cal.quantile_cutpoints(p, 4)).select(
-        *GROUP, "bins", "j", "cut")
+    return cal.quantile_cutpoints(p, [10, 4]).select(*GROUP, "bins", "j", "cut")
 
 
 CALIBRATION_COLUMNS = [*GROUP, "bin", "n", "predicted", "observed"]
