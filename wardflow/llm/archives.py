@@ -18,8 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.llm.scratch import light, stored
+
 #: Records in one archive file; each file is read whole by one task.
 RECORDS = 10_000
+#: References up to this number (20 MB) are broadcast, so that pages need no shuffle.
+BROADCAST_REVISITS = 200_000
 _MARK = re.compile(rb"WARC/1\.[01]\r\n")
 _END = "\r\n\r\n"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -45,7 +49,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, records: i
     rows = rows.where("page_id is not null").withColumn("digest", payload_digest(F.col("html")))
     sizes = rows.where(F.octet_length("html") >= least_bytes).select("page_id", "digest")
     first = sizes.groupBy("digest").agg(F.min("page_id").alias("first"))
-    revisits = sizes.join(first, "digest").where("page_id > first").distinct()
+    revisits = light(stored(sizes.join(first, "digest").where("page_id > first").distinct()), BROADCAST_REVISITS)
 
     again = F.col("first").isNotNull()
     block = F.concat(F.lit(_HTTP), F.when(again, "").otherwise(F.col("html")))

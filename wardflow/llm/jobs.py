@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wardflow.config import fresh_path
 from wardflow.llm import archives, bpe, decontaminate, language, licenses, main_text, near_duplicates, personal_data, quality, repeats
+from wardflow.llm.scratch import stored
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,7 +32,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to new web archives, each payload once, and report the records read back."""
     path = fresh_path(spark, "archives")
     archives.write_archives(_table(spark, data_dir, "pages"), path)
-    return archives.page_records(archives.read_archives(spark, path))
+    return archives.page_records(stored(archives.read_archives(spark, path)))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.llm.scratch import light
+
 #: Cells of the hashed n-gram multinomials; the model holds one number per cell.
 CELLS = 10_000
 #: Least mean log-likelihood ratio per n-gram of a document that is kept.
@@ -59,9 +61,7 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, cells: int = CELLS) -
     documents every ratio is 0.
     """
     ids = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(1))
-    if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    counts = (docs.join(ids, "doc_id", "left").select("trusted", words_of(F.col("text")).alias("words"))
+    counts = (docs.join(light(ids, BROADCAST_IDS), "doc_id", "left").select("trusted", words_of(F.col("text")).alias("words"))
               .select("trusted", F.explode(F.expr(_CELLS.format(cells))).alias("cell"))
               .groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("n_trusted")).collect())
     every, good = [1] * cells, [1] * cells

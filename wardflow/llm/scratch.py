@@ -1,8 +1,9 @@
-"""Intermediate tables: written once to the shared store, read back without their lineage."""
+"""Intermediate tables: written once to the shared store, and broadcast only when small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardflow.config import fresh_path
 
@@ -17,3 +18,8 @@ def stored(frame: DataFrame) -> DataFrame:
     path = fresh_path(spark, "scratch")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def light(frame: DataFrame, rows: int) -> DataFrame:
+    """``frame``, marked for broadcast if it has at most ``rows`` rows; else joins with it shuffle."""
+    return F.broadcast(frame) if frame.limit(rows + 1).count() <= rows else frame
