@@ -8,11 +8,11 @@ point of each slot agrees between two documents with a probability equal to thei
 weighted Jaccard similarity.
 
 Equal multisets are folded into one representative first.  Signatures are cut
-into bands; documents that share a band are candidates.  Each is compared with the
-least id of its band, then classes are formed, and only pairs of a band that are
-still in different classes are compared as well, so no link is lost and a large
-group of copies costs one comparison a member.  Every link is verified on the full
-multisets.
+into bands, and every document is paired with the least id of each of its bands.
+Pairs that look alike at all form groups, within which every link must lie.  Pairs
+near the threshold are verified on the full multisets, which settles most groups with
+one comparison a member.  Groups still in several classes are compared in full, in
+blocks of bounded size, and only links that join two classes leave a block.
 """
 
 from __future__ import annotations
@@ -20,19 +20,25 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm import words
-from wardflow.llm.scratch import stored
+from wardflow.llm.scratch import light, stored
 
 SHINGLE = 5
 THRESHOLD = 0.8
 #: Two documents at the threshold share none of 30 bands of 5 slots with probability 7e-6.
 BANDS, ROWS = 30, 5
-#: Pairs whose 150 slots agree in a smaller share are not verified: six deviations below the threshold.
-LEAST_AGREEMENT = 0.6
+#: Share of agreeing slots from which a pair is verified: six deviations below the threshold.
+NEAR = 0.6
+#: Share from which a pair belongs to one group.  If a and b are linked and a is near their band's least
+#: id, b cannot be further from it than this.
+ALIKE = 0.35
+#: Documents of a group that one task compares with as many others.
+BLOCK = 500
+#: Ids up to this number (8 MB) are broadcast to find their texts without shuffling all texts.
+BROADCAST_IDS = 1_000_000
 
 
 def shingles(text: pa.Array, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,34 +119,29 @@ def _prints(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(emit, "id long, left long, right long, bands array<long>, sketch binary")
 
 
-def _agreeing(pairs: DataFrame, prints: DataFrame) -> DataFrame:
-    """Pairs whose signatures agree in a share of slots that the threshold could still reach."""
+def _alike(pairs: DataFrame, prints: DataFrame) -> DataFrame:
+    """Pairs that are alike, with the share of slots in which their signatures agree."""
 
     def keep(batches):
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-                    for c in ("sketch_a", "sketch_b")) if batch.num_rows else (np.zeros((0, 1)),) * 2
-            yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= LEAST_AGREEMENT))
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+                        for c in ("sketch_a", "sketch_b"))
+                share = (a == b).mean(axis=1)
+                found = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), share], ["a", "b", "share"])
+                yield found.filter(pa.array(share >= ALIKE))
 
     sketch = prints.select("id", "sketch")
     return (pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
-            .mapInArrow(keep, "a long, b long"))
+            .mapInArrow(keep, "a long, b long, share double"))
 
 
 def _bags(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The multisets of the documents in ``ids``, as sorted 32-bit hashes; a second occurrence has its own hash."""
 
-    def packed(batches):
-        pack = zstandard.ZstdCompressor(level=1)
-        for batch in batches:
-            text = [pack.compress(x.as_buffer()) for x in batch.column("text").cast(pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(text, pa.binary())], ["id", "packed"])
-
     def bags(batches):
-        unpack = zstandard.ZstdDecompressor()
-        for batch in words.slices(batches, "packed", words.SLICE_BYTES // 4):
-            text = pa.array([unpack.decompress(x.as_buffer()) for x in batch.column("packed")], pa.binary())
-            shingle, row, weight = shingles(text.cast(pa.string()))
+        for batch in words.slices(batches, "text"):
+            shingle, row, weight = shingles(batch.column("text"))
             nth = np.arange(int(weight.sum())) - np.repeat(np.cumsum(weight) - weight, weight)
             row = np.repeat(row, weight)
             value = words.mix(np.repeat(shingle, weight) + nth.astype(np.uint64)) >> np.uint64(32)
@@ -149,8 +150,7 @@ def _bags(docs: DataFrame, ids: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.BinaryArray.from_buffers(
                 pa.binary(), batch.num_rows, [None, pa.py_buffer(at), pa.py_buffer(ordered.astype(np.uint32))])], ["id", "bag"])
 
-    return (docs.mapInArrow(packed, "id long, packed binary").join(ids, "id", "left_semi")
-            .mapInArrow(bags, "id long, bag binary"))
+    return (docs.join(light(ids, BROADCAST_IDS), "id", "left_semi").mapInArrow(bags, "id long, bag binary"))
 
 
 def _overlap(a: bytes, b: bytes) -> float:
@@ -161,7 +161,7 @@ def _overlap(a: bytes, b: bytes) -> float:
     return shared / (len(a) + len(b) - shared)
 
 
-def _links(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+def _links(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """Pairs whose multisets reach the threshold."""
 
     def keep(batches):
@@ -170,9 +170,57 @@ def _links(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
                    zip(batch.column("bag_a").to_pylist(), batch.column("bag_b").to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(hit, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    bags = stored(_bags(docs, ids))
-    return stored(pairs.join(bags.toDF("a", "bag_a"), "a").join(bags.toDF("b", "bag_b"), "b").mapInArrow(keep, "a long, b long"))
+    return (pairs.select("a", "b").join(bags.toDF("a", "bag_a"), "a").join(bags.toDF("b", "bag_b"), "b")
+            .mapInArrow(keep, "a long, b long"))
+
+
+def _joining(table: pa.Table, threshold: float) -> pa.Table:
+    """Links that join two classes among the documents of two blocks: a forest, at most one a document."""
+    column = {c: table.column(c).to_numpy() for c in ("id", "root", "block", "p", "q")}
+    bags = [np.frombuffer(bag, np.uint32) for bag in table.column("bag").to_pylist()]
+    size = np.array([len(bag) for bag in bags])
+    owner = np.repeat(np.arange(len(bags)), size)
+    _, value, count = np.unique(np.concatenate(bags), return_inverse=True, return_counts=True)
+    common = np.cumsum(count > 1) - 1
+    owner, value = owner[count[value] > 1], common[value[count[value] > 1]]
+    order = np.argsort(value, kind="stable")
+    owner, value = owner[order], value[order]
+    left, right = (np.flatnonzero(column["block"] == column[side]) for side in ("p", "q"))
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for low in range(0, int(value.max(initial=-1)) + 1, 4096):
+        part = slice(*np.searchsorted(value, [low, low + 4096]))
+        held = np.zeros((len(bags), 4096), np.float32)
+        held[owner[part], value[part] - low] = 1
+        shared += held[left] @ held[right].T
+    every = size[left][:, None] + size[right] - shared
+    near = (shared >= threshold * every) & (column["root"][left][:, None] != column["root"][right])
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while parent.setdefault(x, x) != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    links = []
+    for a, b in zip(*(side[k].tolist() for side, k in zip((left, right), np.nonzero(near)))):
+        x, y = root(int(column["root"][a])), root(int(column["root"][b]))
+        if x != y:
+            parent[max(x, y)] = min(x, y)
+            links.append((int(column["id"][a]), int(column["id"][b])))
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_in_groups(groups: DataFrame, roots: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """Links between classes of one group (id, root), where the pairs verified so far leave several classes."""
+    members = groups.toDF("id", "group").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    open_groups = (members.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
+                   .where("low < high").select("group", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    return (members.join(open_groups, "group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("group", "id", "root", "block", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"))
+            .join(bags, "id").groupBy("group", "p", "q")
+            .applyInArrow(lambda table: _joining(table, threshold), "a long, b long"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -211,20 +259,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     members = firsts.select("id", F.explode("bands").alias("band"))
     heads = members.groupBy("band").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
-    shared = stored(members.join(heads.select("band", "head"), "band"))
-    pairs = stored(_agreeing(shared.where("id > head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct(), prints))
-    links = _links(base, pairs, threshold)
-    roots = components(links)
-
-    classed = (shared.join(roots, "id", "left").join(roots.toDF("head", "head_root"), "head", "left")
-               .select("band", "id", "head", F.coalesce("root", "id").alias("root"), F.coalesce("head_root", "head").alias("head_root")))
-    others = classed.where("id > head").select("band", F.col("id").alias("other"), F.col("root").alias("other_root"))
-    apart = (classed.where("root <> head_root").join(others, "band")
-             .where("root <> other_root and (other_root = head_root or id < other)")
-             .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct())
-    more = stored(_agreeing(apart, prints))
-    if more.limit(1).count():
-        roots = components(links.unionByName(_links(base, more, threshold)))
+    pairs = members.join(heads.select("band", "head"), "band").where("id > head")
+    pairs = stored(_alike(pairs.select(F.col("id").alias("a"), F.col("head").alias("b")).distinct(), prints))
+    bags = stored(_bags(base, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+    links = stored(_links(pairs.where(F.col("share") >= NEAR), bags, threshold))
+    more = stored(_links_in_groups(components(pairs), components(links), bags, threshold))
+    roots = components(links.unionByName(more))
 
     classes = (copies.join(roots.toDF("first", "root"), "first", "left")
                .select("id", F.coalesce("root", "first").alias("class_id")))
