@@ -224,19 +224,23 @@ def _links_in_groups(groups: DataFrame, roots: DataFrame, bags: DataFrame, thres
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Connected components of the pairs (a, b): every id with the least id it is linked to, directly or not."""
-    both = stored(links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x"))
-                  .select(F.col("x.a").alias("id"), F.col("x.b").alias("other")))
-    roots = stored(both.groupBy("id").agg(F.min("other").alias("other")).select("id", F.least("id", "other").alias("root")))
-    while True:
-        near = both.join(roots.toDF("other", "near"), "other").groupBy("id").agg(F.min("near").alias("near"))
-        lower = roots.join(near, "id").select("id", F.least("root", "near").alias("lower"), "root")
-        jump = roots.toDF("lower", "up")
-        following = stored(lower.join(jump, "lower").select("id", F.least("lower", "up").alias("next"), "root"))
-        moved = following.where("next < root").limit(1).count()
-        roots = following.select("id", F.col("next").alias("root"))
-        if not moved:
-            return roots
+    """Connected components of the pairs (a, b): every id with the least id it is linked to, directly or not.
+
+    Every id points to its least neighbour, pointers are doubled until they end at a root, and the
+    links are carried over to the roots.  What still links two roots is solved in the same way.
+    """
+    both = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x"))
+    roots = stored(both.groupBy(F.col("x.a").alias("id")).agg(F.min("x.b").alias("least")).select("id", F.least("id", "least").alias("root")))
+    moved = 1
+    while moved:
+        doubled = stored(roots.join(roots.toDF("root", "up"), "root").select("id", "up", (F.col("up") < F.col("root")).alias("moved")))
+        moved = doubled.where("moved").limit(1).count()
+        roots = doubled.select("id", F.col("up").alias("root"))
+    apart = stored(links.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b").where("root_a <> root_b")
+                   .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct())
+    if not apart.limit(1).count():
+        return roots
+    return roots.join(components(apart).toDF("root", "up"), "root", "left").select("id", F.coalesce("up", "root").alias("root"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
