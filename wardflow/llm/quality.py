@@ -23,23 +23,27 @@ THRESHOLD = -0.05
 #: Trusted ids up to this number (8 MB) are broadcast; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
+# Word hashes in place of words: strings are read once, and n-grams are hashes of hashes.
+_HASHES = "transform(words, w -> xxhash64(w))"
 _CELLS = """
-if(size(words) > 1,
-   concat(transform(words, w -> int(pmod(xxhash64(w), {0}))),
-          transform(sequence(1, size(words) - 1), k -> int(pmod(xxhash64(words[k - 1], words[k]), {0})))),
-   transform(words, w -> int(pmod(xxhash64(w), {0}))))
+concat(transform(hashes, h -> int(pmod(h, {0}))),
+       if(size(hashes) > 1,
+          transform(sequence(1, size(hashes) - 1), k -> int(pmod(xxhash64(hashes[k - 1], hashes[k]), {0}))),
+          cast(array() as array<int>)))
 """
 
-# Three-word windows as (hash, first word), ordered by hash: equal windows are neighbours.
+# Three-word windows, one number each: a hash whose last bits give way to the window's first word.
+# In ascending order, equal windows are neighbours.
 _WINDOWS = """
-if(size(words) > 2,
-   array_sort(transform(sequence(1, size(words) - 2),
-                        k -> struct(xxhash64(words[k - 1], words[k], words[k + 1]) as h, k as at))),
-   array())
+if(size(hashes) > 2,
+   sort_array(transform(sequence(1, size(hashes) - 2),
+                        k -> (xxhash64(hashes[k - 1], hashes[k], hashes[k + 1]) & ~places) | k)),
+   cast(array() as array<bigint>))
 """
 _REPEATED = """
-array_sort(transform(
-    filter(windows, (w, k) -> w.h <=> get(windows, k - 1).h or w.h <=> get(windows, k + 1).h), w -> w.at))
+sort_array(transform(
+    filter(windows, (w, k) -> (w | places) <=> (get(windows, k - 1) | places)
+                              or (w | places) <=> (get(windows, k + 1) | places)), w -> int(w & places)))
 """
 # Each repeated window covers three words, less those that the window before it covers.
 _COVERED = """
@@ -62,6 +66,7 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, cells: int = CELLS) -
     """
     ids = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(1))
     counts = (docs.join(light(ids, BROADCAST_IDS), "doc_id", "left").select("trusted", words_of(F.col("text")).alias("words"))
+              .select("trusted", F.expr(_HASHES).alias("hashes"))
               .select("trusted", F.explode(F.expr(_CELLS.format(cells))).alias("cell"))
               .groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.count("trusted").alias("n_trusted")).collect())
     every, good = [1] * cells, [1] * cells
@@ -83,14 +88,24 @@ def quality(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD)
     or more than half of them repeated), score (0 without words) and kept.
     """
     model = F.from_json(F.lit(json.dumps(ratios)), "array<double>")
+    hashes = F.col("hashes")
+
+    def ratio(gram: Column) -> Column:
+        return F.get(model, F.pmod(gram, F.lit(len(ratios))).cast("int"))
+
+    def add(total: Column, k: Column) -> Column:
+        """The ratios of the word at ``k`` and of the pair that ends there."""
+        return total + ratio(hashes[k]) + F.when(k > 0, ratio(F.xxhash64(hashes[k - 1], hashes[k]))).otherwise(0.0)
+
     filled = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(filled, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     found = (
         docs.select("doc_id", words_of(F.col("text")).alias("words"), lines.alias("lines"),
                     F.regexp_count(filled, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"))
+        .withColumn("hashes", F.expr(_HASHES))
+        .withColumn("places", F.expr("shiftleft(1L, length(bin(size(words)))) - 1"))
         .withColumn("windows", F.expr(_WINDOWS))
         .withColumn("repeated", F.expr(_REPEATED))
-        .withColumn("cells", F.expr(_CELLS.format(len(ratios))))
         .select(
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
@@ -98,8 +113,8 @@ def quality(docs: DataFrame, ratios: list[float], threshold: float = THRESHOLD)
             "n_symbols",
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             F.expr(_COVERED).alias("n_repeat_words"),
-            F.when(F.size("cells") > 0, F.aggregate("cells", F.lit(0.0), lambda total, cell: total + F.get(model, cell))
-                   / F.size("cells")).otherwise(0.0).alias("score"),
+            F.when(F.size("words") > 0, F.aggregate(F.sequence(F.lit(0), F.size("words") - 1), F.lit(0.0), add)
+                   / (2 * F.size("words") - 1)).otherwise(0.0).alias("score"),
         )
     )
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
