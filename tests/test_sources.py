@@ -69,3 +69,12 @@ def test_snapshots_become_visible_when_complete(spark):
     os.makedirs(os.path.join(root, "v00000003"))
     assert (v1, v2, snaps.latest_version()) == (1, 2, 2)
     assert [r.a for r in snaps.read().collect()] == [2]
+
+
+def test_text_that_is_no_number_becomes_null(spark, tmp_path):
+    from wardflow.sources.files import read_csv_table
+    from wardflow.sources.tables import SCHEMAS
+
+    (tmp_path / "lab.csv").write_text("row_id,valuenum\n1,<0.1\n2,7.5\nx,3\n")
+    rows = read_csv_table(spark, str(tmp_path / "lab.csv"), SCHEMAS["labevents"]).collect()
+    assert [(r.row_id, r.valuenum) for r in rows] == [(1, None), (2, 7.5), (None, 3.0)]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 import uuid
 
 from compare import assert_same, rows_of_spark
@@ -89,3 +91,14 @@ def test_empty_state_reads_as_empty_table(spark):
     out = sj.chart_stats_of(state)
     assert out.count() == 0 and out.columns[:2] == ["icustay_id", "itemid"]
     assert sj.latest_vitals_of(sj.latest_vitals_state(spark, store_path(spark, "test-empty2", uuid.uuid4().hex))).count() == 0
+
+
+def test_progress_and_tables_are_found_by_the_next_session(spark, sf_dir, tmp_path):
+    """A folder with a similar name is not read, and a second run finds the first one's state."""
+    for name in ("icustays.parquet", "icustays.parquet_old"):
+        shutil.copytree(f"{sf_dir}/icustays.parquet", tmp_path / name) if os.path.isdir(f"{sf_dir}/icustays.parquet") else shutil.copy(
+            f"{sf_dir}/icustays.parquet", tmp_path / name)
+    stays = spark.read.parquet(str(tmp_path / "icustays.parquet")).count()
+    first = streams.streaming_readmission_labels(spark, str(tmp_path)).collect()
+    again = streams.streaming_readmission_labels(spark, str(tmp_path)).collect()
+    assert len(first) == stays and sorted(map(str, again)) == sorted(map(str, first))

@@ -13,7 +13,6 @@ own, which is also registered as the checkpoint directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,7 +68,8 @@ def session_store(spark: SparkSession) -> str:
     explicit = _conf(spark, STORE_CONF)
     if explicit:
         return explicit.rstrip("/")
-    root = checkpoint_dir(spark).rstrip("/")
+    # The configured value, not Spark's own folder below it, which is a new one in every session.
+    root = (_conf(spark, "spark.checkpoint.dir") or checkpoint_dir(spark)).rstrip("/")
     return f"{root}/wardflow"
 
 
@@ -81,12 +81,3 @@ def store_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A path below the store that no earlier run has used."""
     return store_path(spark, *parts, uuid.uuid4().hex[:12])
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind a URI, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -71,13 +71,3 @@ def one_hot_long(df: DataFrame, key: str, levels: dict[str, list[str]]) -> DataF
         return df.select(key).withColumn("feature", F.lit(None).cast("string")).withColumn(
             "flag", F.lit(None).cast("int")).where(F.lit(False))
     return df.select(key, F.explode(F.array(*entries)).alias("_e")).select(key, "_e.feature", "_e.flag")
-
-
-def one_hot_wide(df: DataFrame, levels: dict[str, list[str]], drop_source: bool = True) -> DataFrame:
-    """One 0/1 column ``<column>_<level>`` per level, none dropped, in one projection."""
-    new = {
-        f"{c}_{v}": F.coalesce((F.col(c).cast("string") == F.lit(v)).cast("int"), F.lit(0))
-        for c, lv in levels.items() for v in lv
-    }
-    out = df.withColumns(new)
-    return out.drop(*levels.keys()) if drop_source else out

@@ -41,6 +41,11 @@ def convert_units(df: DataFrame, table: DataFrame, cols: list[str], scale_offset
     return joined.withColumns(new)
 
 
+def _concepts(table: DataFrame) -> list[str]:
+    """Names in a concept table, in order."""
+    return sorted(r.concept for r in table.select("concept").where("concept is not null").distinct().collect())
+
+
 def merge_synonyms(stats: DataFrame, table: DataFrame, key: str = "icustay_id", pooled: bool = False,
                    keys: DataFrame | None = None) -> DataFrame:
     """Fold item statistics into concepts for every key with any statistics row.
@@ -62,7 +67,7 @@ def merge_synonyms(stats: DataFrame, table: DataFrame, key: str = "icustay_id",
         *[F.avg(c).alias(c) for c in CONVERTED_STATS],
         F.max("count_val").alias("count_val"),
     )
-    concepts = sorted({r for r in presets.CONCEPT_ITEMS})
+    concepts = _concepts(table)
     keys = stats.select(key).distinct() if keys is None else keys.select(key)
     grid = keys.select(key, F.explode(F.array(*[F.lit(c) for c in concepts])).alias("concept"))
     out = grid.join(folded, [key, "concept"], "left")
@@ -85,7 +90,7 @@ def _pooled_synonyms(stats: DataFrame, table: DataFrame, key: str, keys: DataFra
     sd = F.when(total > 1, F.sqrt(F.greatest((F.col("_q") - total * mean * mean) / (total - 1), F.lit(0.0))))
     folded = parts.select(key, "concept", mean.alias("mean_val"), "max_val", "min_val", sd.alias("stddev_val"),
                           "count_val")
-    concepts = sorted(presets.CONCEPT_ITEMS)
+    concepts = _concepts(table)
     keys = stats.select(key).distinct() if keys is None else keys.select(key)
     grid = keys.select(key, F.explode(F.array(*[F.lit(c) for c in concepts])).alias("concept"))
     out = grid.join(folded, [key, "concept"], "left")

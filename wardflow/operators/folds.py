@@ -83,9 +83,3 @@ def holdout_split(df: DataFrame, id_col: str, proportion: float = 0.8, seed: int
     cut = F.bround(F.col("_n") * F.lit(float(proportion)), 0)
     side = F.when(F.col("_rank") <= cut, F.lit(first)).otherwise(F.lit(second))
     return ranked.withColumn("side", side).drop("_rank", "_n")
-
-
-def fold_splits(df: DataFrame, k: int, fold: str = "fold") -> DataFrame:
-    """All train/test splits at once: each row appears as ``test`` in its fold and ``train`` in the others."""
-    out = df.withColumn("split_fold", F.explode(F.sequence(F.lit(1), F.lit(k))))
-    return out.withColumn("split", F.when(F.col(fold) == F.col("split_fold"), "test").otherwise("train"))

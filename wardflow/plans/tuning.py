@@ -21,8 +21,8 @@ import json
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow import presets
@@ -175,10 +175,10 @@ def staged_round_search(
 ) -> DataFrame:
     """Depth and round count chosen by scoring prefixes of one long fit per depth and inner fold."""
     rows = tree_search(splits, depths, rounds, rates, k_inner, seed, workers)
-    data = [(r["outcome"], r["outer_fold"], r["depth"], r["count"], r["mean_auc"], r["sd_auc"], r["is_best"])
+    data = [(r["outcome"], r["outer_fold"], r["depth"], r["count"], r["rate"], r["mean_auc"], r["sd_auc"], r["is_best"])
             for r in rows]
     return spark.createDataFrame(
-        data, "outcome string, outer_fold int, depth int, rounds int, mean_auc double, sd_auc double, is_best boolean")
+        data, "outcome string, outer_fold int, depth int, rounds int, rate double, mean_auc double, sd_auc double, is_best boolean")
 
 
 def refit_trees(splits: DataFrame, best: DataFrame, seed: int = DEFAULT_SEED, workers: int = 4) -> list:
@@ -255,10 +255,19 @@ def nested_cv_boosted_trees(
 
 
 def penalty_path(train: DataFrame, n: int = 100, ratio: float = 1e-4) -> list[float]:
-    """Decreasing L1 penalties from the smallest that zeroes every coefficient, log-spaced down by ``ratio``."""
-    long = train.select("label", F.posexplode("x").alias("_i", "_v"))
-    r = long.groupBy("_i").agg(F.try_divide(F.abs(F.covar_pop("_v", "label")), F.stddev_pop("_v")).alias("_g")).agg(
-        F.max("_g")).collect()[0][0]
+    """Decreasing L1 penalties from the smallest that zeroes every coefficient, log-spaced down by ``ratio``.
+
+    Rows count by their column ``weight``, as in the fit.
+    """
+    long = train.select("label", "weight", F.posexplode("x").alias("_i", "_v"))
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("weight") * value) / F.sum("weight")
+
+    v, y = F.col("_v"), F.col("label").cast("double")
+    slope = F.abs(mean(v * y) - mean(v) * mean(y))
+    spread = F.sqrt(F.greatest(mean(v * v) - mean(v) * mean(v), F.lit(0.0)))
+    r = long.groupBy("_i").agg(F.try_divide(slope, spread).alias("_g")).agg(F.max("_g")).collect()[0][0]
     top = float(r) if r and r > 0 else 1.0
     if n == 1:
         return [top]
@@ -286,7 +295,7 @@ def lasso_cv(
         part = inner.where((F.col("outcome") == outcome) & (F.col("split_fold") == outer))
         neg, pos = [part.where(F.col("label") == v).count() for v in (0, 1)]
         weight = float(round(neg / pos)) if pos else 1.0
-        path = penalty_path(part, n_penalties)
+        path = penalty_path(with_class_weight(part, weight), n_penalties)
 
         def task(lam, fold, part=part, weight=weight):
             def run():
@@ -350,10 +359,6 @@ def compare_models(
         "outcome", "model", "icustay_id", "fold", "probability", "label")
 
 
-def load_lasso(path: str) -> LogisticRegressionModel:
-    return LogisticRegressionModel.load(path)
-
-
 # ------------------------------------------------------------ jobs with the published grids
 #
 # These run the full published settings over the whole master table.  With

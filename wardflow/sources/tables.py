@@ -67,7 +67,8 @@ def conform(df: DataFrame, schema: T.StructType, allow_missing: bool = False) ->
     """Select the declared columns by name and cast them to their declared types.
 
     Float ids become integers, text times become timestamps and NaN doubles
-    become null, so that missing values have a single representation.  With
+    become null, so that missing values have a single representation.  Text that is
+    no value of a column's type becomes null as well.  With
     ``allow_missing`` a declared column absent from the input becomes a typed
     null column instead of an error.
     """
@@ -78,6 +79,8 @@ def conform(df: DataFrame, schema: T.StructType, allow_missing: bool = False) ->
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         c = F.col(field.name)
+        if isinstance(df.schema[field.name].dataType, T.StringType):
+            c = c.try_cast(field.dataType)
         if isinstance(field.dataType, T.TimestampNTZType):
             c = c.cast(T.TimestampNTZType())
         elif isinstance(field.dataType, T.DoubleType):
