@@ -104,3 +104,14 @@ def test_feature_coverage(spark, master):
                 expect[k] = expect.get(k, 0) + 1
     assert {k: v[0] for k, v in got.items()} == expect
     assert all(abs(share - n / len(rows)) < 1e-12 for n, share in got.values())
+
+
+def test_fits_do_not_depend_on_row_order(spark):
+    rows = _planted(spark, 12_000)
+    scores = []
+    for order in (F.col("icustay_id"), F.col("icustay_id").desc()):
+        train = md.for_fitting(md.as_training(rows.repartition(3).orderBy(order)))
+        model = md.boosted_trees(2, 3, 0.3).fit(train)
+        scores.append({r.icustay_id: r.probability for r in
+                       md.positive_probability(model, md.as_training(rows)).select("icustay_id", "probability").collect()})
+    assert scores[0] == scores[1]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow import presets
-from wardflow.operators.codes import MAX_VOCABULARY
+from wardflow.operators.joins import salted_join
 
 
 def long_categories(df: DataFrame, cols: Sequence[str], key: str | None = None) -> DataFrame:
@@ -44,30 +44,22 @@ def category_distribution(df: DataFrame, cols: Sequence[str] = presets.CATEGORIC
     return counts.withColumn("share", F.col("n") / F.sum("n").over(w))
 
 
-def vocabulary_levels(vocabulary: DataFrame, limit: int = MAX_VOCABULARY) -> dict[str, list[str]]:
-    """The vocabulary as ``{column: [levels in rank order]}`` for building plan constants."""
-    rows = vocabulary.select("column_name", "value", "rank").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("vocabulary too large to encode as indicator columns")
+def vocabulary_levels(vocabulary: DataFrame) -> dict[str, list[str]]:
+    """The vocabulary as ``{column: [levels in rank order]}``: the indicator columns of a design matrix."""
     levels: dict[str, list[tuple[int, str]]] = {}
-    for r in rows:
+    for r in vocabulary.select("column_name", "value", "rank").collect():
         levels.setdefault(r["column_name"], []).append((r["rank"], r["value"]))
     return {c: [v for _, v in sorted(lv)] for c, lv in levels.items()}
 
 
-def one_hot_long(df: DataFrame, key: str, levels: dict[str, list[str]]) -> DataFrame:
-    """One ``(key, '<column>_<level>', flag)`` row per row of ``df`` and vocabulary level.
+def one_hot_long(df: DataFrame, key: str, vocabulary: DataFrame, cols: Sequence[str] = presets.CATEGORICALS) -> DataFrame:
+    """One ``(key, '<column>_<level>', flag)`` row per row of ``df`` and level of ``vocabulary``.
 
-    Levels are plan constants; a null or unseen value gives 0 for every level.
+    Rows meet the levels by column name, each name split over several tasks.  A null or unseen
+    value gives 0 for every level.
     """
-    entries = []
-    for c, lv in levels.items():
-        for v in lv:
-            entries.append(F.struct(
-                F.lit(f"{c}_{v}").alias("feature"),
-                F.coalesce((F.col(c).cast("string") == F.lit(v)).cast("int"), F.lit(0)).alias("flag"),
-            ))
-    if not entries:
-        return df.select(key).withColumn("feature", F.lit(None).cast("string")).withColumn(
-            "flag", F.lit(None).cast("int")).where(F.lit(False))
-    return df.select(key, F.explode(F.array(*entries)).alias("_e")).select(key, "_e.feature", "_e.flag")
+    levels = vocabulary.select("column_name", F.col("value").alias("_level"))
+    rows = salted_join(long_categories(df, cols, key), levels, ["column_name"])
+    return rows.select(
+        key, F.concat("column_name", F.lit("_"), "_level").alias("feature"),
+        F.coalesce((F.col("value") == F.col("_level")).cast("int"), F.lit(0)).alias("flag"))

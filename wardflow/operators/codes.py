@@ -2,23 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest vocabulary that is turned into plan constants; above it the data is not a category set.
-MAX_VOCABULARY = 100_000
-
-
-def distinct_values(df: DataFrame, col: str, limit: int = MAX_VOCABULARY) -> list:
-    """Sorted distinct non-null values of ``col``: a vocabulary, bounded by ``limit``.
-
-    Only the distinct values reach the driver (as ``pivot`` does when it
-    discovers its columns); a column with more values than ``limit`` raises.
-    """
-    vals = [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct().limit(limit + 1).collect()]
-    if len(vals) > limit:
-        raise ValueError(f"{col} has more than {limit} distinct values; it is not a vocabulary")
-    return sorted(vals)
+def vocabulary(df: DataFrame, col: str) -> Column:
+    """Sorted distinct non-null values of ``col`` as one array, found when the query runs."""
+    return df.agg(F.array_sort(F.collect_set(col))).scalar()
 
 
 def category_sets(events: DataFrame, key: str, category: str) -> DataFrame:
@@ -31,7 +20,7 @@ def category_sets(events: DataFrame, key: str, category: str) -> DataFrame:
 
 
 def category_flags(
-    keys: DataFrame, events: DataFrame, key: str, category: str, vocabulary: list[str]
+    keys: DataFrame, events: DataFrame, key: str, category: str, vocabulary: Column
 ) -> DataFrame:
     """One row per key and vocabulary category: 1 when ``events`` has that pair, else 0.
 
@@ -41,8 +30,8 @@ def category_flags(
     sets = category_sets(events, key, category)
     k = keys.select(key).distinct()
     joined = k.join(sets, key, "left")
-    vocab = F.array(*[F.lit(v) for v in vocabulary]) if vocabulary else F.array().cast("array<string>")
-    out = joined.select(key, F.explode(vocab).alias("category"), "categories")
+    out = joined.withColumn("_vocabulary", vocabulary).select(
+        key, F.explode("_vocabulary").alias("category"), "categories")
     return out.select(
         key,
         "category",

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow import presets
-from wardflow.operators.codes import MAX_VOCABULARY
 from wardflow.operators.sparsity import long_null_shares
 
 STAT_SUFFIX = {"mean_val": "mean", "max_val": "max", "min_val": "min", "stddev_val": "stddev", "count_val": "count"}
@@ -41,12 +40,9 @@ def block_null_shares(long: DataFrame, key: str = "icustay_id", max_null_share:
     return shares.withColumn("kept", F.col("null_share") <= F.lit(max_null_share))
 
 
-def kept_features(shares: DataFrame, limit: int = MAX_VOCABULARY) -> list[str]:
-    """Names of the kept features: the block's column list, bounded by ``limit``."""
-    names = [r[0] for r in shares.where("kept").select("feature").limit(limit + 1).collect()]
-    if len(names) > limit:
-        raise ValueError("too many feature columns")
-    return sorted(names)
+def kept_features(shares: DataFrame) -> list[str]:
+    """Sorted names of the kept features: the columns that the block would have as a wide table."""
+    return sorted(r[0] for r in shares.where("kept").select("feature").collect())
 
 
 def dense_rows(entities: DataFrame, features: list[str], long: DataFrame, key: str = "icustay_id") -> DataFrame:

@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from wardflow import presets
 from wardflow.functions.expressions import seeded_uniform
-from wardflow.operators.codes import MAX_VOCABULARY
 from wardflow.operators.folds import DEFAULT_SEED, seeded_rank
 from wardflow.operators.joins import salted_join
 from wardflow.operators.metrics import roc_auc
@@ -37,12 +36,9 @@ ZERO_FILLED_PREFIXES = ("PROCEDURE_", "ICD9_")
 ZERO_FILLED_SUFFIXES = ("_score", "_prob")
 
 
-def feature_names(master: DataFrame, col: str = "features", limit: int = MAX_VOCABULARY) -> list[str]:
+def feature_names(master: DataFrame, col: str = "features") -> list[str]:
     """Sorted distinct keys of the feature map: the design matrix's numeric columns."""
-    names = [r[0] for r in master.select(F.explode(F.map_keys(col)).alias("k")).distinct().limit(limit + 1).collect()]
-    if len(names) > limit:
-        raise ValueError("too many features")
-    return sorted(names)
+    return sorted(r[0] for r in master.select(F.explode(F.map_keys(col)).alias("k")).distinct().collect())
 
 
 def zero_filled(name: str) -> bool:
@@ -179,22 +175,12 @@ def as_training(df: DataFrame) -> DataFrame:
     return with_vector(df).withColumn("label_d", F.col("label").cast("double"))
 
 
-# Rows of a design matrix per partition when fitting.  Boosting runs several jobs
-# per tree, so a handful of tiny partitions costs more in task overhead than it
-# gains in parallelism; large tables still spread over many partitions.
-ROWS_PER_FIT_PARTITION = 200_000
+def for_fitting(df: DataFrame, id_col: str = "icustay_id") -> DataFrame:
+    """Training rows placed and sorted by id, so a fit does not depend on the order they came in.
 
-
-def for_fitting(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
-    """Training rows in partitions sized to the data: fewer by coalescing, more by repartitioning."""
-    n = df.count()
-    target = max(1, -(-n // rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    if target < current:
-        return df.coalesce(target)
-    if target > current:
-        return df.repartition(target)
-    return df
+    Adaptive execution sizes the partitions by their bytes.
+    """
+    return df.repartition(id_col).sortWithinPartitions(id_col)
 
 
 def run_parallel(tasks: Sequence[Callable[[], object]], workers: int = 4) -> list:

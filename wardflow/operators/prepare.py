@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.expressions import seeded_uniform
-from wardflow.operators.codes import distinct_values
 from wardflow.operators.joins import salted_join
 
 
@@ -83,20 +82,17 @@ def impute_categorical_by_fold(
     """Fill nulls with a seeded draw from the training folds' value distribution (not the mode).
 
     Training counts of fold ``k`` and value ``v`` are the value's total minus
-    its count in fold ``k``, over a (fold, value) grid built by expanding the
-    vocabulary per fold.  Running totals per fold form a small lookup array
+    its count in fold ``k``, over a (fold, value) grid built by repeating
+    the vocabulary for every fold.  Running totals per fold form a small lookup array
     (vocabulary size), and each null row takes the value whose range holds its
     seeded draw times the training total.  Draws depend only on the seed and
     the row id.
     """
-    vocab = distinct_values(df, value)
-    if not vocab:
-        return df
-    folds = df.select(fold).distinct()
-    grid = folds.select(fold, F.explode(F.array(*[F.lit(v) for v in vocab])).alias(value))
     counts = df.where(F.col(value).isNotNull()).groupBy(fold, value).agg(F.count(F.lit(1)).alias("_c"))
     totals = counts.groupBy(value).agg(F.sum("_c").alias("_t"))
-    train = (grid.join(counts, [fold, value], "left").join(totals, value, "inner")
+    folds = df.agg(F.collect_set(fold)).scalar()
+    grid = totals.withColumn("_folds", folds).select(value, "_t", F.explode("_folds").alias(fold))
+    train = (grid.join(counts, [fold, value], "left")
              .withColumn("_n", F.col("_t") - F.coalesce(F.col("_c"), F.lit(0))).where(F.col("_n") > 0))
     running = Window.partitionBy(fold).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     train = train.withColumn("_end", F.sum("_n").over(running))

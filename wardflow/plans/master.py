@@ -45,7 +45,7 @@ def severity_long(t: Tables) -> DataFrame:
 
 def procedure_long(t: Tables) -> DataFrame:
     proc = t.procedureevents.select("icustay_id", "ordercategoryname")
-    vocab = cd.distinct_values(proc, "ordercategoryname")
+    vocab = cd.vocabulary(proc, "ordercategoryname")
     flags = cd.category_flags(t.icustays, proc, "icustay_id", "ordercategoryname", vocab)
     return flags.select("icustay_id", F.concat(F.lit("PROCEDURE_"), "category").alias("feature"),
                         F.col("flag").cast("double").alias("value"))

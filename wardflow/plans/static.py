@@ -18,7 +18,7 @@ def procedure_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """0/1 flag per stay and procedure category: did the stay have any procedure of that category."""
     t = Tables(spark, data_dir)
     proc = t.procedureevents.select("icustay_id", "ordercategoryname")
-    vocab = codes.distinct_values(proc, "ordercategoryname")
+    vocab = codes.vocabulary(proc, "ordercategoryname")
     return codes.category_flags(t.icustays, proc, "icustay_id", "ordercategoryname", vocab)
 
 
@@ -176,8 +176,7 @@ FROM ({_UNPIVOT_SQL}) u WHERE value IS NOT NULL GROUP BY column_name, value
 def one_hot_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 0/1 indicator per adult stay, categorical column and vocabulary level."""
     rows = adult_categoricals(Tables(spark, data_dir))
-    levels = cat.vocabulary_levels(cat.category_vocabulary(rows))
-    return cat.one_hot_long(rows, "icustay_id", levels)
+    return cat.one_hot_long(rows, "icustay_id", cat.category_vocabulary(rows))
 
 
 ONE_HOT_CATEGORICALS_SQL = f"""

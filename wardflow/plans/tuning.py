@@ -336,12 +336,12 @@ def compare_models(
     """Weighted lasso and tuned boosted trees on the same quota folds; both prediction sets kept.
 
     Insurance, religion, language, marital status and ethnicity are left out;
-    gender is a factor coded from 1.  Writes both prediction sets, the fitted
+    other categoricals are one-hot.  Writes both prediction sets, the fitted
     models and the chosen settings per fold.
     """
     outcomes = presets.OUTCOME_LABELS if outcomes is None else outcomes
     splits, _ = prepare_outer(master, outcomes, k, seed, folds="quota", excluded=presets.COMPARISON_EXCLUDED,
-                              factor_cols=("gender",), impute_categories=False)
+                              impute_categories=False)
     lasso_preds, lasso_fits = lasso_cv(spark, splits, n_penalties, k_lasso, seed, workers)
     search = staged_round_search(spark, splits, depths, rounds, [0.1], k_inner, seed, workers)
     tree_fits = refit_trees(splits, search, seed, workers)
@@ -386,7 +386,7 @@ def staged_round_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def lasso_cv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted lasso per outcome and outer quota fold, 100 penalties, 10 inner folds, one-SE rule."""
     splits, _ = prepare_outer(_master(spark, data_dir), presets.OUTCOME_LABELS, 5, folds="quota",
-                              excluded=presets.COMPARISON_EXCLUDED, factor_cols=("gender",), impute_categories=False)
+                              excluded=presets.COMPARISON_EXCLUDED, impute_categories=False)
     preds, _ = lasso_cv(spark, splits)
     return preds
 
