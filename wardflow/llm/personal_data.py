@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -49,7 +49,7 @@ _SPELLED = {name: str(k) for names in _DIGITS for k, name in enumerate(names.spl
 _NAME = "(?:" + "|".join(sorted(_SPELLED, key=len, reverse=True)) + ")"
 #: Spelled digits in a row that are read as a number.
 _NUMBER = re.compile(rf"(?<!\w)(?:(?:plus|\+)[\s-]*)?{_NAME}(?:[\s,.-]+{_NAME}){{6,}}(?!\w)", re.I)
-_BRACKETED = re.compile(r"\s*[(\[{<]\s*(at|dot)\s*[)\]}>]\s*", re.I)
+_BRACKETED = re.compile(r"(?:(?<!\s)\s++)?[(\[{<]\s*(at|dot)\s*[)\]}>]\s*", re.I)
 _SPOKEN = re.compile(
     r"(?<![\w.%+-])[A-Za-z0-9_%+-]+(?:(?:\.| dot )[A-Za-z0-9_%+-]+)*( at )[A-Za-z0-9-]+(?:(?:\.| dot )[A-Za-z0-9-]+)*( dot )[A-Za-z0-9-]{2,}(?![\w-])",
     re.I)
@@ -123,18 +123,27 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
     return clear
 
 
+def _overlaps(start: int, end: int, starts: list[int], ends: list[int]) -> bool:
+    """Whether a span shares a character with one of the separate spans that ``starts`` and ``ends`` list in order."""
+    k = bisect_left(starts, end) - 1
+    return k >= 0 and ends[k] > start
+
+
 def hidden_spans(text: str) -> list[Span]:
     """Personal data that shows only once disguises are undone, as spans of the source text."""
     pieces = _rewrites(text)
     if not pieces:
         return []
-    out, begins, sources, done, length = [], [], [], 0, 0
+    out, begins, sources, numbers, done, length = [], [], [], [], 0, 0
     for start, end, plain in pieces:
         for a, b, part, copied in ((done, start, text[done:start], True), (start, end, plain, False)):
             if part:
                 begins.append(length)
                 sources.append((a, b, copied))
                 out.append(part)
+                # A number spelled out digit by digit, without a country prefix, is taken for a phone number.
+                if not copied and part.isdigit() and 10 <= len(part) <= 13:
+                    numbers.append((length, 3, length + len(part)))
                 length += len(part)
         done = end
     begins.append(length)
@@ -147,15 +156,9 @@ def hidden_spans(text: str) -> list[Span]:
         a, b, copied = sources[k]
         return a + at - begins[k] if copied else (b if end else a)
 
-    found = plain_spans(rewritten)
-    for start, end, plain in pieces:
-        # A number spelled out digit by digit, without a country prefix, is taken for a phone number.
-        if plain.isdigit() and 10 <= len(plain) <= 13:
-            at = begins[[s[:2] for s in sources].index((start, end))]
-            found.append((at, 3, at + len(plain)))
-    touched = [(a, b) for a, b, _ in pieces]
-    spans = {(source(a, False), kind, source(b, True)) for a, kind, b in found}
-    return sorted(s for s in spans if any(a < s[2] and s[0] < b for a, b in touched))
+    starts, ends = [p[0] for p in pieces], [p[1] for p in pieces]
+    spans = {(source(a, False), kind, source(b, True)) for a, kind, b in plain_spans(rewritten) + numbers}
+    return sorted(s for s in spans if _overlaps(s[0], s[2], starts, ends))
 
 
 def _is_disguised(text: str) -> bool:
@@ -171,7 +174,8 @@ def personal_data(text: str) -> tuple[list[Span], list[Span]]:
     plain = plain_spans(text)
     if not _is_disguised(text):
         return plain, plain
-    more = [s for s in hidden_spans(text) if not any(s[1] == p[1] and s[0] < p[2] and p[0] < s[2] for p in plain)]
+    known = [([p[0] for p in plain if p[1] == kind], [p[2] for p in plain if p[1] == kind]) for kind in range(len(KINDS))]
+    more = [s for s in hidden_spans(text) if not _overlaps(s[0], s[2], *known[s[1]])]
     return plain, sorted(plain + more)
 
 
