@@ -18,6 +18,7 @@ concurrently from a thread pool.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -47,11 +48,10 @@ def zero_filled(name: str) -> bool:
 
 def feature_array(names: Sequence[str], col: str = "features"):
     """Dense array of the map's values in ``names`` order; absent zero-meaning entries become 0."""
-    vals = []
-    for n in names:
-        v = F.element_at(F.col(col), F.lit(n))
-        vals.append(F.coalesce(v, F.lit(0.0)) if zero_filled(n) else v)
-    return F.array(*vals) if vals else F.array().cast("array<double>")
+    entries = [{"name": n, "absent": 0.0 if zero_filled(n) else None} for n in names]
+    # One literal for all names: an expression for each would grow generated code beyond what can be compiled.
+    table = F.from_json(F.lit(json.dumps(entries)), "array<struct<name string, absent double>>")
+    return F.transform(table, lambda e: F.coalesce(F.element_at(F.col(col), e["name"]), e["absent"]))
 
 
 def encode(

@@ -35,12 +35,14 @@ def lab_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab_sparse_columns_frame(Tables(spark, data_dir))
 
 
-def lab_features_frame(t: Tables) -> DataFrame:
+def lab_features_frame(t: Tables, learn_from: DataFrame | None = None) -> DataFrame:
+    """Lab features of every stay; ``learn_from`` names the stays that decide which ones are too sparse (all by default)."""
     a, b = lab_blocks(t)
     a = a.cache()
     b = b.cache()
-    keep_a = fb.kept_features(fb.block_null_shares(a))
-    keep_b = fb.kept_features(fb.block_null_shares(b))
+    seen_a, seen_b = (a, b) if learn_from is None else (x.join(learn_from, "icustay_id", "left_semi") for x in (a, b))
+    keep_a = fb.kept_features(fb.block_null_shares(seen_a))
+    keep_b = fb.kept_features(fb.block_null_shares(seen_b))
     stays = a.select("icustay_id").distinct().join(b.select("icustay_id").distinct(), "icustay_id", "inner")
     return fb.dense_rows(stays, keep_a, a).unionByName(fb.dense_rows(stays, keep_b, b))
 
@@ -206,14 +208,14 @@ CHART_FEATURE_NAMES = [f"{c}_{s}" for c in presets.CONCEPT_ITEMS for s in preset
     f"{c}_{presets.LATEST_SUFFIX}" for c in presets.LATEST_CONCEPTS]
 
 
-def event_features_frame(spark: SparkSession, t: Tables, how: str = "left") -> DataFrame:
+def event_features_frame(spark: SparkSession, t: Tables, how: str = "left", learn_from: DataFrame | None = None) -> DataFrame:
     """Lab features with the vital-sign features attached.
 
     ``how='left'`` keeps stays with lab features only (a stay with vital signs
     but no labs loses them, as in the published features); ``how='full'`` also
-    keeps stays that only have vital signs.
+    keeps stays that only have vital signs.  ``learn_from`` is that of ``lab_features_frame``.
     """
-    labs = lab_features_frame(t)
+    labs = lab_features_frame(t, learn_from)
     charts = chart_concept_features_frame(spark, t.chartevents)
     stays = labs.select("icustay_id").distinct()
     if how == "full":

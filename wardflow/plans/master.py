@@ -36,9 +36,11 @@ MASTER_COLUMNS = [
 ]
 
 
-def severity_long(t: Tables) -> DataFrame:
-    wide = sv.severity_features(t.severity_scores)
-    cols = [c for c in wide.columns if c != "icustay_id"]
+def severity_long(t: Tables, learn_from: DataFrame | None = None) -> DataFrame:
+    scores = t.severity_scores
+    seen = scores if learn_from is None else scores.join(learn_from, "icustay_id", "left_semi")
+    cols = [c for c in sv.severity_features(seen).columns if c != "icustay_id"]
+    wide = sv.severity_features(scores, prune=False)
     return wide.select("icustay_id", *[F.col(c).cast("double").alias(c) for c in cols]).unpivot(
         ["icustay_id"], cols, "feature", "value")
 
@@ -59,14 +61,15 @@ def code_long(t: Tables) -> DataFrame:
         F.col("n_codes").cast("double").alias("value"))
 
 
-def master_table_frame(spark: SparkSession, t: Tables) -> DataFrame:
+def master_table_frame(spark: SparkSession, t: Tables, learn_from: DataFrame | None = None) -> DataFrame:
+    """One row per adult stay; the stays in ``learn_from`` (all by default) decide which features are too sparse."""
     static = static_stay_features_frame(t).drop("procedure_categories", "icd9_codes")
     closed = st.closed_stays(t.icustays).select("icustay_id", "subject_id", "hadm_id", "intime", "outtime")
     los = st.length_of_stay(closed).select("icustay_id", "log_los", "is_short_los")
     labels = st.readmission_labels(closed).select("icustay_id", "time_to_readmission", *st.LABEL_COLUMNS)
     blocks = (
-        ft.event_features_frame(spark, t)
-        .unionByName(severity_long(t))
+        ft.event_features_frame(spark, t, learn_from=learn_from)
+        .unionByName(severity_long(t, learn_from))
         .unionByName(procedure_long(t))
         .unionByName(code_long(t))
     )
