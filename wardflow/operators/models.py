@@ -202,6 +202,8 @@ def split_category_fill(
 ) -> DataFrame:
     """Fill nulls of ``col`` in every split by a seeded draw from that split's training rows.
 
+    A value that none of these training rows has becomes null, so it sets no indicator.
+
     Training counts of split ``k`` are the counts over all folds minus fold ``k``
     (from ``rows``, one row per stay and group); their running totals form one
     small lookup array per (group, split), so train and test rows of a split
@@ -219,7 +221,8 @@ def split_category_fill(
     j = salted_join(splits, lookup, [*by, split_fold], "left")
     target = seeded_uniform(seed, id_col, F.lit(col)) * F.col("_total")
     pick = F.element_at(F.filter("_lookup", lambda e: e["_end"] > target), 1)["value"]
-    return j.withColumn(col, F.coalesce(F.col(col), F.when(F.col("_total") > 0, pick))).drop("_lookup", "_total")
+    known = F.exists("_lookup", lambda e: e["value"] == F.col(col))
+    return j.withColumn(col, F.when(F.col(col).isNull(), pick).when(known, F.col(col))).drop("_lookup", "_total")
 
 
 def append_indicators(df: DataFrame, levels: dict[str, list[str]], x: str = "x") -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow import presets
+from wardflow.config import fresh_path
 from wardflow.operators import categorical as cat
 from wardflow.operators import models as md
 from wardflow.operators import ranking as rk
@@ -34,6 +35,7 @@ from wardflow.operators.metrics import roc_auc
 from wardflow.sources.store import write_table
 
 CHUNK = 25
+ONE_OUTCOME = {"30days": "r30days"}
 
 
 def prepare_outer(
@@ -359,6 +361,32 @@ def compare_models(
         "outcome", "model", "icustay_id", "fold", "probability", "label")
 
 
+# ------------------------------------------------------------ the 30-day outcome with small grids
+
+def _recurrence_run(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """Nested cross-validation of trees of depth 2 or 3, 10 or 20 of them: its predictions and its folder."""
+    path = fresh_path(spark, "runs", "recurrence_trees")
+    found = nested_cv_boosted_trees(spark, _master(spark, data_dir), path, ONE_OUTCOME, depths=(2, 3), trees=(10, 20), rates=(0.1,))
+    return found, path
+
+
+def recurrence_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out probability of a return within 30 days, from boosted trees tuned inside each fold."""
+    return _recurrence_run(spark, data_dir)[0]
+
+
+def recurrence_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every feature that the tuned trees of each fold use; a fold's importances sum to 1."""
+    return spark.read.parquet(f"{_recurrence_run(spark, data_dir)[1]}/importances")
+
+
+def recurrence_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted lasso (5 penalties) and boosted trees (depth 2, 10 or 20 rounds) on the same folds, 30-day outcome."""
+    path = fresh_path(spark, "runs", "recurrence_comparison")
+    return compare_models(spark, _master(spark, data_dir), path, ONE_OUTCOME, n_penalties=5, k_lasso=3, depths=(2,),
+                          rounds=(10, 20), k_inner=2)
+
+
 # ------------------------------------------------------------ jobs with the published grids
 #
 # These run the full published settings over the whole master table.  With
