@@ -217,3 +217,10 @@ def test_main_text_of_pages(spark):
 def test_components_of_a_path(spark):
     links = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {(r.id, r.root) for r in near_duplicates.components(links).collect()} == {(k, 0) for k in range(40)}
+
+
+def test_long_disguised_text():
+    # Made up for the test: many lookalike letters and a long gap before one disguised address.
+    text = "ο " * 100_000 + " " * 100_000 + "jane (at) example (dot) com"
+    plain, every = personal_data.personal_data(text)
+    assert plain == [] and every == [(300_000, 0, len(text))]
