@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,6 +188,19 @@ def test_licences_by_patience_alignment(spark):
     assert {(r.doc_id, r.license) for r in got} == {(0, "Apache-2.0"), (4, "CC-BY-NC-4.0")}
 
 
+def test_every_copy_of_a_licence_notice():
+    notices = licenses.Notices(licenses.NOTICES)
+    mit = next(t for n, t in licenses.NOTICES if n == "MIT" and len(t) > 100)
+    apache, some = "Licensed under the Apache License, Version 2.0.", " ".join(prose(41, 30))
+    size = len(re.findall(r"\w+", mit))
+    for between in ("", "Copyright of another part", some):
+        text = f"{some} {between.join([f' {mit} '] * 4)} {some} {apache}\n{apache}\n{apache} {some}"
+        got = sorted(notices.find(pa.array([text])), key=lambda found: found[2])
+        assert [(name, end - start) for _, name, start, end, _ in got] == [("MIT", size)] * 4 + [("Apache-2.0", 8)] * 3
+    edited = mit.replace("restriction", "any limit at all").replace("Software", "Program", 3)
+    assert [found[1] for found in notices.find(pa.array([f"{some} {edited} {edited} {mit} {some}"]))] == ["MIT"] * 3
+
+
 def test_archives_round_trip(spark, tmp_path):
     """Payloads that quote a whole record, or only its begin mark."""
     quoted = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"

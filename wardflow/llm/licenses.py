@@ -1,7 +1,7 @@
 """Licence notices in documents, measured by patience alignment.
 
-Word triples shared with a notice mark the regions worth aligning.  Region and notice are
-aligned by patience: words that occur once in both are anchors, the longest sequence of
+Word triples shared with a notice are chained in the order of the notice; each chain is one
+copy of it.  Copy and notice are aligned by patience: words that occur once in both are anchors, the longest sequence of
 anchors in the same order is kept, and the gaps between them are aligned in the same way.
 The share of the notice's words that find a partner is its coverage.
 """
@@ -23,6 +23,8 @@ from wardflow.llm.license_texts import NOTICES
 COVERAGE = 0.8
 #: Words of the runs that lead to a notice.
 LEAD = 3
+#: What a chain loses, in words, for each word put in or left out between two of its runs.
+SHIFT = 0.1
 
 # Letters and digits in lower case; other ASCII characters part words.  Bytes beyond ASCII stay.
 _FOLD = np.array([ord(chr(b).lower()) if b > 127 or chr(b).isalnum() else 0x20 for b in range(128)] + [*range(128, 256)], np.uint8)
@@ -77,6 +79,38 @@ def _longest_rising(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
+def _copies(runs: list[tuple[int, int, int]], length: int) -> list[tuple[int, int, int, int]]:
+    """Copies of a notice of ``length`` words, from runs (place in text, place in notice, words) ordered by place.
+
+    Runs are chained while they go on in the notice; where it begins again, another chain begins.
+    Returns the begin in text and notice and the end in text and notice of each chain.
+    """
+    score: list[float] = []
+    before: list[int] = []
+    for k, (place, own, n) in enumerate(runs):
+        best, last = float(n), -1
+        for j in range(k - 1, -1, -1):
+            place_j, own_j, n_j = runs[j]
+            if place - place_j > 2 * length:
+                break
+            new = n - max(0, own_j + n_j - own, place_j + n_j - place)
+            if own_j < own and new > 0:
+                total = score[j] + new - SHIFT * abs(place - own - place_j + own_j)
+                if total > best:
+                    best, last = total, j
+        score.append(best)
+        before.append(last)
+    used, found = [False] * len(runs), []
+    for end in sorted(range(len(runs)), key=lambda k: -score[k]):
+        if used[end]:
+            continue
+        k = end
+        while k >= 0 and not used[k]:
+            used[k], first, k = True, k, before[k]
+        found.append((*runs[first][:2], runs[end][0] + runs[end][2], runs[end][1] + runs[end][2]))
+    return found
+
+
 class Notices:
     """Licence notices as word hashes, with an index of their word triples."""
 
@@ -84,28 +118,46 @@ class Notices:
         hashes, first = _words(pa.array([text for _, text in notices], pa.string()))
         self.names = [name for name, _ in notices]
         self.words = [hashes[a:b].tolist() for a, b in zip(first, first[1:])]
-        lead, _, owner = words.window_hashes(hashes, first, LEAD)
+        lead, start, owner = words.window_hashes(hashes, first, LEAD)
+        # The first place of each triple in each notice, ordered by triple.
+        order = np.lexsort((start, owner, lead))
+        lead, start, owner = lead[order], start[order], owner[order]
+        new = np.r_[True, (lead[1:] != lead[:-1]) | (owner[1:] != owner[:-1])][: len(lead)]
+        lead, self.owner, self.place = lead[new], owner[new], (start - first[owner])[new]
         self.leads = words.HashSet(lead)
-        self.owners = [np.unique(owner[lead == key]).tolist() for key in self.leads.keys]
+        self.begin = np.r_[np.searchsorted(lead, self.leads.keys), len(lead)]
+
+    def _runs(self, hashes: np.ndarray, first: np.ndarray):
+        """Runs of words that texts share with notices: (row, notice) and its runs, ordered by place."""
+        lead, start, row = words.window_hashes(hashes, first, LEAD)
+        at, key = self.leads.find(lead)
+        n = self.begin[key + 1] - self.begin[key]
+        entry = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n) + np.repeat(self.begin[key], n)
+        row, place, notice, own = np.repeat(row[at], n), np.repeat(start[at], n), self.owner[entry], self.place[entry]
+        order = np.lexsort((place, place - own, notice, row))
+        row, place, notice, own = row[order], place[order], notice[order], own[order]
+        new = np.ones(len(row), bool)
+        new[1:] = (np.diff(row) != 0) | (np.diff(notice) != 0) | (np.diff(place - own) != 0) | (np.diff(place) > LEAD)
+        begin = np.flatnonzero(new)
+        end = np.r_[begin[1:], len(row)][: len(begin)] - 1
+        groups: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+        for r, k, p, q, size in zip(*(x.tolist() for x in (row[begin], notice[begin], place[begin], own[begin], place[end] - place[begin] + LEAD))):
+            groups.setdefault((r, k), []).append((p, q, size))
+        return [(key, sorted(runs)) for key, runs in groups.items()]
 
     def find(self, text: pa.Array, coverage: float = COVERAGE):
         """Notices in texts: row, licence, first word, end word and coverage; the best one where several overlap."""
         hashes, first = _words(text)
-        lead, start, row = words.window_hashes(hashes, first, LEAD)
-        at, key = self.leads.find(lead)
-        regions: dict[tuple[int, int], list[list[int]]] = {}
-        for r, place, k in zip(row[at].tolist(), start[at].tolist(), key.tolist()):
-            for notice in self.owners[k]:
-                own = regions.setdefault((r, notice), [])
-                if own and place - own[-1][1] <= len(self.words[notice]):
-                    own[-1][1] = place
-                else:
-                    own.append([place, place])
         found = []
-        for (r, notice), places in regions.items():
+        for (r, notice), runs in self._runs(hashes, first):
             target = self.words[notice]
-            for a, b in places:
-                a, b = max(first[r], a - len(target)), min(first[r + 1], b + LEAD + len(target))
+            if first[r + 1] - first[r] < coverage * len(target):
+                continue
+            for a, own_a, b, own_b in _copies(runs, len(target)):
+                # Room for edited words before the first and after the last run.
+                a, b = max(first[r], a - 2 * own_a), min(first[r + 1], b + 2 * (len(target) - own_b))
+                if b - a < coverage * len(target):
+                    continue
                 pairs = align(hashes[a:b].tolist(), target)
                 if len(pairs) >= coverage * len(target):
                     found.append((r, -len(pairs), -len(pairs) / len(target), int(a + pairs[0][0] - first[r]), int(a + pairs[-1][0] + 1 - first[r]), notice))
