@@ -201,6 +201,11 @@ def test_every_copy_of_a_licence_notice():
     assert [found[1] for found in notices.find(pa.array([f"{some} {edited} {edited} {mit} {some}"]))] == ["MIT"] * 3
 
 
+def test_a_notice_inside_each_of_many_longer_ones():
+    found = licenses.Notices(licenses.NOTICES).find(pa.array(["Licensed under CC BY-SA 4.0.\n" * 120]))
+    assert [name for _, name, *_ in found] == ["CC-BY-SA-4.0"] * 120
+
+
 def test_archives_round_trip(spark, tmp_path):
     """Payloads that quote a whole record, or only its begin mark."""
     quoted = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"

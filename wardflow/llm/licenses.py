@@ -8,7 +8,7 @@ The share of the notice's words that find a partner is its coverage.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, insort
 from collections import Counter
 
 import numpy as np
@@ -162,8 +162,12 @@ class Notices:
                 if len(pairs) >= coverage * len(target):
                     found.append((r, -len(pairs), -len(pairs) / len(target), int(a + pairs[0][0] - first[r]), int(a + pairs[-1][0] + 1 - first[r]), notice))
         clear: list[tuple[int, str, int, int, float]] = []
+        taken: dict[int, list[tuple[int, int]]] = {}
         for r, _, share, a, b, notice in sorted(found):
-            if not any(x[0] == r and a < x[3] and x[2] < b for x in reversed(clear[-50:])):
+            own = taken.setdefault(r, [])
+            k = bisect_left(own, (b,)) - 1
+            if k < 0 or own[k][1] <= a:
+                insort(own, (a, b))
                 clear.append((r, self.names[notice], a, b, -share))
         return clear
 
