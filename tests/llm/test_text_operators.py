@@ -206,6 +206,24 @@ def test_a_notice_inside_each_of_many_longer_ones():
     assert [name for _, name, *_ in found] == ["CC-BY-SA-4.0"] * 120
 
 
+def test_related_licences_keep_their_names():
+    notices = licenses.Notices([*licenses.NOTICES, *licenses.full_texts()])
+    header = """This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} Public License
+        as published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version."""
+    end = next(text for name, text in licenses.NOTICES if name == "GPL-2.0-or-later" and len(text) > 200).split("later version}.")[1]
+    wanted = {
+        "Released under the BSD License": [], "Released under the BSD 3-Clause License": ["BSD-3-Clause"],
+        "Licensed under CC BY-NC-ND 4.0": ["CC-BY-NC-ND-4.0"], "Licensed under CC BY 3.0": ["CC-BY-3.0"],
+        "licensed under the GNU General Public License, version 2 or later": ["GPL-2.0-or-later"],
+        header.format("program", "General", "2") + end: ["GPL-2.0-or-later"],
+        header.format("library", "Lesser General", "2.1") + end.replace("GNU", "GNU Lesser"): ["LGPL-2.1-or-later"],
+        header.format("program", "Affero General", "3") + end.replace("GNU", "GNU Affero"): ["AGPL-3.0-or-later"],
+    } | {text: [name] for name, text in licenses.full_texts()}
+    for text, names in wanted.items():
+        found = notices.find(pa.array([f"{' '.join(prose(51, 20))} {text} {' '.join(prose(52, 20))}"]))
+        assert [name for _, name, *_ in found] == names, text[:200]
+
+
 def test_archives_round_trip(spark, tmp_path):
     """Payloads that quote a whole record, or only its begin mark."""
     quoted = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"

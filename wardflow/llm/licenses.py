@@ -8,6 +8,7 @@ The share of the notice's words that find a partner is its coverage.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, insort
 from collections import Counter
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm import words
-from wardflow.llm.license_texts import NOTICES
+from wardflow.llm.license_texts import NOTICES, full_texts
 
 #: Least share of a notice's words that a document must hold in order.
 COVERAGE = 0.8
@@ -37,6 +38,13 @@ def _words(text: pa.Array):
     return words.word_hashes(data, starts, ends), first
 
 
+def _exact(text: str) -> list[tuple[int, int]]:
+    """First and end word of the parts of a notice that stand in braces."""
+    parts = re.split(r"[{}]", text)
+    ends = np.cumsum(np.diff(_words(pa.array(parts, pa.string()))[1])).tolist()
+    return [(ends[k - 1], ends[k]) for k in range(1, len(parts) - 1, 2)]
+
+
 def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Patience alignment of two word sequences: places of equal words, ascending in both."""
     pairs: list[tuple[int, int]] = []
@@ -79,11 +87,11 @@ def _longest_rising(anchors: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def _copies(runs: list[tuple[int, int, int]], length: int) -> list[tuple[int, int, int, int]]:
+def _copies(runs: list[tuple[int, int, int]], length: int, least: float) -> list[tuple[int, int, int, int]]:
     """Copies of a notice of ``length`` words, from runs (place in text, place in notice, words) ordered by place.
 
     Runs are chained while they go on in the notice; where it begins again, another chain begins.
-    Returns the begin in text and notice and the end in text and notice of each chain.
+    Returns the begin in text and notice and the end in text and notice of each chain that holds ``least`` words.
     """
     score: list[float] = []
     before: list[int] = []
@@ -107,7 +115,8 @@ def _copies(runs: list[tuple[int, int, int]], length: int) -> list[tuple[int, in
         k = end
         while k >= 0 and not used[k]:
             used[k], first, k = True, k, before[k]
-        found.append((*runs[first][:2], runs[end][0] + runs[end][2], runs[end][1] + runs[end][2]))
+        if score[end] - (score[k] if k >= 0 else 0) >= least:
+            found.append((*runs[first][:2], runs[end][0] + runs[end][2], runs[end][1] + runs[end][2]))
     return found
 
 
@@ -118,6 +127,7 @@ class Notices:
         hashes, first = _words(pa.array([text for _, text in notices], pa.string()))
         self.names = [name for name, _ in notices]
         self.words = [hashes[a:b].tolist() for a, b in zip(first, first[1:])]
+        self.exact = [_exact(text) for _, text in notices]
         lead, start, owner = words.window_hashes(hashes, first, LEAD)
         # The first place of each triple in each notice, ordered by triple.
         order = np.lexsort((start, owner, lead))
@@ -145,6 +155,12 @@ class Notices:
             groups.setdefault((r, k), []).append((p, q, size))
         return [(key, sorted(runs)) for key, runs in groups.items()]
 
+    def _is_exact(self, own: list[int], notice: int, pairs: list[tuple[int, int]]) -> bool:
+        """Whether the parts of a notice that tell it from others stand in a text word for word."""
+        target = self.words[notice]
+        return all(any(x <= q < y and p >= q - x and own[p - q + x : p - q + y] == target[x:y] for p, q in pairs)
+                   for x, y in self.exact[notice])
+
     def find(self, text: pa.Array, coverage: float = COVERAGE):
         """Notices in texts: row, licence, first word, end word and coverage; the best one where several overlap."""
         hashes, first = _words(text)
@@ -153,13 +169,18 @@ class Notices:
             target = self.words[notice]
             if first[r + 1] - first[r] < coverage * len(target):
                 continue
-            for a, own_a, b, own_b in _copies(runs, len(target)):
+            # Each lost word parts runs and can take two neighbours with it, which leaves 3 * coverage - 2 of the
+            # notice in runs; a quarter of that leaves room for words put in.
+            for a, own_a, b, own_b in _copies(runs, len(target), (3 * coverage - 2) * len(target) / 4):
                 # Room for edited words before the first and after the last run.
                 a, b = max(first[r], a - 2 * own_a), min(first[r + 1], b + 2 * (len(target) - own_b))
                 if b - a < coverage * len(target):
                     continue
-                pairs = align(hashes[a:b].tolist(), target)
-                if len(pairs) >= coverage * len(target):
+                own = hashes[a:b].tolist()
+                if not all(target[x] in own for x, _ in self.exact[notice]):
+                    continue
+                pairs = align(own, target)
+                if len(pairs) >= coverage * len(target) and self._is_exact(own, notice, pairs):
                     found.append((r, -len(pairs), -len(pairs) / len(target), int(a + pairs[0][0] - first[r]), int(a + pairs[-1][0] + 1 - first[r]), notice))
         clear: list[tuple[int, str, int, int, float]] = []
         taken: dict[int, list[tuple[int, int]]] = {}
@@ -178,9 +199,9 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
 
     Words are runs of letters and digits, counted from 0, end exclusive; case and punctuation do not
     matter.  Documents without a notice, null and empty texts give no row.  ``notices`` holds pairs
-    of name and text; each text needs at least three words.
+    of name and text; each text needs at least three words, and those in braces must be met exactly.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Notices(notices or NOTICES))
+    shared = docs.sparkSession.sparkContext.broadcast(Notices(notices or [*NOTICES, *full_texts()]))
 
     def emit(batches):
         for batch in words.slices(batches, "text"):
