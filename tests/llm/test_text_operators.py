@@ -180,6 +180,17 @@ def test_benchmark_passages_survive_edits(spark):
     assert set(got) == {0, 1} and (got[0].start, got[0].end) == (len(words) + 1, len(words) + 1 + len(item))
 
 
+def test_every_quote_of_a_benchmark_text():
+    item, around = " ".join(prose(23, 80)), " ".join(prose(24, 30))
+    pieces = decontaminate.Pieces.of([5], [item])
+    quotes = [f"{around} {item[k : k + 75]} {around}" for k in range(len(item) - 74)]
+    assert {found[0] for found in decontaminate._matches(pieces, pa.array(quotes))} == set(range(len(quotes)))
+    eight = [word * 2 for word in re.findall("....", "".join(prose(25, 20)))[:11]]
+    pieces = decontaminate.Pieces.of([5], [" ".join(eight)])
+    replaced = [" ".join([around, *eight[:k], "zyxwvuts", *eight[k + 1 :], around]) for k in range(11)]
+    assert {found[0] for found in decontaminate._matches(pieces, pa.array([*replaced, around]))} == set(range(11))
+
+
 def test_licences_by_patience_alignment(spark):
     assert licenses.align([1, 2, 9, 3, 4, 4], [1, 2, 3, 8, 4, 4]) == [(0, 0), (1, 1), (3, 2), (4, 4), (5, 5)]
     apache = next(t for n, t in licenses.NOTICES if n == "Apache-2.0" and len(t) > 100)

@@ -1,9 +1,10 @@
 """Benchmark passages in documents, found by q-gram counting and verified by alignment.
 
-Benchmark texts are cut into overlapping pieces.  A place that matches a piece of m
-characters with at most k edits keeps at least m - q + 1 - k * q of its q-grams, and these
-lie on diagonals (position in the document minus position in the piece) no more than k
-apart.  Shared q-grams are therefore counted in overlapping bands of diagonals; bands that
+Benchmark texts are cut into overlapping pieces, so close that every quote of some length
+holds a whole one.  A place that matches a piece of m characters with at most k edits keeps at
+least m - q + 1 - k * q of its q-grams; a replaced word of w letters costs only w + q - 1.
+These lie on diagonals (position in the document minus position in the piece) no more apart
+than the edits.  Shared q-grams are therefore counted in overlapping bands of diagonals; bands that
 reach the bound are aligned with the piece inside their band.
 
 The benchmark is held by every task, in blocks of bounded size; a larger benchmark takes
@@ -22,12 +23,14 @@ from pyspark.sql import functions as F
 
 from wardflow.llm import words
 
-#: Characters of a q-gram and of a piece, and edits allowed in a piece.
-GRAM, PIECE, EDITS = 12, 100, 5
+#: Characters of a q-gram and of a piece, and from one piece to the next.
+GRAM, PIECE, STRIDE = 10, 60, 10
+#: Edits that may lie anywhere in a piece, and edits in all, which leave room for a replaced word.
+SCATTERED, EDITS = 4, 10
 #: Benchmark texts with fewer characters are too short to prove a leak.
 SHORTEST = 25
 #: Benchmark characters in one pass over the documents.
-BLOCK_CHARACTERS = 4_000_000
+BLOCK_CHARACTERS = 1_500_000
 
 
 def symbols(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,7 +82,7 @@ class Pieces:
             if len(text) and text[-1] == 0x20:
                 text = text[:-1]
             if len(text) >= SHORTEST:
-                for start in [*range(0, len(text) - PIECE, PIECE // 2), max(0, len(text) - PIECE)]:
+                for start in [*range(0, len(text) - PIECE, STRIDE), max(0, len(text) - PIECE)]:
                     owner.append(item)
                     parts.append(text[start : start + PIECE])
         found = [grams(p) for p in parts]
@@ -94,10 +97,15 @@ class Pieces:
                    np.repeat(np.arange(len(parts)), [len(f) for f in found])[order],
                    np.concatenate([np.arange(len(f)) for f in found])[order] if found else order)
 
+    @property
+    def least(self) -> np.ndarray:
+        """Shared q-grams that scattered edits, in proportion to a piece's length, leave at least."""
+        return self.length - GRAM + 1 - self.length * SCATTERED // PIECE * GRAM
+
     @property
     def edits(self) -> np.ndarray:
-        """Edits allowed in each piece: in proportion to its length, and few enough to leave a shared q-gram."""
-        return np.minimum(self.length * EDITS // PIECE, (self.length - GRAM) // GRAM)
+        """Edits allowed in each piece; texts shorter than a piece must be met more closely."""
+        return np.where(self.length < PIECE, self.length * SCATTERED // PIECE, EDITS)
 
 
 def _align(pieces: Pieces, piece: np.ndarray, text: np.ndarray, low: np.ndarray, width: int):
@@ -138,7 +146,7 @@ def _matches(pieces: Pieces, text: pa.Array):
     band = np.r_[diagonal // EDITS, diagonal // EDITS - 1]
     keys, counts = np.unique(np.r_[piece, piece].astype(np.int64) << 40 | np.maximum(band, 0), return_counts=True)
     piece = keys >> 40
-    enough = counts >= np.maximum(pieces.length[piece] - GRAM + 1 - pieces.edits[piece] * GRAM, 1)
+    enough = counts >= pieces.least[piece]
     piece, low = piece[enough], (keys[enough] & (1 << 40) - 1) * EDITS - PIECE
     edits, end = _align(pieces, piece, symbol, low, 2 * EDITS + 1) if len(piece) else (piece, piece)
     good = edits <= pieces.edits[piece]
@@ -160,8 +168,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
 
     Returns the id column as it is, item_id, start and end (code points, end exclusive) and the most
     edits in one piece; documents without a match give no row.  Case and the amount of white space
-    do not matter.  A passage of 150 characters is always found if 95 in 100 are kept evenly; null
-    texts, null item ids and benchmark texts under 25 characters match nothing.
+    do not matter.  A quote of 69 characters is always found, also with up to four edits or one replaced
+    word of ten letters; its ends may be off by the edits allowed.  Null texts, null item ids and benchmark texts under 25 characters match nothing.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id is not null and text is not null")
