@@ -267,6 +267,15 @@ def test_components_of_a_path(spark):
     assert {(r.id, r.root) for r in near_duplicates.components(links).collect()} == {(k, 0) for k in range(40)}
 
 
+def test_digits_of_every_script():
+    every = [chr(c) for c in range(0x80, 0x110000)]
+    assert personal_data._FOREIGN.findall("".join(every)) == [c for c in every if personal_data._plain_letter(c) != c]
+    # An invented number in Bengali, Thai, Tamil and mathematical digits.
+    for zero in "০๐௦𝟎":
+        number = "+" + "".join(chr(ord(zero) + int(d)) for d in "4915550134567")
+        assert personal_data.personal_data(f"Call {number} now")[1] == [(5, 3, 5 + len(number))]
+
+
 def test_long_disguised_text():
     # Made up for the test: many lookalike letters and a long gap before one disguised address.
     text = "ο " * 100_000 + " " * 100_000 + "jane (at) example (dot) com"

@@ -166,7 +166,8 @@ def _is_disguised(text: str) -> bool:
     return not text.isascii() and _FOREIGN.search(text) is not None or _HINTS.search(text) is not None or _NUMBER.search(text) is not None
 
 
-_FOREIGN = re.compile("[" + re.escape("".join([*_LOOKALIKES, *_SIGNS])) + "！-～٠-٩۰-۹०-९]")
+# Every character that is rewritten, among them the decimal digits of all scripts.
+_FOREIGN = re.compile("[" + "".join(c for c in map(chr, range(0x80, 0x110000)) if _plain_letter(c) != c) + "]")
 
 
 def personal_data(text: str) -> tuple[list[Span], list[Span]]:
