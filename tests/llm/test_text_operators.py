@@ -276,6 +276,14 @@ def test_digits_of_every_script():
         assert personal_data.personal_data(f"Call {number} now")[1] == [(5, 3, 5 + len(number))]
 
 
+def test_numbers_spelled_in_part():
+    """Invented numbers."""
+    for number in ("+49 one seven one 5551234", "+1 415 five five five 0134", "+1 (four one five) 555 0134", "five five five 010 one two three 4"):
+        assert personal_data.personal_data(f"Call {number} now")[1] == [(5, 3, 5 + len(number))], number
+    assert personal_data.personal_data("In 2019, one 150000 and 12 more; two of 3")[1] == []
+    assert personal_data.personal_data("1 2 " * 100_000 + "+")[1] == []
+
+
 def test_long_disguised_text():
     # Made up for the test: many lookalike letters and a long gap before one disguised address.
     text = "ο " * 100_000 + " " * 100_000 + "jane (at) example (dot) com"

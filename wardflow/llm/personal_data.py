@@ -47,8 +47,12 @@ _DIGITS = (
 )
 _SPELLED = {name: str(k) for names in _DIGITS for k, name in enumerate(names.split())}
 _NAME = "(?:" + "|".join(sorted(_SPELLED, key=len, reverse=True)) + ")"
-#: Spelled digits in a row that are read as a number.
-_NUMBER = re.compile(rf"(?<!\w)(?:(?:plus|\+)[\s-]*)?{_NAME}(?:[\s,.-]+{_NAME}){{6,}}(?!\w)", re.I)
+_SPELLED_DIGIT = re.compile(_NAME, re.I)
+_ANY_DIGIT = re.compile(rf"{_NAME}|\d", re.I)
+# Digits and names of digits in a row.
+_RUN = re.compile(rf"(?<!\w)(?:(?:plus|\+)[\s(-]*)?(?:{_NAME}|\d++)(?:[\s,.()-]++(?:{_NAME}|\d++))+(?!\w)", re.I)
+#: Least digits of a run with names that is read as a number.
+SHORTEST_NUMBER = 7
 _BRACKETED = re.compile(r"(?:(?<!\s)\s++)?[(\[{<]\s*(at|dot)\s*[)\]}>]\s*", re.I)
 _SPOKEN = re.compile(
     r"(?<![\w.%+-])[A-Za-z0-9_%+-]+(?:(?:\.| dot )[A-Za-z0-9_%+-]+)*( at )[A-Za-z0-9-]+(?:(?:\.| dot )[A-Za-z0-9-]+)*( dot )[A-Za-z0-9-]{2,}(?![\w-])",
@@ -102,21 +106,28 @@ def _plain_letter(c: str) -> str:
     return c if digit is None else str(digit)
 
 
+def _numbers(text: str):
+    """Numbers spelled out in whole or in part: start, end and digits, behind a plus if there is one."""
+    for m in _RUN.finditer(text):
+        if _SPELLED_DIGIT.search(m[0]):
+            digits = "".join(_SPELLED.get(d.lower()) or str(unicodedata.decimal(d)) for d in _ANY_DIGIT.findall(m[0]))
+            if len(digits) >= SHORTEST_NUMBER:
+                yield m.start(), m.end(), "+" * (m[0][0] in "+pP") + digits
+
+
 def _rewrites(text: str) -> list[tuple[int, int, str]]:
     """Disguised pieces in order: start, end and plain form.  Pieces do not overlap."""
     found = []
     if not text.isascii():
         found += [(k, k + 1, _plain_letter(c)) for k, c in enumerate(text) if c > "\x7f" and _plain_letter(c) != c]
-    for m in _NUMBER.finditer(text):
-        plus = "+" if m[0][0] in "+pP" else ""
-        found.append((m.start(), m.end(), plus + "".join(_SPELLED[w.lower()] for w in re.findall(_NAME, m[0], re.I))))
+    found += _numbers(text)
     if _HINTS.search(text):
         found += [(m.start(), m.end(), "@" if m[1].lower() == "at" else ".") for m in _BRACKETED.finditer(text)]
         for m in _SPOKEN.finditer(text):
             found += [(m.start() + k.start(), m.start() + k.end(), "@" if k[0].lower() == " at " else ".")
                       for k in re.finditer(" at | dot ", m[0], re.I)]
     clear, end = [], 0
-    for piece in sorted(found):
+    for piece in sorted(found, key=lambda piece: (piece[0], -piece[1])):
         if piece[0] >= end:
             clear.append(piece)
             end = piece[1]
@@ -141,8 +152,9 @@ def hidden_spans(text: str) -> list[Span]:
                 begins.append(length)
                 sources.append((a, b, copied))
                 out.append(part)
-                # A number spelled out digit by digit, without a country prefix, is taken for a phone number.
-                if not copied and part.isdigit() and 10 <= len(part) <= 13:
+                # A number without a country prefix is taken for a phone number if several of its digits are spelled
+                # out; a single name beside a year or an amount says little.
+                if not copied and part.isdigit() and 10 <= len(part) <= 13 and len(_SPELLED_DIGIT.findall(text, a, b)) > 2:
                     numbers.append((length, 3, length + len(part)))
                 length += len(part)
         done = end
@@ -163,7 +175,7 @@ def hidden_spans(text: str) -> list[Span]:
 
 def _is_disguised(text: str) -> bool:
     """Cheap test that every text with a disguise passes."""
-    return not text.isascii() and _FOREIGN.search(text) is not None or _HINTS.search(text) is not None or _NUMBER.search(text) is not None
+    return not text.isascii() and _FOREIGN.search(text) is not None or _HINTS.search(text) is not None or any(True for _ in _numbers(text))
 
 
 # Every character that is rewritten, among them the decimal digits of all scripts.
