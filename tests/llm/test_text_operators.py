@@ -262,6 +262,11 @@ def test_main_text_of_pages(spark):
     assert got[1] == "A & B\nFirst line here.\n1 < 2, they say." and got[2] == got[3] == ""
 
 
+def test_formulas_and_preformatted_text_stay():
+    page = "<p>where <math><mi>x</mi><mo>=</mo><mn>2</mn></math> is<xmp class=a>if a <b> c &amp; d</xmp>end<script>no</script>"
+    assert [block[0] for block in main_text.blocks(page)] == ["where x=2 is", "if a <b> c &amp; d", "end"]
+
+
 def test_components_of_a_path(spark):
     links = spark.range(1, 40).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {(r.id, r.root) for r in near_duplicates.components(links).collect()} == {(k, 0) for k in range(40)}

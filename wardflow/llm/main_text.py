@@ -23,11 +23,13 @@ from wardflow.llm.page_samples import sample_pages
 
 # Tags that stay inside a line of text; any other tag parts blocks.
 _INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q ruby rb rp rt s samp
-small span strike strong sub sup time tt u var wbr""".split())
+small span strike strong sub sup time tt u var wbr
+math maction annotation annotation-xml menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts
+mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics""".split())
 # Elements without content or end tag.
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup, and is no text of the page either.
-_RAW = frozenset("script style noscript template textarea title iframe noembed noframes xmp svg math select".split())
+_RAW = frozenset("script style noscript template textarea title iframe noembed noframes svg select".split())
 # An opening tag ends an open element of these kinds.
 _ENDS = {tag: frozenset(tag.split()) for tag in ("p", "li", "option", "tr")} | {
     "dt": frozenset(("dt", "dd")), "dd": frozenset(("dt", "dd")), "td": frozenset(("td", "th")), "th": frozenset(("td", "th"))}
@@ -92,6 +94,15 @@ def blocks(html: str) -> list[Block]:
                 at = end.end() if end else len(html)
             continue
         close()
+        if tag == "xmp" and not mark[1]:
+            # Preformatted text: tags and character references in it stand for themselves.
+            end = re.compile(r"</xmp(?=[\s/>])[^>]*>?", re.I).search(html, at)
+            text.append(html[at : end.start() if end else len(html)])
+            stack.append((tag, _element(tag, mark[3])))
+            close()
+            stack.pop()
+            at = end.end() if end else len(html)
+            continue
         if mark[1]:
             for k in range(len(stack) - 1, -1, -1):
                 if stack[k][0] == tag:
