@@ -131,6 +131,20 @@ def test_language_of_held_out_texts(spark):
     assert language.identify(docs, language.fit(docs.limit(0))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_language_of_long_texts_only(spark):
+    long, short = "der die und nicht haus wasser " * 1000, "the of and to with house thing "
+    docs = spark.createDataFrame([(1, long, "de"), (2, long, "de"), (3, short, "en"), (4, short, "en")], "doc_id long, text string, lang string")
+    model = language.fit(docs)
+    assert model.languages == ["de", "en"] and model.predict(["das haus und die nicht"])[0] == ["de"]
+
+
+def test_long_pieces_count():
+    assert max(map(len, language.read_pieces(language.default_vocabulary()))) > 8
+    model = language.PieceModel(["▁", "abcdefghijkl"], ["x"])
+    found = language.Words.of(["abcdefghijkl"])
+    assert model.forward(found, model.lattice(found))[-1, 0] == pytest.approx(0.5**2)
+
+
 def test_forward_sums_all_segmentations():
     model = language.PieceModel(["▁", "a", "b", "ab", "▁a"], ["x"])
     found = language.Words.of(["ab"])

@@ -20,10 +20,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField
 
 from wardflow.llm import words
 
-#: Labelled documents for each language to learn from, and the longest text taken.
+#: Labelled documents for each language to learn from, and the characters taken of each.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 500, 20_000
-#: Longest piece in characters, the mark of a word start included.
-LONGEST_PIECE = 8
 #: Longer words are scored in parts of this length, so that no probability underflows.
 LONGEST_WORD = 40
 ROUNDS = 3
@@ -44,7 +42,7 @@ def read_pieces(path: str) -> list[str]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
     start = chr(_START)
-    return sorted(p for p in pieces if len(p) <= LONGEST_PIECE and (p == start or p.removeprefix(start).isalpha()))
+    return sorted(p for p in pieces if p == start or p.removeprefix(start).isalpha())
 
 
 _tables: list[np.ndarray] = []
@@ -101,6 +99,7 @@ class PieceModel:
 
     def __init__(self, pieces: list[str], languages: list[str]):
         self.languages = languages
+        self.longest = max(map(len, pieces))
         value = _letters()[1]
         flat = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
         ends = np.cumsum([len(p) for p in pieces])
@@ -113,15 +112,15 @@ class PieceModel:
         """For every character and length, the piece that ends there (or the last row of ``chance``)."""
         none, unknown = len(self.chance) - 1, len(self.chance) - 2
         value = _letters()[1]
-        ends_at = np.full((LONGEST_PIECE, len(found.chars)), none, np.int32)
+        ends_at = np.full((self.longest, len(found.chars)), none, np.int32)
         inside = np.arange(len(found.chars)) - np.repeat(found.begin, found.length)
         ends_at[0] = unknown
-        for size in range(1, LONGEST_PIECE + 1):
-            last = np.flatnonzero(inside >= size - 1)
-            sums, power = np.zeros(len(last), np.uint64), words._BASE
-            for k in range(size):
-                sums += value[found.chars[last - size + 1 + k]] * power
-                power = np.uint64(int(power) * int(words._BASE) & 0xFFFFFFFFFFFFFFFF)
+        last, sums = np.arange(len(found.chars)), np.zeros(len(found.chars), np.uint64)
+        for size in range(1, self.longest + 1):
+            # Each piece is the one before it with another character in front.
+            longer = inside[last] >= size - 1
+            last, sums = last[longer], sums[longer]
+            sums = (sums + value[found.chars[last - size + 1]]) * words._BASE
             at, piece = self.set.find(words.mix(sums + np.uint64(size)))
             ends_at[size - 1, last[at]] = piece
         return ends_at
@@ -133,9 +132,11 @@ class PieceModel:
         for j in range(int(found.length.max(initial=0))):
             at = found.begin[: np.searchsorted(fewer, -j)] + j
             sums = np.zeros((len(at), len(self.languages)))
-            for size in range(1, min(j + 1, LONGEST_PIECE) + 1):
-                chance = self.chance[ends_at[size - 1, at]]
-                sums += chance if size == j + 1 else chance * total[at - size]
+            for size in range(1, min(j + 1, len(ends_at)) + 1):
+                piece = ends_at[size - 1, at]
+                some = np.flatnonzero(piece != len(self.chance) - 1)
+                chance = self.chance[piece[some]]
+                sums[some] += chance if size == j + 1 else chance * total[at[some] - size]
             total[at] = sums
         return total
 
@@ -157,12 +158,13 @@ class PieceModel:
                 expected = np.zeros(len(self.chance))
                 for j in range(int(found.length.max()) - 1, -1, -1):
                     at = found.begin[: np.searchsorted(fewer, -j)] + j
-                    for size in range(1, min(j + 1, LONGEST_PIECE) + 1):
-                        piece = ends_at[size - 1, at]
-                        flow = share[at] * self.chance[piece, k] * (1.0 if size == j + 1 else before[at - size]) / before[at]
+                    for size in range(1, min(j + 1, len(ends_at)) + 1):
+                        some = at[ends_at[size - 1, at] != len(self.chance) - 1]
+                        piece = ends_at[size - 1, some]
+                        flow = share[some] * self.chance[piece, k] * (1.0 if size == j + 1 else before[some - size]) / before[some]
                         np.add.at(expected, piece, flow)
                         if size <= j:
-                            share[at - size] += flow
+                            share[some - size] += flow
                 known = expected[:-2] + 0.01
                 self.chance[:-2, k] = known / known.sum()
 
@@ -182,16 +184,16 @@ class PieceModel:
 def fit(labelled: DataFrame, vocabulary: str | None = None, documents: int = SAMPLE_DOCUMENTS) -> PieceModel:
     """Learn from the columns ``doc_id``, ``text`` and ``lang``; rows with a null are skipped.
 
-    About ``documents`` texts of at most SAMPLE_CHARACTERS characters are taken for each language,
+    The first SAMPLE_CHARACTERS characters of about ``documents`` texts are taken for each language,
     chosen by a hash of their id, so the sample does not depend on the order of the rows.
     """
-    rows = labelled.where("doc_id is not null and lang is not null and length(text) > 0").where(F.length("text") <= SAMPLE_CHARACTERS)
+    rows = labelled.where("doc_id is not null and lang is not null and length(text) > 0")
     counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     model = PieceModel(read_pieces(vocabulary or default_vocabulary()), sorted(counts))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, documents / n))) if counts else F.lit(None)
     texts: dict[str, list[str]] = {lang: [] for lang in counts}
-    for row in rows.where(draw < share[F.col("lang")]).select("lang", "text").toLocalIterator() if counts else ():
+    for row in rows.where(draw < share[F.col("lang")]).select("lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).toLocalIterator() if counts else ():
         texts[row.lang].append(row.text)
     model.learn(texts)
     return model
