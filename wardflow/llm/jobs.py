@@ -1,7 +1,7 @@
 """Corpus jobs over a data folder: each applies one operator to a whole table.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id,
-url, html), ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality, toxic).
+url, html), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.config import fresh_path
-from wardflow.llm import archives, bpe, decontaminate, language, licenses, main_text, near_duplicates, personal_data, quality, repeats
+from wardflow.llm import (archives, bpe, decontaminate, language, licenses, main_text, near_duplicates, nearest,
+                          periodic_runs, personal_data, quality, repeats, resampling)
 from wardflow.llm.scratch import stored
 
 
@@ -92,3 +93,31 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     trusted = _table(spark, data_dir, "labels").where("quality = 1")
     return quality.quality(docs, quality.likelihood_ratios(docs, trusted))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of one vector in fifty."""
+    return nearest.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Digests of every document's runs and of the text without their repetitions, and its most repeated run.
+
+    ``docs`` has doc_id and text.  The most repeated run holds its period most often; ties go to the
+    first, then to the shorter period.
+    """
+    found = periodic_runs.collapse_runs(docs, keep=["doc_id"])
+    top = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r.length / r.period).alias("times"), (-r.start).alias("back"), (-r.period).alias("short"), r.length.alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    return (found.withColumn("top", top).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("top.back")).alias("start"), "top.length",
+        (-F.col("top.short")).alias("period"),
+        F.expr("1000 * top.length div -top.short").alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance weight of every document towards the benchmark's texts, and a weighted draw of five in a hundred."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
