@@ -129,7 +129,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
     named = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     draw = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")), 256), 1, 8), 16, 10)
     noise = F.floor(-SCALE * F.log(-F.log((draw.cast("double") + 0.5) / 4294967296.0)))
-    scored = weigh(named, gains, keep=["id"]).withColumn("score", F.col("weight") + noise)
+    # Sorting by range reads its input twice, so the weights are written first.
+    scored = stored(weigh(named, gains, keep=["id"])).withColumn("score", F.col("weight") + noise)
     return _ranked(scored, percent, least_words).withColumnRenamed("id", id_column)
 
 
