@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from compare import assert_same
 from wardflow.plans import cohort, static
+from wardflow.sources.tables import SCHEMAS
 
 
 def test_age_at_entry(spark, data_dir, duck):
@@ -47,12 +50,18 @@ def test_static_stay_features(spark, data_dir, duck):
 
 
 def test_severity_features(spark, data_dir, duck):
-    got = static.severity_features(spark, data_dir)
-    if "oasis_preiculos_hours" not in got.columns:
-        n, nn = duck.execute(
-            f"SELECT count(*), count(oasis_preiculos_hours) FROM ({static.SEVERITY_FEATURES_SQL})").fetchone()
-        assert n and 1 - nn / n > 0.6
-    assert_same(got, duck, static.SEVERITY_FEATURES_SQL, cols=got.columns)
+    assert_same(static.severity_features(spark, data_dir), duck, static.SEVERITY_FEATURES_SQL)
+
+
+@pytest.mark.parametrize("known, kept", [(4, True), (3, False)])
+def test_severity_features_keep_a_sparse_column(spark, tmp_path, known, kept):
+    """Of ten stays, four or three have the hours: at over 60% gaps the column stays but is null."""
+    rows = [(i, 1, 1, name, 5, 0.5, 1, 1, "a", 2.0 if i < known else None)
+            for i in range(10) for name in ("sapsii", "sofa", "sirs", "lods", "apsiii", "oasis")]
+    spark.createDataFrame(rows, SCHEMAS["severity_scores"]).write.parquet(f"{tmp_path}/severity_scores.parquet")
+    got = static.severity_features(spark, str(tmp_path))
+    assert len(got.columns) == 12 and got.count() == 10
+    assert got.where("oasis_preiculos_hours = 2").count() == (known if kept else 0)
 
 
 def test_category_vocabulary(spark, data_dir, duck):

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from compare import assert_same
 from wardflow.plans import events
+from wardflow.sources.tables import SCHEMAS, Tables
 
 
 def test_lab_readings_in_stay(spark, data_dir, duck):
@@ -35,3 +38,20 @@ def test_refresh_event_summaries(spark, data_dir):
     assert set(rows) == {"lab_interval_stats", "lab_latest_in_stay", "chart_measurement_stats",
                          "chart_latest_measurement"}
     assert rows["chart_measurement_stats"] == events.chart_measurement_stats(spark, data_dir).count()
+
+
+def test_summary_follows_its_files(spark, tmp_path):
+    """A stored summary is read again until its files change, and never serves another folder."""
+    day = dt.datetime(2135, 1, 1)
+
+    def deliver(folder, value, mode="overwrite"):
+        rows = [(1, 5, 6, 7, 211, day, day, "x", value, "bpm", None)]
+        spark.createDataFrame(rows, SCHEMAS["chartevents"]).write.mode(mode).parquet(f"{tmp_path}/{folder}/chartevents.parquet")
+        return Tables(spark, f"{tmp_path}/{folder}")
+
+    first, second = deliver("a", 80.0), deliver("b", 90.0)
+    stored = events.chart_summary(first)
+    assert stored.first().mean_val == 80 and events.chart_summary(second).first().mean_val == 90
+    assert events.chart_summary(first).inputFiles() == stored.inputFiles()
+    assert events.chart_summary(first, rebuild=True).inputFiles() != stored.inputFiles()
+    assert events.chart_summary(deliver("a", 70.0)).first().mean_val == 70

@@ -10,8 +10,8 @@ from conftest import data_root
 from wardflow.plans import cohort, evaluation, events, features, importance, ingest, master, preparation, static
 
 JOBS = {
-    "lab_interval_stats": lambda s, d: events.lab_interval_stats_frame(*_t(s, d, "labevents", "icustays")),
-    "chart_latest_measurement": lambda s, d: events.chart_latest_measurement_frame(_t(s, d, "chartevents")[0]),
+    "lab_summary": lambda s, d: events.lab_summary_frame(*_t(s, d, "labevents", "icustays")),
+    "chart_summary": lambda s, d: events.chart_summary_frame(_t(s, d, "chartevents")[0]),
     "readmission_labels": cohort.readmission_labels,
     "static_stay_features": static.static_stay_features,
     "severity_features": static.severity_features,

@@ -54,8 +54,8 @@ def test_merge_batches_out_of_order(spark):
     b1, b2 = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(late, SCHEMA)
     everything = spark.createDataFrame(rows + late, SCHEMA)
     for make, final, batch_job in [
-        (sj.chart_stats_state, sj.chart_stats_of, events.chart_measurement_stats_frame),
-        (sj.latest_vitals_state, sj.latest_vitals_of, events.chart_latest_measurement_frame),
+        (sj.chart_stats_state, sj.chart_stats_of, events.chart_stats_of),
+        (sj.latest_vitals_state, sj.latest_vitals_of, events.chart_latest_of),
     ]:
         state = make(spark, store_path(spark, "test-merge", uuid.uuid4().hex))
         v1 = state.merge(b1)
@@ -63,7 +63,7 @@ def test_merge_batches_out_of_order(spark):
         assert v2 == v1 + 1
         # Replaying either batch (as after a restart) changes nothing.
         assert state.merge(b2) == v2 and state.merge(b1) == v2
-        _same_frames(final(state), batch_job(everything))
+        _same_frames(final(state), batch_job(events.chart_summary_frame(everything)))
     lv = {r.icustay_id: r for r in sj.latest_vitals_of(state).collect()}
     assert lv[10].n_tied == 3 and lv[10].lastmsmt == 100.0 and lv[10].last_time == _t(2)
 

@@ -45,6 +45,30 @@ def measurement_stats(events: DataFrame, keys: Sequence[str], value: str = "valu
     )
 
 
+def measurement_summary(events: DataFrame, keys: Sequence[str], time: str = "charttime", value: str = "valuenum") -> DataFrame:
+    """Statistics and latest value per ``keys`` from one pass over the events.
+
+    Adds the columns of ``measurement_stats``, then last_time, last_val (the mean of the values at
+    that time) and n_tied.  Readings are first combined per time; the second aggregation merges these
+    parts, so both steps combine on the map side and no group is held whole.  Null values are ignored.
+    """
+    v = F.col(value)
+    parts = events.where(v.isNotNull()).groupBy(*keys, time).agg(
+        F.sum(v).alias("_s"), F.count(v).alias("_n"), F.min(v).alias("_lo"), F.max(v).alias("_hi"),
+        (F.var_pop(v) * F.count(v)).alias("_m2"))
+    merged = parts.groupBy(*keys).agg(
+        F.sum("_s").alias("_s"), F.sum("_n").alias("count_val"), F.min("_lo").alias("min_val"), F.max("_hi").alias("max_val"),
+        F.sum(F.col("_m2") + F.col("_s") * F.col("_s") / F.col("_n")).alias("_q"),
+        F.max(time).alias("last_time"), F.max_by(F.struct("_s", "_n"), F.col(time)).alias("_last"))
+    n, mean = F.col("count_val"), F.col("_s") / F.col("count_val")
+    # Equal readings deviate by exactly nothing, whatever the sums round to.
+    spread = F.when(F.col("min_val") == F.col("max_val"), F.lit(0.0)).otherwise(
+        F.sqrt(F.greatest(F.col("_q") - F.col("_s") * mean, F.lit(0.0)) / (n - 1)))
+    return merged.select(
+        *keys, mean.alias("mean_val"), "max_val", "min_val", F.when(n > 1, spread).alias("stddev_val"), "count_val",
+        "last_time", (F.col("_last._s") / F.col("_last._n")).alias("last_val"), F.col("_last._n").alias("n_tied"))
+
+
 def events_in_stay(
     events: DataFrame,
     stays: DataFrame,

@@ -1,8 +1,8 @@
 """Event summary jobs: lab and bedside readings summarised per stay and item.
 
-Each job reads the raw tables of a data folder and returns a DataFrame.  Jobs
-marked *stored* also replace their table in the session store, which is what
-the feature jobs and the analysis read back.
+One summary per kind of event holds the statistics and the latest value of every stay
+and item.  It is computed in one pass, stored, and read by these jobs and by the feature
+jobs until the event files change.
 """
 
 from __future__ import annotations
@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from wardflow import presets
 from wardflow.operators.measurements import (
+    STAT_COLUMNS,
     drop_incomplete,
     events_in_stay,
-    latest_values,
-    measurement_stats,
+    measurement_summary,
     once_per_key,
 )
-from wardflow.sources.store import replace_table
 from wardflow.sources.tables import Tables
 
 
@@ -52,15 +51,18 @@ FROM labs l JOIN icustays s
 """
 
 
-def lab_interval_stats_frame(labevents: DataFrame, icustays: DataFrame) -> DataFrame:
-    readings = lab_readings_in_stay_frame(labevents, icustays)
-    return measurement_stats(readings, ["hadm_id", "icustay_id", "itemid"])
+def lab_summary_frame(labevents: DataFrame, icustays: DataFrame) -> DataFrame:
+    return measurement_summary(lab_readings_in_stay_frame(labevents, icustays), ["hadm_id", "icustay_id", "itemid"])
+
+
+def lab_summary(t: Tables, rebuild: bool = False) -> DataFrame:
+    """Stored: statistics and latest in-stay lab value per admission, stay and item."""
+    return t.stored("lab_summary", ["labevents", "icustays"], lambda: lab_summary_frame(t.labevents, t.icustays), rebuild)
 
 
 def lab_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored: mean, max, min, sample deviation and count of in-stay lab values per admission, stay and item."""
-    t = Tables(spark, data_dir)
-    return replace_table(spark, lab_interval_stats_frame(t.labevents, t.icustays), "lab_interval_stats")
+    """Mean, max, min, sample deviation and count of in-stay lab values per admission, stay and item."""
+    return lab_summary(Tables(spark, data_dir)).select("hadm_id", "icustay_id", "itemid", *STAT_COLUMNS)
 
 
 LAB_INTERVAL_STATS_SQL = f"""
@@ -71,15 +73,10 @@ GROUP BY hadm_id, icustay_id, itemid
 """
 
 
-def lab_latest_in_stay_frame(labevents: DataFrame, icustays: DataFrame) -> DataFrame:
-    readings = lab_readings_in_stay_frame(labevents, icustays)
-    return latest_values(readings, ["icustay_id", "itemid"], value_name="lastmsrmt")
-
-
 def lab_latest_in_stay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored: last in-stay lab value per stay and item, averaging readings tied at the last time."""
-    t = Tables(spark, data_dir)
-    return replace_table(spark, lab_latest_in_stay_frame(t.labevents, t.icustays), "lab_latest_in_stay")
+    """Last in-stay lab value per stay and item, averaging readings tied at the last time."""
+    return lab_summary(Tables(spark, data_dir)).select(
+        "icustay_id", "itemid", "last_time", F.col("last_val").alias("lastmsrmt"), "n_tied")
 
 
 LAB_LATEST_IN_STAY_SQL = f"""
@@ -99,14 +96,22 @@ def usable_charts(chartevents: DataFrame) -> DataFrame:
     return once_per_key(drop_incomplete(charts, ["icustay_id", "itemid", "valuenum"]), "row_id")
 
 
-def chart_measurement_stats_frame(chartevents: DataFrame) -> DataFrame:
-    return measurement_stats(usable_charts(chartevents), ["icustay_id", "itemid"])
+def chart_summary_frame(chartevents: DataFrame) -> DataFrame:
+    return measurement_summary(usable_charts(chartevents), ["icustay_id", "itemid"])
+
+
+def chart_summary(t: Tables, rebuild: bool = False) -> DataFrame:
+    """Stored: statistics and latest value of the bedside readings per stay and item."""
+    return t.stored("chart_summary", ["chartevents"], lambda: chart_summary_frame(t.chartevents), rebuild)
+
+
+def chart_stats_of(summary: DataFrame) -> DataFrame:
+    return summary.select("icustay_id", "itemid", *STAT_COLUMNS)
 
 
 def chart_measurement_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored: mean, max, min, sample deviation and count of bedside readings per stay and item."""
-    t = Tables(spark, data_dir)
-    return replace_table(spark, chart_measurement_stats_frame(t.chartevents), "chart_measurement_stats")
+    """Mean, max, min, sample deviation and count of bedside readings per stay and item."""
+    return chart_stats_of(chart_summary(Tables(spark, data_dir)))
 
 
 CHART_READINGS_SQL = """
@@ -139,14 +144,16 @@ WHERE itemid IN ({", ".join(str(i) for i in presets.VITAL_SIGN_ITEMS)})
 """
 
 
-def chart_latest_measurement_frame(chartevents: DataFrame, items: list[int] | None = None) -> DataFrame:
-    return latest_values(vital_sign_readings_frame(chartevents, items), ["icustay_id", "itemid"], value_name="lastmsmt")
+def chart_latest_of(summary: DataFrame, items: list[int] | None = None) -> DataFrame:
+    """Latest values of some items, by default the preset vital signs."""
+    items = presets.VITAL_SIGN_ITEMS if items is None else items
+    return summary.where(F.col("itemid").isin(items)).select(
+        "icustay_id", "itemid", "last_time", F.col("last_val").alias("lastmsmt"), "n_tied")
 
 
 def chart_latest_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored: last reading per stay and preset vital-sign item, averaging readings tied at that time."""
-    t = Tables(spark, data_dir)
-    return replace_table(spark, chart_latest_measurement_frame(t.chartevents), "chart_latest_measurement")
+    """Last reading per stay and preset vital-sign item, averaging readings tied at that time."""
+    return chart_latest_of(chart_summary(Tables(spark, data_dir)))
 
 
 CHART_LATEST_MEASUREMENT_SQL = f"""
@@ -159,21 +166,10 @@ GROUP BY m.icustay_id, m.itemid, m.last_time
 
 
 def refresh_event_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the four stored event summaries and list them with their row counts."""
+    """Rebuild the stored summaries that the feature jobs read, and list the rows of each view on them."""
     t = Tables(spark, data_dir)
-    built = {
-        "lab_interval_stats": replace_table(
-            spark, lab_interval_stats_frame(t.labevents, t.icustays), "lab_interval_stats"),
-        "lab_latest_in_stay": replace_table(
-            spark, lab_latest_in_stay_frame(t.labevents, t.icustays), "lab_latest_in_stay"),
-        "chart_measurement_stats": replace_table(
-            spark, chart_measurement_stats_frame(t.chartevents), "chart_measurement_stats"),
-        "chart_latest_measurement": replace_table(
-            spark, chart_latest_measurement_frame(t.chartevents), "chart_latest_measurement"),
-    }
-    parts = [df.groupBy().agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("summary"), "n_rows")
-             for name, df in built.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    labs, charts = lab_summary(t, rebuild=True), chart_summary(t, rebuild=True)
+    views = {"lab_interval_stats": labs, "lab_latest_in_stay": labs, "chart_measurement_stats": charts,
+             "chart_latest_measurement": chart_latest_of(charts)}
+    counts = [(name, view.count()) for name, view in views.items()]
+    return spark.createDataFrame(counts, "summary string, n_rows long")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wardflow import presets
 from wardflow.operators import concepts as cn
 from wardflow.operators import features as fb
-from wardflow.operators.measurements import drop_incomplete, latest_values, measurement_stats
 from wardflow.plans import events
 from wardflow.sources.tables import Tables
 
@@ -16,11 +15,9 @@ from wardflow.sources.tables import Tables
 # ------------------------------------------------------------------- labs
 
 def lab_blocks(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """Long lab statistics and last values, both from one computation of the in-stay readings."""
-    readings = events.lab_readings_in_stay_frame(t.labevents, t.icustays)
-    stats = measurement_stats(readings, ["hadm_id", "icustay_id", "itemid"])
-    latest = latest_values(readings, ["icustay_id", "itemid"], value_name="lastmsrmt")
-    return fb.stats_long(stats), fb.latest_long(latest)
+    """Long lab statistics and last values, both from the stored summary."""
+    summary = events.lab_summary(t)
+    return fb.stats_long(summary), fb.latest_long(summary, value="last_val")
 
 
 def lab_sparse_columns_frame(t: Tables) -> DataFrame:
@@ -38,8 +35,6 @@ def lab_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def lab_features_frame(t: Tables, learn_from: DataFrame | None = None) -> DataFrame:
     """Lab features of every stay; ``learn_from`` names the stays that decide which ones are too sparse (all by default)."""
     a, b = lab_blocks(t)
-    a = a.cache()
-    b = b.cache()
     seen_a, seen_b = (a, b) if learn_from is None else (x.join(learn_from, "icustay_id", "left_semi") for x in (a, b))
     keep_a = fb.kept_features(fb.block_null_shares(seen_a))
     keep_b = fb.kept_features(fb.block_null_shares(seen_b))
@@ -93,57 +88,42 @@ SELECT s.icustay_id, kb.feature, b.value FROM s CROSS JOIN kb
 
 # ------------------------------------------------------------ vital signs
 
-def chart_stays(chartevents: DataFrame) -> DataFrame:
-    """Stays with any usable bedside reading (a row of the chart summary).
-
-    Copies of a reading share its stay, so the distinct stays need no
-    de-duplication by ``row_id``: one small aggregation with a map-side step.
-    """
-    charts = drop_incomplete(chartevents.select("icustay_id", "itemid", "valuenum"), ["icustay_id", "itemid", "valuenum"])
-    return charts.select("icustay_id").distinct()
-
-
 # Chart items that feed the concept statistics and the concept last values.
 CONCEPT_ITEM_IDS = sorted({i for items in presets.CONCEPT_ITEMS.values() for i in items})
 LATEST_CONCEPT_ITEM_IDS = [
     i for i in presets.VITAL_SIGN_ITEMS if any(i in presets.CONCEPT_ITEMS[c] for c in presets.LATEST_CONCEPTS)]
 
 
-def chart_concept_stats_frame(spark: SparkSession, chartevents: DataFrame) -> DataFrame:
-    """Concept statistics from the concept items' readings only, for every stay with any bedside reading.
-
-    Filtering to the concept items before the summary keeps the other chart
-    items (most of the table) out of the de-duplication and aggregation.
-    """
-    stats = events.chart_measurement_stats_frame(chartevents.where(F.col("itemid").isin(CONCEPT_ITEM_IDS)))
-    return cn.merge_synonyms(stats, cn.concept_table(spark), keys=chart_stays(chartevents))
+def chart_concept_stats_frame(spark: SparkSession, summary: DataFrame) -> DataFrame:
+    """Concept statistics from the bedside summary, for every stay with any bedside reading."""
+    stats = events.chart_stats_of(summary).where(F.col("itemid").isin(CONCEPT_ITEM_IDS))
+    return cn.merge_synonyms(stats, cn.concept_table(spark), keys=summary.select("icustay_id").distinct())
 
 
 def chart_concept_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synonym items folded into 11 vital-sign concepts per stay, after unit conversion."""
-    return chart_concept_stats_frame(spark, Tables(spark, data_dir).chartevents)
+    return chart_concept_stats_frame(spark, events.chart_summary(Tables(spark, data_dir)))
 
 
-def chart_concept_latest_frame(spark: SparkSession, chartevents: DataFrame) -> DataFrame:
+def chart_concept_latest_frame(spark: SparkSession, summary: DataFrame) -> DataFrame:
     """Concept last values from the latest readings of the last-value concepts' items only."""
-    latest = events.chart_latest_measurement_frame(chartevents, LATEST_CONCEPT_ITEM_IDS)
-    return cn.merge_latest_synonyms(latest, cn.concept_table(spark))
+    return cn.merge_latest_synonyms(events.chart_latest_of(summary, LATEST_CONCEPT_ITEM_IDS), cn.concept_table(spark))
 
 
 def chart_concept_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last value per stay for heart rate, respiratory rate and temperature, averaged over synonym items."""
-    return chart_concept_latest_frame(spark, Tables(spark, data_dir).chartevents)
+    return chart_concept_latest_frame(spark, events.chart_summary(Tables(spark, data_dir)))
 
 
-def chart_concept_features_frame(spark: SparkSession, chartevents: DataFrame) -> DataFrame:
-    return cn.concept_feature_rows(
-        chart_concept_stats_frame(spark, chartevents), chart_concept_latest_frame(spark, chartevents),
-        keys=chart_stays(chartevents))
+def chart_concept_features_frame(spark: SparkSession, t: Tables) -> DataFrame:
+    summary = events.chart_summary(t)
+    return cn.concept_feature_rows(chart_concept_stats_frame(spark, summary), chart_concept_latest_frame(spark, summary),
+                                   keys=summary.select("icustay_id").distinct())
 
 
 def chart_concept_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 58 range-cleaned vital-sign features per stay, in long form."""
-    return chart_concept_features_frame(spark, Tables(spark, data_dir).chartevents)
+    return chart_concept_features_frame(spark, Tables(spark, data_dir))
 
 
 def _concept_values_sql() -> str:
@@ -216,7 +196,7 @@ def event_features_frame(spark: SparkSession, t: Tables, how: str = "left", lear
     keeps stays that only have vital signs.  ``learn_from`` is that of ``lab_features_frame``.
     """
     labs = lab_features_frame(t, learn_from)
-    charts = chart_concept_features_frame(spark, t.chartevents)
+    charts = chart_concept_features_frame(spark, t)
     stays = labs.select("icustay_id").distinct()
     if how == "full":
         stays = stays.unionByName(charts.select("icustay_id").distinct()).distinct()

@@ -27,7 +27,6 @@ from wardflow.operators import severity as sv
 from wardflow.operators import stays as st
 from wardflow.plans import features as ft
 from wardflow.plans.static import static_stay_features_frame
-from wardflow.sources.store import replace_table
 from wardflow.sources.tables import Tables
 
 MASTER_COLUMNS = [
@@ -80,9 +79,19 @@ def master_table_frame(spark: SparkSession, t: Tables, learn_from: DataFrame | N
     return out.withColumn("features", F.coalesce(F.col("features"), empty)).select(*MASTER_COLUMNS)
 
 
+#: Tables behind the master table.
+SOURCES = ["patients", "admissions", "icustays", "chartevents", "labevents", "procedureevents", "procedures_icd", "severity_scores"]
+
+
+def master_rows(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
+    """The stored master table of a data folder, built when its tables have changed."""
+    t = Tables(spark, data_dir)
+    return t.stored("master_table", SOURCES, lambda: master_table_frame(spark, t), rebuild)
+
+
 def master_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored: one labelled feature row per adult unit stay, built from the raw tables."""
-    return replace_table(spark, master_table_frame(spark, Tables(spark, data_dir)), "master_table")
+    """Build and store one labelled feature row per adult unit stay."""
+    return master_rows(spark, data_dir, rebuild=True)
 
 
 def feature_coverage_frame(master: DataFrame) -> DataFrame:
@@ -96,4 +105,4 @@ def feature_coverage_frame(master: DataFrame) -> DataFrame:
 
 def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of adult stays with a value for each master-table feature, the input to feature screening."""
-    return feature_coverage_frame(master_table_frame(spark, Tables(spark, data_dir)))
+    return feature_coverage_frame(master_rows(spark, data_dir))

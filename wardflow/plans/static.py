@@ -10,6 +10,7 @@ from wardflow.operators import categorical as cat
 from wardflow.operators import codes
 from wardflow.operators import severity
 from wardflow.operators import stays as st
+from wardflow.operators.sparsity import null_shares
 from wardflow.plans.cohort import AGE_SQL
 from wardflow.sources.tables import Tables
 
@@ -110,8 +111,13 @@ WHERE s.age >= {presets.ADULT_AGE}
 
 
 def severity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per stay with all six severity scores, scores and probabilities side by side."""
-    return severity.severity_features(Tables(spark, data_dir).severity_scores)
+    """One row per stay with all six severity scores, scores and probabilities side by side.
+
+    Hours before the unit that are mostly missing are no feature: their column stays, but is null.
+    """
+    wide = severity.severity_features(Tables(spark, data_dir).severity_scores, prune=False)
+    sparse = null_shares(wide, ["oasis_preiculos_hours"])["oasis_preiculos_hours"] > presets.MAX_NULL_SHARE
+    return wide.withColumn("oasis_preiculos_hours", F.lit(None).cast("double")) if sparse else wide
 
 
 SEVERITY_FEATURES_SQL = """
@@ -135,7 +141,9 @@ SELECT icustay_id, coalesce(sapsii_score, 0) AS sapsii_score, coalesce(sofa_scor
   coalesce(sirs_score, 0) AS sirs_score, coalesce(lods_score, 0) AS lods_score,
   coalesce(apsiii_score, 0) AS apsiii_score, coalesce(oasis_score, 0) AS oasis_score,
   coalesce(sapsii_prob, 0) AS sapsii_prob, coalesce(lods_prob, 0) AS lods_prob,
-  coalesce(apsiii_prob, 0) AS apsiii_prob, coalesce(oasis_prob, 0) AS oasis_prob, oasis_preiculos_hours
+  coalesce(apsiii_prob, 0) AS apsiii_prob, coalesce(oasis_prob, 0) AS oasis_prob,
+  CASE WHEN 1 - count(oasis_preiculos_hours) OVER () / count(*) OVER () <= 0.6 THEN oasis_preiculos_hours END
+    AS oasis_preiculos_hours
 FROM w WHERE n = 6
 """
 

@@ -394,7 +394,7 @@ def recurrence_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 # docstring), so they are meant for scheduled runs on a cluster.
 
 def _master(spark: SparkSession, data_dir: str) -> DataFrame:
-    from wardflow.plans.modeling import master_rows
+    from wardflow.plans.master import master_rows
 
     return master_rows(spark, data_dir)
 

@@ -1,10 +1,13 @@
 """Stored tables: replace-in-full writes and versioned snapshots.
 
 ``replace_table`` publishes a result as the newest version of a stored table
-and reads it back, which is how the summary and report jobs publish tables
+and reads it back, which is how the report jobs publish tables
 that later jobs read.  Nothing is overwritten or deleted: each publication is
 a new complete folder, and readers take the newest complete one.
 
+``current_table`` keeps what is computed from the files of a data folder for as long
+as these files stay the same.
+
 ``SnapshotTable`` keeps numbered, complete Parquet snapshots of a table in one
 folder.  A writer produces version ``n + 1`` next to version ``n`` and the
 version becomes visible only when Spark has written its ``_SUCCESS`` marker, so
@@ -16,9 +19,10 @@ table in place without a transactional table format.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.config import store_path
 
@@ -64,6 +68,25 @@ def replace_table(
     return table.read(version)
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A mark that changes when any file below ``paths`` is added, removed, moved or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    found = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)").alias("file")).agg(
+        F.count("file").alias("n"), F.coalesce(F.sum("file"), F.lit(0)).alias("total")).first()
+    return f"{found.n}_{int(found.total) % (1 << 64):016x}"
+
+
+def current_table(spark: SparkSession, name: str, inputs: Sequence[str], build: Callable[[], DataFrame],
+                  rebuild: bool = False) -> DataFrame:
+    """The stored rows of ``build()``, computed anew only if the files ``inputs`` have changed since.
+
+    Every state of the inputs has a folder of its own, so data folders never share a table.
+    """
+    table = SnapshotTable(spark, store_path(spark, "current", name, fingerprint(spark, inputs)))
+    version = 0 if rebuild else table.latest_version()
+    return table.read(version or table.commit(build()))
+
+
 class SnapshotTable:
     """A table kept as numbered complete snapshots under one folder."""
 

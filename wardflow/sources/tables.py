@@ -8,10 +8,14 @@ schema; Catalyst still prunes unused columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardflow.sources.store import current_table
+
 _B, _S, _I, _D, _TS = T.LongType(), T.StringType(), T.IntegerType(), T.DoubleType(), T.TimestampNTZType()
 
 
@@ -109,6 +113,10 @@ class Tables:
         self.spark = spark
         self.data_dir = data_dir
 
+    def stored(self, name: str, tables: Sequence[str], build: Callable[[], DataFrame], rebuild: bool = False) -> DataFrame:
+        """What ``build`` makes of some of these tables, kept until their files change."""
+        return current_table(self.spark, name, [table_path(self.data_dir, t) for t in tables], build, rebuild)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
