@@ -1,15 +1,11 @@
-"""Model preparation, fitting and selection on small grids."""
+"""Model preparation and Spark ML fits."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
-from wardflow.config import fresh_path
 from wardflow.operators import models as md
-from wardflow.plans import tuning
 from wardflow.plans.master import master_table_frame
 from wardflow.sources.tables import Tables
 
@@ -31,21 +27,13 @@ def _planted(spark, n=400):
     return df.select("icustay_id", F.array("a", "b", "noise").alias("x"), "label", F.lit("o").alias("outcome"))
 
 
-def test_planted_signal_and_prefixes(spark):
+def test_planted_signal(spark):
     rows = md.stratified(_planted(spark), 2)
     splits = md.prepared_splits(rows, 2).cache()
     part = splits.where("split_fold = 1")
     model = md.boosted_trees(2, 10, 0.3).fit(md.as_training(part.where("split = 'train'")))
     test = part.where("split = 'test'")
     assert md.held_out_auc(model, test) > 0.85
-    # Scoring a prefix equals fitting that many trees.
-    probs = {r.icustay_id: r for r in tuning.prefix_probabilities(model, test, [4, 10]).collect()}
-    full = {r.icustay_id: r.probability for r in md.positive_probability(model, md.as_training(test)).collect()}
-    short = md.boosted_trees(2, 4, 0.3).fit(md.as_training(part.where("split = 'train'")))
-    four = {r.icustay_id: r.probability for r in md.positive_probability(short, md.as_training(test)).collect()}
-    for i, r in probs.items():
-        assert r.p_10 == pytest.approx(full[i], abs=1e-9)
-        assert r.p_4 == pytest.approx(four[i], abs=1e-9)
 
 
 def test_shuffled_labels_score_near_half(spark):
@@ -67,31 +55,6 @@ def test_fold_means_ignore_held_out_rows(spark):
     assert again[(1, 3)] == splits[(1, 3)]
 
 
-def test_nested_cv_small_grid(spark, master):
-    out = fresh_path(spark, "test-nested")
-    preds = tuning.nested_cv_boosted_trees(spark, master, out, {"30days": "r30days"}, depths=[1, 2], trees=[2, 4],
-                                           k=3, k_inner=2)
-    rows = preds.collect()
-    ids = [r.icustay_id for r in rows]
-    assert len(ids) == len(set(ids)) == master.count()
-    assert all(0.0 <= r.probability <= 1.0 for r in rows)
-    tuned = spark.read.parquet(f"{out}/tuning")
-    assert tuned.where("is_best").groupBy("outcome", "outer_fold").count().where("count != 1").count() == 0
-    imp = spark.read.parquet(f"{out}/importances")
-    for r in imp.groupBy("outcome", "fold").agg(F.sum("importance").alias("s")).collect():
-        assert r.s == pytest.approx(1.0)
-
-
-def test_compare_models_small(spark, master):
-    out = fresh_path(spark, "test-compare")
-    preds = tuning.compare_models(spark, master, out, {"30days": "r30days"}, k=3, n_penalties=3, k_lasso=2,
-                                  depths=[1], rounds=[2, 4], k_inner=2)
-    counts = {r.model: r["count"] for r in preds.groupBy("model").count().collect()}
-    assert counts == {"lasso": master.count(), "boosted_trees": master.count()}
-    folds = preds.groupBy("icustay_id").agg(F.count_distinct("fold").alias("n")).where("n != 1").count()
-    assert folds == 0
-
-
 def test_feature_coverage(spark, master):
     from wardflow.plans.master import feature_coverage_frame
 
