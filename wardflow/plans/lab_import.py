@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.measurements import once_per_key
 from wardflow.plans.ingest import screen
+from wardflow.sources.files import read_csv_table
 from wardflow.sources.store import replace_table
 
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -20,7 +21,7 @@ def import_lab_results(spark: SparkSession, path: str) -> DataFrame:
     with its original text and a reason.  Quoted text may hold commas, quotes and line breaks and is
     kept as it is; empty text becomes null.
     """
-    raw = spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=False)
+    raw = read_csv_table(spark, path)
     number = F.btrim("result", F.lit(" \t\r\n\x0b\x0c"))
     typed = once_per_key(raw.select(
         *[F.col(c).try_cast("bigint").alias(c) for c in ("row_id", "subject_id", "hadm_id", "itemid")],

@@ -110,16 +110,18 @@ WHERE s.age >= {presets.ADULT_AGE}
 """
 
 
-def severity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per stay with all six severity scores, scores and probabilities side by side.
-
-    Hours before the unit that are mostly missing are no feature: their column stays, but is null.
-    """
-    wide = severity.severity_features(Tables(spark, data_dir).severity_scores, prune=False)
+def severity_features_frame(scores: DataFrame) -> DataFrame:
+    """Scores and probabilities side by side; hours before the unit become null throughout if mostly missing."""
+    wide = severity.severity_features(scores, prune=False)
     sparse = null_shares(wide, ["oasis_preiculos_hours"])["oasis_preiculos_hours"] > presets.MAX_NULL_SHARE
     return wide.withColumn("oasis_preiculos_hours", F.lit(None).cast("double")) if sparse else wide
 
 
+def severity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per stay with all six severity scores, scores and probabilities side by side."""
+    return severity_features_frame(Tables(spark, data_dir).severity_scores)
+
+
 SEVERITY_FEATURES_SQL = """
 WITH s AS (SELECT DISTINCT * FROM severity_scores),
 w AS (

@@ -28,10 +28,12 @@ def read_csv_table(
 ) -> DataFrame:
     """Read plain or compressed CSV with a header; select and cast declared columns by name.
 
+    Quoted text may hold commas, quotes, line breaks and outer spaces, and is kept as it is.
+
     ``drop`` removes listed columns except those in ``keep`` (for example the
     label of a feature file).  Declared columns missing from the file are null.
     """
-    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", False).csv(path)
+    raw = spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
     df = conform(raw, schema, allow_missing=True) if schema is not None else raw
     gone = [c for c in drop if c not in set(keep) and c in df.columns]
     return df.drop(*gone)
@@ -48,8 +50,8 @@ def write_csv_table(
     out = ordered_output(df, order_by) if order_by else df
     if single_file:
         out = out.coalesce(1)
-    (out.write.mode(mode).option("header", True)
-     .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
+    (out.write.mode(mode).option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT)
+     .csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False))
 
 
 def ordered_output(df: DataFrame, keys: Sequence[str]) -> DataFrame:
