@@ -308,3 +308,28 @@ def test_long_disguised_text():
     text = "ο " * 100_000 + " " * 100_000 + "jane (at) example (dot) com"
     plain, every = personal_data.personal_data(text)
     assert plain == [] and every == [(300_000, 0, len(text))]
+
+
+def test_a_passage_split_between_two_documents_is_no_leak():
+    """What is found in a text depends on no other text, whatever lies beside it."""
+    draw = random.Random(12)
+    passage = " ".join(prose(13, 24))[:130]
+    pieces = decontaminate.Pieces.of([7], [passage])
+    halves = [" ".join(prose(14, 40)) + " " + passage[:65 // 2], passage[65 // 2 : 65] + " " + " ".join(prose(15, 40))]
+    assert decontaminate._matches(pieces, pa.array(halves)) == []
+    texts = [*halves, passage, None, "", passage[:80], " ".join(prose(16, 30)) + passage + "x", passage[50:]]
+    for _ in range(20):
+        draw.shuffle(texts)
+        alone = [(row, *found[1:]) for row, text in enumerate(texts) for found in decontaminate._matches(pieces, pa.array([text], pa.string()))]
+        assert decontaminate._matches(pieces, pa.array(texts)) == alone and len(alone) == 4
+
+
+def test_windows_of_shared_grams_change_nothing(monkeypatch):
+    """A made-up cloze set: long blanks share q-grams with every item."""
+    items = [" ".join(prose(k, 6)) + " ____________ " + " ".join(prose(k + 50, 6)) for k in range(20)]
+    pieces = decontaminate.Pieces.of(list(range(20)), items)
+    texts = pa.array(["_" * 3_000, items[3] + " " + "_" * 500 + " " + items[4], " ".join(prose(99, 50))])
+    whole = decontaminate._matches(pieces, texts)
+    monkeypatch.setattr(decontaminate, "MOST", 1_000)
+    assert decontaminate._matches(pieces, texts) == whole
+    assert {found[:2] for found in whole} >= {(1, 3), (1, 4)} and not {found[0] for found in whole} & {0, 2}

@@ -29,6 +29,10 @@ GRAM, PIECE, STRIDE = 10, 60, 10
 SCATTERED, EDITS = 4, 10
 #: Benchmark texts with fewer characters are too short to prove a leak.
 SHORTEST = 25
+#: Empty symbols between the texts of a slice: so many that no band and no match reaches two texts.
+APART = PIECE + 2 * EDITS + 1
+#: Shared q-grams counted, and places aligned, at once.
+MOST = 1 << 21
 #: Benchmark characters in one pass over the documents.
 BLOCK_CHARACTERS = 1_500_000
 
@@ -45,7 +49,7 @@ def symbols(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     place = np.arange(len(symbol)) - np.repeat(offsets[:-1], np.diff(offsets))
     blank = words._SPACE[symbol]
     kept = ~(blank & np.r_[False, blank[:-1]] & (place > 0))
-    symbol = np.where(blank, 0x20, symbol).astype(np.uint8)[kept]
+    symbol = np.maximum(np.where(blank, 0x20, symbol).astype(np.uint8)[kept], 1)
     return symbol, place[kept], np.r_[0, np.cumsum(kept)][offsets]
 
 
@@ -132,28 +136,53 @@ def _align(pieces: Pieces, piece: np.ndarray, text: np.ndarray, low: np.ndarray,
     return best, end
 
 
+def _bands(pieces: Pieces, at: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Piece and band of diagonals wherever enough q-grams are shared, as one number; ``at`` ascends.
+
+    Shared q-grams are counted in windows with about ``MOST`` of them, which overlap by the length of a match.
+    """
+    n = pieces.begin[gram + 1] - pieces.begin[gram]
+    total = np.cumsum(n)
+    cuts = np.unique(np.r_[0, np.searchsorted(total, np.arange(MOST, total[-1] if len(total) else 0, MOST)), len(at)])
+    found = [np.zeros(0, np.int64)]
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        b = np.searchsorted(at, at[b - 1] + PIECE + 2 * EDITS, side="right")
+        m = n[a:b]
+        entry = np.arange(int(m.sum())) - np.repeat(np.cumsum(m) - m, m) + np.repeat(pieces.begin[gram[a:b]], m)
+        diagonal = np.repeat(at[a:b], m) - pieces.place[entry] + PIECE
+        # In a row of equal characters, each q-gram equals the one before and votes again only in a new band.
+        fresh = np.r_[True, (gram[a + 1 : b] != gram[a : b - 1]) | (at[a + 1 : b] != at[a : b - 1] + 1)][: b - a]
+        kept = np.repeat(fresh, m) | (diagonal % EDITS == 0)
+        entry, diagonal = entry[kept], diagonal[kept]
+        piece = pieces.piece[entry]
+        # Bands are 2 * EDITS wide and begin every EDITS diagonals: any EDITS + 1 diagonals lie in one of them.
+        band = np.r_[diagonal // EDITS, diagonal // EDITS - 1]
+        # A match needs q-grams from different places of the piece; one that a text repeats counts once.
+        votes = np.sort(np.r_[piece, piece].astype(np.int64) << 40 | np.maximum(band, 0) << 6 | np.tile(pieces.place[entry], 2))
+        votes = votes[np.r_[True, votes[1:] != votes[:-1]][: len(votes)]] >> 6
+        first = np.flatnonzero(np.r_[True, votes[1:] != votes[:-1]][: len(votes)])
+        keys, counts = votes[first], np.diff(np.r_[first, len(votes)])
+        found.append(keys[counts >= pieces.least[keys >> 34]])
+    return np.unique(np.concatenate(found))
+
+
 def _matches(pieces: Pieces, text: pa.Array):
     """Verified places: row, benchmark item, first and last code point, and edits; merged where pieces overlap."""
-    symbol, place, rows = symbols(text)
+    dense, place, offsets = symbols(text)
+    first = offsets[:-1] + APART * np.arange(len(offsets) - 1)
+    symbol = np.zeros(len(dense) + APART * len(first), np.uint8)
+    symbol[np.arange(len(dense)) + APART * np.repeat(np.arange(len(first)), np.diff(offsets))] = dense
     at, gram = pieces.grams.find(grams(symbol))
-    row = np.searchsorted(rows, at, side="right") - 1
-    inside = at + GRAM <= rows[row + 1]
-    at, gram, row = at[inside], gram[inside], row[inside]
-    n = pieces.begin[gram + 1] - pieces.begin[gram]
-    entry = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n) + np.repeat(pieces.begin[gram], n)
-    piece, diagonal = pieces.piece[entry], np.repeat(at, n) - pieces.place[entry] + PIECE
-    # Bands are 2 * EDITS wide and begin every EDITS diagonals: any EDITS + 1 diagonals lie in one of them.
-    band = np.r_[diagonal // EDITS, diagonal // EDITS - 1]
-    keys, counts = np.unique(np.r_[piece, piece].astype(np.int64) << 40 | np.maximum(band, 0), return_counts=True)
-    piece = keys >> 40
-    enough = counts >= pieces.least[piece]
-    piece, low = piece[enough], (keys[enough] & (1 << 40) - 1) * EDITS - PIECE
-    edits, end = _align(pieces, piece, symbol, low, 2 * EDITS + 1) if len(piece) else (piece, piece)
+    keys = _bands(pieces, at, gram)
+    piece, low = keys >> 34, (keys & (1 << 34) - 1) * EDITS - PIECE
+    parts = [_align(pieces, piece[k : k + MOST], symbol, low[k : k + MOST], 2 * EDITS + 1) for k in range(0, len(piece), MOST)]
+    edits, end = (np.concatenate(x) for x in zip(*parts)) if parts else (piece, piece)
     good = edits <= pieces.edits[piece]
     piece, edits, end = piece[good], edits[good], end[good]
     start = np.maximum(end - pieces.length[piece] + 1, 0)
-    row = np.searchsorted(rows, (start + end) // 2, side="right") - 1
-    start, end = np.maximum(start, rows[row]), np.minimum(end, rows[row + 1] - 1)
+    row = np.searchsorted(first, (start + end) // 2, side="right") - 1
+    start, end = (x - APART * row for x in (np.maximum(start, first[row]), end))
+    end = np.minimum(end, offsets[row + 1] - 1)
     merged: list[list[int]] = []
     for r, item, a, b, e in sorted(zip(row.tolist(), pieces.item[piece].tolist(), start.tolist(), end.tolist(), edits.tolist())):
         if merged and merged[-1][:2] == [r, item] and a <= merged[-1][3] + 1:
