@@ -7,10 +7,13 @@ import os
 import shutil
 import uuid
 
+import pytest
+
 from compare import assert_same, rows_of_spark
 from wardflow.config import store_path
 from wardflow.plans import cohort, events, ingest, streams
 from wardflow.streaming import jobs as sj
+from wardflow.streaming import state as state_module
 
 
 def _same_frames(a, b, digits=6):
@@ -102,3 +105,40 @@ def test_progress_and_tables_are_found_by_the_next_session(spark, sf_dir, tmp_pa
     first = streams.streaming_readmission_labels(spark, str(tmp_path)).collect()
     again = streams.streaming_readmission_labels(spark, str(tmp_path)).collect()
     assert len(first) == stays and sorted(map(str, again)) == sorted(map(str, first))
+
+
+def test_a_batch_writes_only_its_own_summary(spark, monkeypatch):
+    """Earlier parts stay as they are, also when they are folded, and a restart after a broken merge loses nothing."""
+    monkeypatch.setattr(state_module, "PARTS", 2)
+    path = store_path(spark, "test-parts", uuid.uuid4().hex)
+    rows = [(i, i % 3, 211, _t(i), _t(i), float(i * i % 17)) for i in range(40)]
+    for k in range(0, 40, 8):
+        state = sj.chart_stats_state(spark, path)
+        before = {v: state.parts.read(v).count() for v in state.parts.versions()}
+        if k == 16:
+            # A merge that stopped after its ledger: its rows must count when the batch comes again.
+            broken = sj.chart_stats_state(spark, path)
+            monkeypatch.setattr(broken, "summarise", lambda _: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                broken.merge(spark.createDataFrame(rows[k : k + 8], SCHEMA))
+        state.merge(spark.createDataFrame(rows[k : k + 8] + rows[:3], SCHEMA))
+        assert before.items() <= {v: state.parts.read(v).count() for v in state.parts.versions()}.items()
+        assert state.parts.read().agg({"n": "sum"}).first()[0] == 8
+    assert state.folded.versions() and len(state.parts.versions()) == 5
+    everything = events.chart_summary_frame(spark.createDataFrame(rows, SCHEMA))
+    _same_frames(sj.chart_stats_of(state), events.chart_stats_of(everything))
+
+
+def test_labels_follow_late_stays(spark):
+    """A stay between two others changes the first one's labels; a corrected stay replaces the old one."""
+    stays = [(1, 7, 70, _t(0), _t(10)), (3, 7, 72, _t(24 * 50), _t(24 * 51)), (4, 8, 80, _t(0), _t(5))]
+    late = [(2, 7, 71, _t(24 * 5), _t(24 * 6)), (4, 8, 80, _t(0), _t(9))]
+    schema = "icustay_id long, subject_id long, hadm_id long, intime timestamp_ntz, outtime timestamp_ntz"
+    labels = sj.LabelState(spark, store_path(spark, "test-labels", uuid.uuid4().hex))
+    assert labels.current() is None
+    labels.merge(spark.createDataFrame(stays, schema))
+    assert {r.icustay_id: r.r7days for r in labels.current().collect()} == {1: 0, 3: 0, 4: 0}
+    for _ in range(2):
+        labels.merge(spark.createDataFrame(late, schema))
+        got = {r.icustay_id: r for r in labels.current().collect()}
+        assert {i: r.r7days for i, r in got.items()} == {1: 1, 2: 0, 3: 0, 4: 0} and got[4].outtime == _t(9)
