@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.scratch import light, stored
 
-#: Records in one archive file; each file is read whole by one task.
+#: Most records in one archive file; each file is read whole by one task.
 RECORDS = 10_000
+#: Most bytes of pages in one archive file, unless a single page is larger.
+FILE_BYTES = 1 << 29
 #: References up to this number (20 MB) are broadcast, so that pages need no shuffle.
 BROADCAST_REVISITS = 200_000
 _MARK = re.compile(rb"WARC/1\.[01]\r\n")
@@ -38,12 +40,17 @@ def payload_digest(payload: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, records: int = RECORDS) -> None:
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, records: int = RECORDS,
+                   file_bytes: int = FILE_BYTES) -> None:
     """Write a record for every row of ``pages`` (page_id, url, html) to new archive files below ``path``.
 
     The payload is the html in UTF-8, null counting as empty.  Of equal payloads with at least
     ``least_bytes`` bytes, the one with the smallest page_id is stored and the others refer to it.
     Rows without a page_id are left out; a missing url becomes the page's own name.
+
+    A file holds at most ``records`` records and about ``file_bytes`` bytes.  Pages larger than a file's
+    even share go to files of their own with a tenth of the records, those ten times as large to files with a
+    hundredth, and so on.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.where("page_id is not null").withColumn("digest", payload_digest(F.col("html")))
@@ -63,8 +70,14 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, records: i
         F.when(again, F.concat(F.lit(f"\r\nWARC-Profile: {_REVISIT}\r\nWARC-Refers-To: <{_PAGE}"), "first", F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length(block), F.lit(_END), block,
     )
-    (rows.join(revisits, ["page_id", "digest"], "left").select(record.alias("value"))
-     .write.option("lineSep", _END).option("maxRecordsPerFile", records).text(path))
+    share = F.lit(max(1, file_bytes // records))
+    size = F.octet_length("html") + F.coalesce(F.octet_length("url"), F.lit(0))
+    rows = rows.withColumn("tenths", F.when(size <= share, 0).otherwise(F.ceil(F.log10(size / share))).cast("int"))
+    found = {row.tenths for row in rows.select("tenths").distinct().collect()}
+    for tenths in sorted(found | {0}):
+        (rows.where(F.col("tenths") == tenths).join(revisits, ["page_id", "digest"], "left").select(record.alias("value"))
+         .write.mode("append" if tenths else "errorifexists").option("lineSep", _END)
+         .option("maxRecordsPerFile", max(1, records // 10**tenths)).text(path))
 
 
 def reachable(start: np.ndarray, following: np.ndarray, size: int) -> np.ndarray:
@@ -86,9 +99,14 @@ def reachable(start: np.ndarray, following: np.ndarray, size: int) -> np.ndarray
 
 
 def records(content: bytes):
-    """Headers and HTTP bodies of the records in an archive, in order."""
+    """Headers and HTTP bodies of the records in an archive, in order.
+
+    A record begins the file or follows an empty line, so no header is read past the next candidate.
+    """
     start, body, following, fields = [], [], [], []
     for mark in _MARK.finditer(content):
+        if mark.start() and content[max(0, mark.start() - 4) : mark.start()] != b"\r\n\r\n":
+            continue
         end = content.find(b"\r\n\r\n", mark.end())
         lines = content[mark.end() : end].split(b"\r\n") if end >= 0 else []
         header = {k.strip().lower().decode("latin-1"): v.strip().decode("utf-8", "replace") for k, c, v in (x.partition(b":") for x in lines) if c}
