@@ -93,20 +93,31 @@ def _copies(runs: list[tuple[int, int, int]], length: int, least: float) -> list
     Runs are chained while they go on in the notice; where it begins again, another chain begins.
     Returns the begin in text and notice and the end in text and notice of each chain that holds ``least`` words.
     """
-    score: list[float] = []
+    # A chain holds no word of the notice twice, so runs that repeat a few words of it lead nowhere.
+    covered = end = 0
+    for own, n in sorted((own, n) for _, own, n in runs):
+        covered += max(0, own + n - max(own, end))
+        end = max(end, own + n)
+    if covered < least:
+        return []
+    places, owns, sizes = np.array(runs, np.int64).T
+    score = np.zeros(len(runs))
     before: list[int] = []
+    low = 0
     for k, (place, own, n) in enumerate(runs):
+        while place - runs[low][0] > 2 * length:
+            low += 1
         best, last = float(n), -1
-        for j in range(k - 1, -1, -1):
-            place_j, own_j, n_j = runs[j]
-            if place - place_j > 2 * length:
-                break
-            new = n - max(0, own_j + n_j - own, place_j + n_j - place)
-            if own_j < own and new > 0:
-                total = score[j] + new - SHIFT * abs(place - own - place_j + own_j)
-                if total > best:
-                    best, last = total, j
-        score.append(best)
+        if low < k:
+            there, begun, size = places[low:k], owns[low:k], sizes[low:k]
+            new = n - np.maximum(0, np.maximum(begun + size - own, there + size - place))
+            total = score[low:k] + new - SHIFT * np.abs(place - own - there + begun)
+            total[(begun >= own) | (new <= 0)] = -1
+            # The nearest of equally good ones.
+            j = k - 1 - int(total[::-1].argmax())
+            if total[j - low] > best:
+                best, last = float(total[j - low]), j
+        score[k] = best
         before.append(last)
     used, found = [False] * len(runs), []
     for end in sorted(range(len(runs)), key=lambda k: -score[k]):
