@@ -10,7 +10,8 @@ by the Viterbi algorithm.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Container, Iterable
 from functools import lru_cache
 from html import unescape
 
@@ -38,6 +39,7 @@ _END_PARAGRAPH = frozenset("""address article aside blockquote details div dl fi
 h5 h6 header hr main menu nav ol p pre section table ul""".split())
 
 _TAG = re.compile(r"""<(?:!--(?:>|->|.*?(?:--!?>|\Z))|([/!?]?)([a-zA-Z][^\s/>]*)?((?:[^>"'=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|["'=])*+)(?:>|\Z))""", re.S)
+_TAG_BEGIN = re.compile(r"<(?=[a-zA-Z/!?])")
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -50,10 +52,16 @@ def _element(tag: str, attributes: str) -> tuple[str, ...]:
     return (f"<{tag}>", *sorted({f".{w.lower()}" for w in _PARTS.findall(names)}))
 
 
-def blocks(html: str) -> list[Block]:
-    """Leaf blocks of a page in order, character references decoded and white space made single blanks."""
+def blocks(html: str, known: Container[str] | None = None) -> list[Block]:
+    """Leaf blocks of a page in order, character references decoded and white space made single blanks.
+
+    With ``known``, features of elements that are not in it are left out; then the time needed grows with
+    the length of the page alone, however deep its elements lie in each other.
+    """
     out: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    # Open elements, each with the features of the whole path to it, and the names of the last element that has any.
+    stack: list[tuple[str, dict[str, None], tuple[str, ...]]] = []
+    unclosed: Counter[str] = Counter()
     text: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -62,11 +70,25 @@ def blocks(html: str) -> list[Block]:
         if text:
             line = " ".join("".join(text).split())
             if line:
-                around = tuple(dict.fromkeys(f for _, features in stack for f in features))
-                out.append((line, (*around, f"in{stack[-1][1][0]}" if stack else "in"), min(1.0, linked / len(line))))
+                tag, around, near = stack[-1] if stack else ("", {}, ())
+                out.append((line, (*around, *near, f"in<{tag}>" if tag else "in"), min(1.0, linked / len(line))))
             text.clear()
         linked, in_link = 0, False
 
+    def enter(tag: str, attributes: str) -> None:
+        _, around, near = stack[-1] if stack else ("", {}, ())
+        own = _element(tag, attributes)
+        more = [f for f in own if f not in around and (known is None or f in known)]
+        if len(own) > 1:
+            near = tuple(f"in{f}" for f in own[1:] if known is None or f"in{f}" in known)
+        stack.append((tag, around | dict.fromkeys(more) if more else around, near))
+        unclosed[tag] += 1
+
+    def leave() -> str:
+        tag = stack.pop()[0]
+        unclosed[tag] -= 1
+        return tag
+
     while True:
         mark = _next_tag(html, at)
         piece = html[at : mark.start() if mark else len(html)]
@@ -98,30 +120,24 @@ def blocks(html: str) -> list[Block]:
             # Preformatted text: tags and character references in it stand for themselves.
             end = re.compile(r"</xmp(?=[\s/>])[^>]*>?", re.I).search(html, at)
             text.append(html[at : end.start() if end else len(html)])
-            stack.append((tag, _element(tag, mark[3])))
+            enter(tag, mark[3])
             close()
-            stack.pop()
+            leave()
             at = end.end() if end else len(html)
             continue
         if mark[1]:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
+            while unclosed[tag] and leave() != tag:
+                pass
         elif tag not in _EMPTY:
             if stack and (stack[-1][0] in _ENDS.get(tag, ()) or stack[-1][0] == "p" and tag in _END_PARAGRAPH):
-                stack.pop()
-            stack.append((tag, _element(tag, mark[3])))
+                leave()
+            enter(tag, mark[3])
 
 
 def _next_tag(html: str, at: int):
     """The next tag or comment; a lone less-than sign is text."""
-    while (at := html.find("<", at)) >= 0:
-        mark = _TAG.match(html, at)
-        if mark and (mark[2] or mark[1] or html.startswith("<!--", at)):
-            return mark
-        at += 1
-    return None
+    begin = _TAG_BEGIN.search(html, at)
+    return _TAG.match(html, begin.start()) if begin else None
 
 
 def _own(text: str, links: float) -> tuple[str, ...]:
@@ -138,29 +154,29 @@ class Field:
         self.weights: dict[str, float] = {}
         self.step = np.zeros((2, 2))
 
-    def fit(self, pages: Iterable[tuple[str, set[str]]], rounds: int = 150, decay: float = 0.001) -> Field:
+    def fit(self, pages: Iterable[tuple[str, set[str]]], rounds: int = 150, decay: float = 0.0001) -> Field:
         """Learn from pages and the texts of their article blocks."""
         cut = [[(self.features(b), b[0] in article) for b in blocks(html)] for html, article in pages]
         cut = [page for page in cut if page]
         names = {f: k for k, f in enumerate(sorted({f for page in cut for found, _ in page for f in found}))}
         longest = max(map(len, cut))
-        rows = np.zeros((len(cut), longest, len(names)), np.float32)
+        rows = np.zeros((sum(map(len, cut)), len(names)), np.float32)
         label, real = np.zeros((len(cut), longest), int), np.zeros((len(cut), longest), bool)
-        for p, page in enumerate(cut):
-            for t, (found, article) in enumerate(page):
-                rows[p, t, [names[f] for f in found]] = 1
-                label[p, t], real[p, t] = article, True
+        for k, (p, t, found, article) in enumerate((p, t, *block) for p, page in enumerate(cut) for t, block in enumerate(page)):
+            rows[k, [names[f] for f in found]] = 1
+            label[p, t], real[p, t] = article, True
         weight, speed = np.zeros(len(names)), np.zeros(len(names))
         both = real[:, 1:]
         seen = np.zeros((2, 2))
         np.add.at(seen, (label[:, :-1][both], label[:, 1:][both]), 1)
         pace = np.zeros((2, 2))
         for _ in range(rounds):
-            score = np.stack([np.zeros(real.shape), rows @ weight], axis=2) * real[..., None]
+            score = np.zeros((*real.shape, 2))
+            score[real, 1] = rows @ weight.astype(np.float32)
             chance, moves = self._marginals(score, real)
-            slope = np.einsum("pt,ptf->f", (label - chance) * real, rows) - decay * weight * len(cut)
+            slope = (label - chance)[real].astype(np.float32) @ rows - decay * weight * len(cut)
             speed += slope**2
-            weight += 0.3 * slope / np.sqrt(speed + 1e-9)
+            weight += 0.8 * slope / np.sqrt(speed + 1e-9)
             slope = seen - moves - decay * self.step * len(cut)
             pace += slope**2
             self.step = self.step + 0.3 * slope / np.sqrt(pace + 1e-9)
@@ -205,7 +221,7 @@ class Field:
 
     def extract(self, html: str | None) -> str:
         """Article blocks of a page, one a line."""
-        page = blocks(html or "")
+        page = blocks(html or "", self.weights)
         return "\n".join(block[0] for block, article in zip(page, self.decode(page)) if article)
 
 

@@ -3,7 +3,7 @@
 The pages are composed from the parts that sites have in common: an article among
 menus, headers, footers, sidebars, notices, adverts, forms and reader comments.  Parts
 are marked up as sites do it, by element or by class, and some have names that say
-nothing, so that text and order count as well.
+nothing, so that text and order count as well.  Some pages are laid out as one table.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ _SURROUNDINGS = {
     "footer": ("footer", "footer copyright colophon site-footer legal bottom", "legal"),
     "sidebar": ("aside", "sidebar widget related recommended trending popular side rail", "mixed"),
     "notice": ("div", "cookie consent notice gdpr alert popup modal newsletter subscribe paywall message", "mixed"),
-    "advert": ("div", "ad ads advert advertisement sponsored promo sponsor adsense banner-ad", "mixed"),
+    "advert": ("div", "ad ad-slot ad-container ads advert advertisement sponsored promo sponsor adsense banner-ad", "mixed"),
     "form": ("form", "form search login signup contact search-form", "short"),
     "comments": ("section", "comments comment respond replies discussion disqus reactions comment-list", "prose"),
     "share": ("div", "share social sharing follow tags meta-links", "links"),
@@ -72,11 +72,28 @@ def _article(draw: random.Random) -> tuple[str, list[str]]:
         text = _words(draw, 1, 7) if kind == "h2" else _prose(draw, 1, 12) if kind in ("li", "td") or draw.random() < 0.2 else _prose(draw)
         lines.append((kind, text))
     wrap = {"li": ("<ul>", "</ul>"), "td": ("<table><tr>", "</tr></table>")}
-    inner = "".join(f"{wrap.get(k, ('', ''))[0]}<{k}>{t}</{k}>{wrap.get(k, ('', ''))[1]}" for k, t in lines)
+    inner = [f"{wrap.get(k, ('', ''))[0]}<{k}>{t}</{k}>{wrap.get(k, ('', ''))[1]}" for k, t in lines]
     if draw.random() < 0.15:
-        # Adverts, sharing links and comments also stand inside articles.
-        inner += _part(draw, draw.choice(["advert", "share", "comments", "sidebar", "form"]))
-    return f"<{tag}{named}>{inner}</{tag}>", [t for _, t in lines]
+        # Adverts, sharing links and comments also stand at the end of articles,
+        inner.append(_part(draw, draw.choice(["advert", "share", "comments", "sidebar", "form"])))
+    while draw.random() < 0.25:
+        # and some of them between paragraphs.
+        inner.insert(draw.randint(1, len(inner)), _part(draw, draw.choice(["advert", "advert", "share", "notice", "sidebar"])))
+    return f"<{tag}{named}>{''.join(inner)}</{tag}>", [t for _, t in lines]
+
+
+def _table_page(draw: random.Random) -> tuple[str, list[str]]:
+    """A page laid out as a table without telling names: a title, a menu beside the article, and a last line."""
+    def cell(kind: str) -> str:
+        lines = _lines(draw, kind)
+        return f"<td>{draw.choice(['<br>', ' | ', ' ']).join(lines)}</td>" if draw.random() < 0.6 else f"<td>{''.join(f'<p>{x}</p>' for x in lines)}</td>"
+
+    lines = [_prose(draw) for _ in range(draw.randint(1, 6))]
+    title = [_words(draw, 2, 10)] * (draw.random() < 0.6)
+    main = "<td>" + "".join(f"<h1>{t}</h1>" for t in title) + "".join(f"<p>{t}</p>" for t in lines) + "</td>"
+    row = [cell("links"), main] + [cell("links")] * (draw.random() < 0.3)
+    top = f"<tr>{cell('short')}</tr>" * (draw.random() < 0.6)
+    return f"<table>{top}<tr>{''.join(row)}</tr>{'<tr>' + cell('legal') + '</tr>' if draw.random() < 0.6 else ''}</table>", title + lines
 
 
 def sample_pages(count: int = 800, seed: int = 11) -> list[tuple[str, set[str]]]:
@@ -85,7 +102,10 @@ def sample_pages(count: int = 800, seed: int = 11) -> list[tuple[str, set[str]]]
     for _ in range(count):
         before = [n for n in ("notice", "header", "menu", "advert", "form", "share") if draw.random() < 0.45]
         after = [n for n in ("share", "comments", "sidebar", "advert", "form", "notice", "footer") if draw.random() < 0.45]
-        article, lines = _article(draw)
-        body = "".join([*(_part(draw, n) for n in before), article, *(_part(draw, n) for n in after)])
+        if draw.random() < 0.1:
+            body, lines = _table_page(draw)
+        else:
+            article, lines = _article(draw)
+            body = "".join([*(_part(draw, n) for n in before), article, *(_part(draw, n) for n in after)])
         pages.append((f"<html><head><title>{_words(draw, 2, 8)}</title></head><body>{body}</body></html>", set(lines)))
     return pages
