@@ -5,6 +5,9 @@ numbers and international phone numbers.  Texts that hold lookalike letters, spe
 digits or "at" and "dot" in words are then rewritten by a transducer that keeps, for
 every rewritten piece, the span it came from; what is found in the rewritten text is
 mapped back to the characters of the source.
+
+An address is taken as spoken only with a known top-level domain behind its "dot".  A spoken "at"
+before an open domain is left alone: "available at mail.org" is prose far more often than an address.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ _LOOKALIKES = dict(zip(
     "ABEKMHOPCTYXaeopcyxijsdqwABEZHIKMNOPTYXovi",
 ))
 _SIGNS = {"＠": "@", "﹫": "@", "．": ".", "。": ".", "․": ".", "＋": "+", "‐": "-", "‑": "-", "–": "-", "−": "-"}
+# Characters without width, put into addresses to part them.
+_INVISIBLE = frozenset("\u00ad\u200b\u200c\u200d\u2060\ufeff")
 # Names of the digits 0 to 9 in English, German, French and Spanish.
 _DIGITS = (
     "zero one two three four five six seven eight nine",
@@ -53,11 +58,19 @@ _ANY_DIGIT = re.compile(rf"{_NAME}|\d", re.I)
 _RUN = re.compile(rf"(?<!\w)(?:(?:plus|\+)[\s(-]*)?(?:{_NAME}|\d++)(?:[\s,.()-]++(?:{_NAME}|\d++))+(?!\w)", re.I)
 #: Least digits of a run with names that is read as a number.
 SHORTEST_NUMBER = 7
-_BRACKETED = re.compile(r"(?:(?<!\s)\s++)?[(\[{<]\s*(at|dot)\s*[)\]}>]\s*", re.I)
+_BRACKETED = re.compile(r"(?:(?<!\s)\s++)?[(\[{<]\s*(at|dot|[@.])\s*[)\]}>]\s*", re.I)
+# Names of at most nine parts, so that a long row of "dot" is not read again from each of its words.
 _SPOKEN = re.compile(
-    r"(?<![\w.%+-])[A-Za-z0-9_%+-]+(?:(?:\.| dot )[A-Za-z0-9_%+-]+)*( at )[A-Za-z0-9-]+(?:(?:\.| dot )[A-Za-z0-9-]+)*( dot )[A-Za-z0-9-]{2,}(?![\w-])",
+    r"(?<![\w.%+-])([A-Za-z0-9_%+-]++(?:(?:\.| dot )[A-Za-z0-9_%+-]++){0,8}) at [A-Za-z0-9-]++(?:(?:\.| dot )[A-Za-z0-9-]++){0,7} dot ([A-Za-z]{2,})(?![\w-])",
     re.I)
-_HINTS = re.compile(r"[(\[{<]\s*(?:at|dot)\s*[)\]}>]| dot ", re.I)
+_SPOKEN_DOMAIN = re.compile(r"(?<=[\w%+-]@)([A-Za-z0-9-]++)(?:(?:\.| dot )[A-Za-z0-9-]++){0,7} dot ([A-Za-z]{2,})(?![\w-])", re.I)
+# Top-level domains besides those of countries, which have two letters.
+_TOP_LEVEL = frozenset("app biz cloud com dev edu gov info int mil name net online org pro shop site tech xyz".split())
+# Words that often stand before "at" in prose and are no mailbox.
+_BEFORE_AT = frozenset("""am appear appeared are arrive arrived arrives available be been begins ended ends found happened her here
+him hosted is it laughed live lives look looked looking looks me meet meeting met not online or out stay stayed them there up us
+visit was were work worked works""".split())
+_HINTS = re.compile(r"[(\[{<]\s*(?:at|dot|[@.])\s*[)\]}>]| dot ", re.I)
 
 
 def _luhn(digits: str) -> bool:
@@ -97,13 +110,29 @@ def plain_spans(text: str) -> list[Span]:
 
 
 def _plain_letter(c: str) -> str:
-    """The ASCII character that another character imitates, or the character itself."""
+    """The ASCII character that another character imitates, nothing for one without width, or the character itself."""
+    if c in _INVISIBLE:
+        return ""
     if c in _LOOKALIKES or c in _SIGNS:
         return _LOOKALIKES.get(c) or _SIGNS[c]
     if "！" <= c <= "～":
         return chr(ord(c) - 0xFEE0)
     digit = unicodedata.decimal(c, None)
-    return c if digit is None else str(digit)
+    if digit is not None:
+        return str(digit)
+    # Letters that differ from plain ones in their font alone, as in formulas.
+    font, _, code = unicodedata.decomposition(c).partition(" ")
+    return chr(int(code, 16)) if font == "<font>" and code < "0080" and len(code) == 4 else c
+
+
+def _spoken(text: str):
+    """Pieces of addresses that are spelled out as they are spoken: start, end and sign."""
+    for m in (*_SPOKEN.finditer(text), *_SPOKEN_DOMAIN.finditer(text)):
+        top = m[2]
+        known = (top.islower() or top.isupper()) and (len(top) == 2 or top.lower() in _TOP_LEVEL)
+        if known and m[1].lower() not in _BEFORE_AT:
+            for k in re.finditer(" at | dot ", m[0], re.I):
+                yield m.start() + k.start(), m.start() + k.end(), "@" if k[0].lower() == " at " else "."
 
 
 def _numbers(text: str):
@@ -122,10 +151,8 @@ def _rewrites(text: str) -> list[tuple[int, int, str]]:
         found += [(k, k + 1, _plain_letter(c)) for k, c in enumerate(text) if c > "\x7f" and _plain_letter(c) != c]
     found += _numbers(text)
     if _HINTS.search(text):
-        found += [(m.start(), m.end(), "@" if m[1].lower() == "at" else ".") for m in _BRACKETED.finditer(text)]
-        for m in _SPOKEN.finditer(text):
-            found += [(m.start() + k.start(), m.start() + k.end(), "@" if k[0].lower() == " at " else ".")
-                      for k in re.finditer(" at | dot ", m[0], re.I)]
+        found += [(m.start(), m.end(), "@" if m[1].lower() in ("at", "@") else ".") for m in _BRACKETED.finditer(text)]
+        found += _spoken(text)
     clear, end = [], 0
     for piece in sorted(found, key=lambda piece: (piece[0], -piece[1])):
         if piece[0] >= end:
