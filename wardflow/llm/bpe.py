@@ -28,6 +28,23 @@ from wardflow.llm import words
 #: Text bytes tokenised together.
 SLICE_BYTES = 1 << 23
 
+# Code points that newer Unicode versions made letters or digits: the vocabulary's published tokenizer follows
+# Unicode 16 and splits texts there.  First and last of each range.
+_NEWER = """558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168
+1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+# Capitals of Unicode 16 and 17, which Python may not know yet, and their small letters.
+_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB,
+             0xA7DC: 0x19B} | {c: c + 32 for c in range(0x10D50, 0x10D66)} | {c: c + 27 for c in range(0x16EA0, 0x16EB9)}
+
+
+def _newer_letters() -> str:
+    """The inside of a character class with all of these code points."""
+    ends = [[chr(int(c, 16)) for c in part.split("-")] for part in _NEWER.split()]
+    return "".join("-".join(part) for part in ends)
+
 
 def _byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
@@ -48,6 +65,10 @@ class WordBpe:
         steps = spec["pre_tokenizer"].get("pretokenizers", [spec["pre_tokenizer"]])
         pattern = next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split")
         self.word = regex.compile(pattern)
+        newer = _newer_letters()
+        self.rare = regex.compile(f"[{newer}{''.join(map(chr, _CAPITALS))}]")
+        exact = pattern.replace(r"\p{L}", rf"[\p{{L}}--[{newer}]]").replace(r"\p{N}", rf"[\p{{N}}--[{newer}]]")
+        self.rare_word = regex.compile(exact, regex.V1)
         vocab = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
@@ -140,7 +161,10 @@ class WordBpe:
                     continue
                 # Lower case goes character by character: a word-final capital sigma has no form of its own.
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                found += [codes.setdefault(w, len(codes)) for w in self.word.findall(part)]
+                word = self.word
+                if not part.isascii() and self.rare.search(part):
+                    part, word = part.translate(_CAPITALS), self.rare_word
+                found += [codes.setdefault(w, len(codes)) for w in word.findall(part)]
             counts.append(len(found))
         ids, at = self.encode_words(list(codes))
         if special:
@@ -175,7 +199,7 @@ def tokenize(docs: DataFrame, vocabulary: str | None = None, text_column: str =
     Adds ``ids`` (binary: little-endian unsigned 32-bit token ids, the layout that training loaders map
     into memory) and, unless switched off, ``decoded`` to the columns in ``keep`` (all by default).
     Null text counts as empty and has no ids.  ``vocabulary`` is the path of a tokenizer JSON file on the
-    driver.  Letters and digits are those that the installed ``regex`` module knows.
+    driver.  Letters and digits are those of Unicode 16.
     """
     definition = _shared(docs, vocabulary)
 
