@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import hashlib
 import os
 import random
@@ -333,3 +334,10 @@ def test_windows_of_shared_grams_change_nothing(monkeypatch):
     monkeypatch.setattr(decontaminate, "MOST", 1_000)
     assert decontaminate._matches(pieces, texts) == whole
     assert {found[:2] for found in whole} >= {(1, 3), (1, 4)} and not {found[0] for found in whole} & {0, 2}
+
+
+def test_disguise_test_reads_long_foreign_prose_quickly():
+    text = "größe und maß über alles " * 100_000
+    started = time.process_time()
+    assert personal_data._FOREIGN.search(text) is None
+    assert time.process_time() - started < 1.5

@@ -205,8 +205,11 @@ def _is_disguised(text: str) -> bool:
     return not text.isascii() and _FOREIGN.search(text) is not None or _HINTS.search(text) is not None or any(True for _ in _numbers(text))
 
 
-# Every character that is rewritten, among them the decimal digits of all scripts.
-_FOREIGN = re.compile("[" + "".join(c for c in map(chr, range(0x80, 0x110000)) if _plain_letter(c) != c) + "]")
+# Every character that is rewritten, among them the decimal digits of all scripts.  Those of 16 bits have a class of their
+# own: it is looked up in a table, while a class with longer ones is read range by range for every character of a text.
+_REWRITTEN = [c for c in map(chr, range(0x80, 0x110000)) if _plain_letter(c) != c]
+_FOREIGN = re.compile("[{}]|(?=[\U00010000-\U0010ffff])[{}]".format(
+    "".join(c for c in _REWRITTEN if c <= "\uffff"), "".join(c for c in _REWRITTEN if c > "\uffff")))
 
 
 def personal_data(text: str) -> tuple[list[Span], list[Span]]:
