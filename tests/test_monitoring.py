@@ -19,6 +19,12 @@ def test_record_link_audit(spark, data_dir, duck):
     assert_same(monitoring.record_link_audit(spark, data_dir), duck, monitoring.RECORD_LINK_AUDIT_SQL)
 
 
+def test_growing_tables_are_not_sent_through_the_driver(spark, sf_dir):
+    plan = monitoring.record_link_audit(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    dictionaries = [link for link in monitoring.record_links() if link[2].startswith("d_")]
+    assert plan.count("SortMergeJoin") >= len(monitoring.record_links()) - len(dictionaries)
+
+
 def test_broken_links_are_listed(spark, sf_dir, tmp_path):
     """One stay of another patient and one of an unknown admission, made up for the test."""
     day = dt.datetime(2135, 1, 1)
