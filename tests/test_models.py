@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +80,21 @@ def test_fits_do_not_depend_on_row_order(spark):
         scores.append({r.icustay_id: r.probability for r in
                        md.positive_probability(model, md.as_training(rows)).select("icustay_id", "probability").collect()})
     assert scores[0] == scores[1]
+
+
+def test_dense_features_follow_the_names(spark):
+    rows = spark.createDataFrame(
+        [(1, {"b": 2.0, "ICD9_1": 3.0, "other": 9.0}), (2, {"a": None, "ICD9_1": None}), (3, None), (4, {})],
+        "id int, features map<string,double>")
+    found = {r.id: r.x for r in rows.select("id", md.feature_array(["a", "b", "ICD9_1"]).alias("x")).collect()}
+    assert found == {1: [None, 2.0, 3.0]} | dict.fromkeys((2, 3, 4), [None, None, 0.0])
+
+
+def test_dense_features_take_time_in_proportion(spark):
+    # Looking up every name in every map would compare text 32 billion times here.
+    names = [f"n{i:05d}" for i in range(8_000)]
+    rows = spark.range(0, 1_000, 1, 4).select(F.map_from_arrays(
+        F.array(*map(F.lit, names)), F.array_repeat(F.lit(1.0), len(names))).alias("features"))
+    started = time.monotonic()
+    assert rows.select(F.explode(md.feature_array(names))).agg(F.sum("col")).first()[0] == 8_000_000
+    assert time.monotonic() - started < 30
