@@ -98,3 +98,11 @@ def test_dense_features_take_time_in_proportion(spark):
     started = time.monotonic()
     assert rows.select(F.explode(md.feature_array(names))).agg(F.sum("col")).first()[0] == 8_000_000
     assert time.monotonic() - started < 30
+
+
+def test_filling_gaps_moves_no_rows(spark):
+    rows = spark.range(10).select("id", F.lit("o").alias("outcome"), F.lit(1).alias("fold"), F.array(F.lit(None).cast("double")).alias("x"))
+    means = spark.range(1).select(F.lit("o").alias("outcome"), F.lit(1).alias("fold"), F.array(F.lit(2.0)).alias("_means")).repartition(2)
+    filled = md.fill_missing(rows, means, ["outcome"], "fold")
+    assert "SortMergeJoin" not in filled._jdf.queryExecution().executedPlan().toString()
+    assert [r.x for r in filled.collect()] == [[2.0]] * 10
