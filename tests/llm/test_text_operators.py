@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import time
 import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
