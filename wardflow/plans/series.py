@@ -9,6 +9,7 @@ from wardflow import presets
 from wardflow.functions.expressions import seconds_between
 from wardflow.operators import concepts as cn
 from wardflow.operators.joins import salted_join
+from wardflow.operators.measurements import dealt_out
 from wardflow.plans import events, features
 from wardflow.sources.tables import Tables
 
@@ -17,6 +18,13 @@ def _hour(time: str):
     return F.floor(seconds_between("intime", time) / 3600).cast("int")
 
 
+def stay_hours(stays: DataFrame) -> DataFrame:
+    """Every hour of each stay.  A small file of stays makes many hours, so they are dealt out first."""
+    n_hours = stays.agg(F.sum(_hour("outtime") + 1)).first()[0] or 0
+    return dealt_out(stays, n_hours, "icustay_id").select(
+        "icustay_id", F.explode(F.sequence(F.lit(0), _hour("outtime"))).alias("hour"))
+
+
 def hourly_vital_signs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means of eleven cleaned vital signs for every unit stay, from entry to exit.
 
@@ -25,7 +33,6 @@ def hourly_vital_signs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = Tables(spark, data_dir)
     stays = t.icustays.where("outtime >= intime").select("icustay_id", "intime", "outtime")
-    hours = stays.select("icustay_id", F.explode(F.sequence(F.lit(0), _hour("outtime"))).alias("hour"))
 
     readings = events.vital_sign_readings_frame(t.chartevents, features.CONCEPT_ITEM_IDS)
     inside = salted_join(readings, stays, ["icustay_id"]).where("charttime BETWEEN intime AND outtime")
@@ -33,7 +40,7 @@ def hourly_vital_signs(spark: SparkSession, data_dir: str) -> DataFrame:
         "icustay_id", _hour("charttime").alias("hour"), "concept",
         cn.range_rule(F.col("concept"), F.col("valuenum")).alias("value"))
 
-    return values.unionByName(hours, allowMissingColumns=True).groupBy("icustay_id", "hour").agg(
+    return values.unionByName(stay_hours(stays), allowMissingColumns=True).groupBy("icustay_id", "hour").agg(
         *[F.avg(F.when(F.col("concept") == c, F.col("value"))).alias(c) for c in presets.CONCEPT_ITEMS])
 
 
