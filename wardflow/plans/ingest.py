@@ -36,7 +36,7 @@ def _publish(spark: SparkSession, screened: DataFrame, name: str, cols: list[str
 
 
 def chart_screen(chartevents: DataFrame) -> DataFrame:
-    charts = once_per_key(chartevents, "row_id")
+    charts = once_per_key(chartevents, "row_id", chartevents.count())
     return screen(charts, [
         ("missing_stay", F.col("icustay_id").isNotNull()),
         ("missing_item", F.col("itemid").isNotNull()),
@@ -51,7 +51,7 @@ def ingest_chart_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lab_screen(labevents: DataFrame) -> DataFrame:
-    labs = once_per_key(labevents, "row_id")
+    labs = once_per_key(labevents, "row_id", labevents.count())
     return screen(labs, [
         ("outpatient", F.col("hadm_id").isNotNull()),
         ("missing_item", F.col("itemid").isNotNull()),
