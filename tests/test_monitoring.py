@@ -89,6 +89,13 @@ def test_drift_by_definition(spark):
     assert (only.n_past, only.missing_past, only.mean_past, only.distance) == (0, 1, None, None)
 
 
+def test_drift_reads_the_features_once(spark, capsys):
+    stays = spark.createDataFrame([("past", {"v": 1.0}), ("new", {"v": 2.0})], "side string, features map<string,double>")
+    monitoring.drift(stays).explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "explode" not in plan
+
+
 def test_return_incidence(spark, sf_dir):
     t = Tables(spark, sf_dir)
     last = max(r.outtime for r in t.icustays.collect() if r.outtime)
