@@ -51,6 +51,15 @@ def test_readable_folds(spark, stays):
     assert spark.read.parquet(f"{path}/fold=2/split=train").count() == 2
 
 
+def test_folds_share_the_encoded_stays(spark, stays, monkeypatch):
+    encode, calls = scoring.md.encode, []
+    monkeypatch.setattr(scoring.md, "encode", lambda *a, **b: calls.append(1) or encode(*a, **b))
+    items = spark.createDataFrame([], "itemid bigint, label string")
+    codes = spark.createDataFrame([], "icd9_code string, long_title string")
+    scoring.write_readable_folds(stays, items, codes, fresh_path(spark, "exports"), k=2)
+    assert len(calls) == 1
+
+
 def test_new_discharges(spark, sf_dir):
     scores = scoring.score_new_discharges(spark, sf_dir)
     adults = cohort.adult_cohort(spark, sf_dir).select("icustay_id")
